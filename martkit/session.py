@@ -1,0 +1,47 @@
+"""A Spark session with the settings that suit these jobs, and concurrent actions on it."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+# No result depends on these settings.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keeps a few years of daily sketches in a hash table instead of sorting their input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Recording the Python call site of every expression triples the time spent building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def cluster_session(app_name: str = "martkit") -> SparkSession:
+    """A session whose master and resources come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
+
+
+def local_session(cores: int, memory: str = "8g", **settings: str) -> SparkSession:
+    """A session on this machine, tuned for inputs of megabytes rather than terabytes."""
+    small_inputs = {
+        "spark.driver.memory": memory,
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
+    builder = SparkSession.builder.appName("martkit").master(f"local[{cores}]")
+    return builder.config(map=SETTINGS | small_inputs | settings).getOrCreate()
+
+
+def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Apply a Spark action to a handful of items at once, so that their stages share the cluster.
+
+    Every action runs to its end before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in running]

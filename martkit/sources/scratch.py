@@ -1,0 +1,38 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from martkit.sources.storage import Folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a one-machine session may omit it."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="martkit-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder on shared storage that lasts as long as the application."""
+    location = f"{shared_folder(spark).rstrip('/')}/martkit-{uuid.uuid4().hex}"
+    Folder(spark, location).create_temporary()
+    return location
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table.
+
+    Besides cutting the lineage, this gives later steps column pruning and a true size to plan with.
+    """
+    spark = rows.sparkSession
+    location = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)

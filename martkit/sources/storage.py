@@ -1,0 +1,54 @@
+"""The few file operations that need no Spark job, on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, accessed with the session's Hadoop configuration and credentials."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._hadoop_path(location)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, in alphabetical order."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str, draft_name: str) -> None:
+        """Make a new file appear whole, by writing it as ``draft_name`` and renaming it."""
+        stream = self._files.create(self._child(draft_name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        target = self._child(name)
+        if self._files.exists(target) or not self._files.rename(self._child(draft_name), target):
+            raise FileExistsError(target.toString())
+
+    def create_temporary(self) -> None:
+        """Make this folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self._path.toString())
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._child(pattern)) or []
+
+    def _child(self, name: str):
+        return self._hadoop_path(self._path, name)
