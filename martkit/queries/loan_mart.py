@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.jobs import loans
-from martkit.jobs.file_loads import FILE_JOURNAL
+from martkit.jobs.file_loads import journal_of
 from martkit.plans import loan_mart
 from martkit.queries.exports import read, read_all, trial_warehouse
 from martkit.sources.parquet import ParquetWarehouse
@@ -24,7 +24,7 @@ def loan_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     loans.run_loan_job(first, first.read(DELIVERED_FILES), stop_after_deals=True)
     reopened = ParquetWarehouse(spark, first.root, first.locations)
     loans.run_loan_job(reopened, reopened.read(DELIVERED_FILES))
-    journal = reopened.read(FILE_JOURNAL)
+    journal = reopened.read(journal_of(DEAL)).unionByName(reopened.read(journal_of(PRODUCT)))
     return journal.select("file_id", "file_name", "loaded", "rows_inserted", "rows_skipped")
 
 

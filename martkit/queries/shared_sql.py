@@ -132,10 +132,11 @@ faults AS (
     UNION ALL
     SELECT file_id, record_no, name, 'bad_value', value FROM cells
     WHERE NOT ragged AND value IS NOT NULL AND NOT CASE kind
-        WHEN 'BIGINT' THEN value ~ '-?[0-9]+' AND try_cast(value AS BIGINT) IS NOT NULL
-        WHEN 'DECIMAL(18,2)'
-            THEN value ~ '-?[0-9]+(\.[0-9][0-9]?)?' AND try_cast(value AS DECIMAL(18,2)) IS NOT NULL
-        WHEN 'DATE' THEN value ~ '\d\d\d\d-\d\d-\d\d' AND value > '0001' AND try_cast(value AS DATE) IS NOT NULL
+        WHEN 'BIGINT' THEN regexp_full_match(value, '-?\d+') AND try_cast(value AS BIGINT) IS NOT NULL
+        WHEN 'DECIMAL(18,2)' THEN regexp_full_match(value, '-?\d+(\.\d\d?)?')
+            AND try_cast(value AS DECIMAL(18,2)) IS NOT NULL
+        WHEN 'DATE' THEN regexp_full_match(value, '\d\d\d\d-\d\d-\d\d') AND value > '0001'
+            AND try_cast(value AS DATE) IS NOT NULL
         ELSE true END),
 verdicts AS (
     SELECT *, CASE WHEN file_name NOT IN (SELECT file_name FROM required) THEN 'unknown_name'

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from martkit.session import local_session
+from martkit.sources.jdbc import JdbcWarehouse
+from martkit.sources.parquet import ParquetWarehouse
 from tests import messy_exports
 from tests.support import settings
 
@@ -23,6 +25,20 @@ def without_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def database(spark, tmp_path) -> JdbcWarehouse:
+    """An empty database inside the test's own JVM."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return JdbcWarehouse(spark, f"jdbc:derby:memory:{tmp_path};create=true", connections=2)
+
+
+@pytest.fixture(params=["parquet", "database"])
+def any_warehouse(request, spark, tmp_path):
+    if request.param == "database":
+        return request.getfixturevalue("database")
+    return ParquetWarehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -41,3 +57,8 @@ def messy_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return messy_exports.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_dir", "messy_dir", "empty_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)

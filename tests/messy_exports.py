@@ -29,6 +29,7 @@ CODES = ["101", "101 ", "017", "17", "305", "999"]
 STARTS = [date(1969, 12, 30), date(2021, 1, 31), date(2022, 6, 15), date(2022, 6, 16), date(2023, 12, 31)] + [
     date(2024, 1, 20) + timedelta(days) for days in range(0, 90, 10)
 ]
+FLAWS = ["column", "ragged", "value", "quote", "byte", "nothing"] * 5 + [None] * 50
 BAD_VALUES = ["1.5", " 7", "+7", "1e3", "2024-02-30", "2024-2-3", "0000-01-01", "9" * 19, "1.234", "7\n", "n/a"]
 
 
@@ -110,13 +111,12 @@ class Generator(random.Random):
             "loaded_at": moment + timedelta(self.choice([-2, 0, 0, 1, 4, 4, 9]), microseconds=self.choice([0, -1])),
         }
 
-    def file(self, file_id: int) -> dict:
+    def file(self, file_id: int, flaw: str | None) -> dict:
         name = self.choice([tables.DEAL_FILE] * 6 + [tables.PRODUCT_FILE] * 3 + ["DEAL_INFO.csv"])
         table = tables.TABLE_OF_FILE.get(name, tables.DEAL)
         header = self.sample(table.columns, len(table.columns)) + self.choice([[], [], ["я", "b", ""], table.columns[:1]])
         make = (lambda: self.product(24)) if table is tables.PRODUCT else (lambda: self.deal(70))
         lines = [header] + [[row.get(column) for column in header] for row in self.rows(make, self.randrange(10))]
-        flaw = self.choice(["column", "ragged", "value", "quote", "byte", "nothing"] + [None] * 14)
         if flaw == "column":
             header[0] = header[0].upper()
         if flaw == "ragged":
@@ -146,7 +146,7 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "rd_account": make.rows(make.account, 24),
         "rd_account_balance": balances,
         "dm_dict_currency": make.rows(make.currency, 16),
-        "csv_files": [make.file(file_id) for file_id in make.sample(range(-5, 500), 90)],
+        "csv_files": list(map(make.file, make.sample(range(-5, 500), len(FLAWS)), FLAWS)),
         "old_loan_mart": make.choices(deals, k=260) + make.rows(make.deal, 20),
         "old_balance_mart": make.choices(balances, k=900) + make.rows(make.balance, 60),
     }

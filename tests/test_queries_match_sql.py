@@ -1,22 +1,19 @@
 """Every query whose result can be stated exactly, against its DuckDB statement."""
 
-import importlib
-import inspect
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from martkit.queries.catalog import QUERIES
 from tests.support import assert_matches_sql
 
-AREAS = ("clients", "files", "loan_mart", "loans", "balances", "balance_mart", "accounts", "warehouse", "streams")
-
 
 def stated_queries():
-    for area in AREAS:
-        module = importlib.import_module(f"martkit.queries.{area}")
-        statements = importlib.import_module(f"martkit.queries.{area}_sql")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in QUERIES.items():
+        module = f"{query.__module__}_sql"
+        if sql := find_spec(module) and getattr(import_module(module), name.upper(), None):
+            yield pytest.param(query, sql, id=name)
 
 
 pytestmark = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
