@@ -117,6 +117,11 @@ def _stream(args) -> None:
     STREAMS[args.name](_warehouse(args), feed).awaitTermination()
 
 
+def _unused(args) -> None:
+    """List the folders of a Parquet warehouse that no table uses any more."""
+    print(*ParquetWarehouse(_session(), args.warehouse).unused_folders(), sep="\n")
+
+
 def _query(args) -> None:
     """Run a report, or a trial of a job, on a folder of exports."""
     result = QUERIES[args.name](_session(), args.exports)
@@ -200,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="a lasting folder for the stream's position")
     stream.add_argument("--interval", help="such as '10 minutes'; by default the stream stops when it has caught up")
     stream.add_argument("--max-files", type=int, help="the most files per micro-batch")
+    add(_unused).add_argument("warehouse")
     query = add(_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("exports")

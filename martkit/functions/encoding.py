@@ -1,20 +1,19 @@
-"""Decoding of text that is either UTF-8 or Windows-1251.
+"""Decoding of text that is either UTF-8 or Windows-1251."""
 
-Spark decodes Windows-1251 only behind a session-wide legacy switch. Reading the bytes as Latin-1
-and translating the upper half needs no setting, and lets the translation wait until a large text
-has been cut up and spread over the cluster.
-"""
+import threading
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UTF_8 = "utf-8"
 FALLBACK = "Windows-1251"
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_UPPER_HALF = {chr(byte): bytes([byte]).decode(FALLBACK, "ignore") for byte in range(128, 256)}
-_ASSIGNED = {latin: letter for latin, letter in _UPPER_HALF.items() if letter}
-_UNASSIGNED = "".join(latin for latin, letter in _UPPER_HALF.items() if not letter)
+# The one byte to which Windows-1251 assigns no character.
+_UNASSIGNED = b"\x98"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
+
+_ALL_CHARSETS = "spark.sql.legacy.javaCharsets"
+_switching = threading.Lock()
 
 
 def detect(content: Column) -> Column:
@@ -22,21 +21,27 @@ def detect(content: Column) -> Column:
     return F.when(F.is_valid_utf8(content.cast("string")), UTF_8).otherwise(FALLBACK)
 
 
-def draft_text(content: Column, encoding: Column) -> Column:
-    """Text whose ASCII characters are final. Pass any piece of it to ``finish_text``."""
-    text = content.cast("string")
-    return (
-        F.when(encoding == FALLBACK, F.decode(content, "ISO-8859-1"))
-        .when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2)))
-        .otherwise(text)
-    )
-
-
-def finish_text(draft: Column, encoding: Column) -> Column:
-    translated = F.translate(draft, "".join(_ASSIGNED), "".join(_ASSIGNED.values()))
-    return F.when(encoding == FALLBACK, translated).otherwise(draft)
-
+def decoded(rows: DataFrame, content: Column) -> DataFrame:
+    """Add the ``encoding`` and ``text`` of some bytes. The text is null if neither encoding fits.
 
-def is_undecodable(draft: Column, encoding: Column) -> Column:
-    """Whether a piece of draft text holds a byte that neither encoding explains."""
-    return (encoding == FALLBACK) & draft.rlike(f"[{_UNASSIGNED}]")
+    Spark offers Windows-1251 only behind a session setting. An expression keeps the value that the
+    setting had when it was analysed, so it is switched on for that moment alone.
+    """
+    is_utf_8 = F.col("encoding") == UTF_8
+    after_mark = F.substr(content, F.lit(len(_BYTE_ORDER_MARK) + 1))
+    text = (
+        F.when(is_utf_8 & F.startswith(content, F.lit(_BYTE_ORDER_MARK)), after_mark.cast("string"))
+        .when(is_utf_8, content.cast("string"))
+        .when(~F.contains(content, F.lit(_UNASSIGNED)), F.decode(content, FALLBACK))
+    )
+    settings = rows.sparkSession.conf
+    with _switching:
+        before = settings.get(_ALL_CHARSETS, None)
+        settings.set(_ALL_CHARSETS, "true")
+        try:
+            return rows.withColumn("encoding", detect(content)).withColumn("text", text)
+        finally:
+            if before is None:
+                settings.unset(_ALL_CHARSETS)
+            else:
+                settings.set(_ALL_CHARSETS, before)

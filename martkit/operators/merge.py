@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from martkit.functions.values import names_where, present
 from martkit.operators.dedup import greatest_per_key, least_per_key
-from martkit.operators.skew import is_small, lookup_join
-from martkit.sources.scratch import stage
+from martkit.operators.skew import lookup_join
+from martkit.sources.scratch import stage, stage_if_large
 
 
 def delete_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -34,13 +34,8 @@ def absent_records(
     if not keys:
         return batch
     keyed = batch.where(present(*keys))
-    taken = stored.select(*keys)
-    delivered = keyed.select(*keys).distinct()
-    if is_small(delivered) and not is_small(taken):
-        # A small batch against a large table: filter the table's keys rather than shuffle them.
-        taken = taken.join(delivered, list(keys), "left_semi")
-    new = least_per_key(keyed, keys, order).join(taken.distinct(), list(keys), "left_anti")
-    return batch.where(~present(*keys)).unionByName(new)
+    new = lookup_join(keyed, stored.select(*keys).distinct(), keys, "left_anti")
+    return batch.where(~present(*keys)).unionByName(least_per_key(new, keys, order))
 
 
 def last_records(batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -54,28 +49,29 @@ def discarded_changes(
     """The records that ``absent_records`` skips although they bring a value that no winner holds.
 
     The winners of a key are its stored rows, or else its first record; ``lost_to`` says which.
-    ``differing_columns`` names the columns concerned. ``order`` must identify a record.
+    ``differing_columns`` names the columns concerned. ``order`` must identify a record and hold no nulls.
     """
     compared = [name for name in stored.columns if name not in keys]
     keyed = batch.where(present(*keys))
-    firsts = least_per_key(keyed, keys, order)
-    rivals = lookup_join(stored, firsts.select(*keys), keys, "left_semi")
-    first_of_new_key = firsts.join(stored.select(*keys).distinct(), list(keys), "left_anti")
-    winners = stage(
-        rivals.withColumn("lost_to", F.lit("stored")).unionByName(
-            first_of_new_key.select(*stored.columns, F.lit("delivered").alias("lost_to"))
-        )
-    )
-
-    # Comparing cell by cell keeps many records of a key from meeting many winners pair by pair.
+    rivals = stage_if_large(lookup_join(stored, keyed.select(*keys).distinct(), keys, "left_semi"))
     texts = F.array(*[F.col(name).cast("string") for name in compared])
-    cells = F.posexplode(texts).alias("_column", "_text")
-    held = winners.select(*keys, cells).distinct()
-    offered = keyed.select(*order, *keys, cells)
-    novel = lookup_join(offered, held, held.columns, "left_anti", nulls_equal=True)
+    # Stored rows have no place in the order, and nulls come first.
+    contenders = keyed.unionByName(rivals, allowMissingColumns=True).select(*keys, *order, texts.alias("_won"))
+    lost_to = F.when(F.isnull(order[0]), "stored").otherwise("delivered").alias("lost_to")
+    one_winner = stage(least_per_key(contenders, keys, order).select(*keys, lost_to, "_won"))
+
+    def deviating_cells(rows: DataFrame) -> DataFrame:
+        cells = lookup_join(rows, one_winner, keys, "inner").select("*", F.posexplode(texts).alias("_column", "_text"))
+        return cells.where(~F.equal_null("_text", F.get("_won", "_column")))
+
+    # Cells that differ from one winner are looked up among those of the others, so many records of a
+    # key never meet many winners pair by pair.
+    cell = [*keys, "_column", "_text"]
+    held = stage(deviating_cells(rivals).select(*cell).distinct())
+    offered = deviating_cells(keyed).select(*order, *cell, "lost_to")
     differs = {name: F.bool_or(F.col("_column") == i) for i, name in enumerate(compared)}
-    changes = novel.groupBy(*order, *keys).agg(
-        F.array_join(names_where(differs), ",").alias("differing_columns")
+    return (
+        lookup_join(offered, held, cell, "left_anti", nulls_equal=True)
+        .groupBy(*order, *keys, "lost_to")
+        .agg(F.array_join(names_where(differs), ",").alias("differing_columns"))
     )
-    outcomes = winners.select(*keys, "lost_to").distinct()
-    return lookup_join(changes, outcomes, keys, skewed_like=keyed)

@@ -1,0 +1,22 @@
+"""Decisions that depend on how large Spark estimates a DataFrame to be. None of them reads any rows."""
+
+from pyspark.sql import DataFrame
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark would broadcast it."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= max(limit, 0)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """Partitions for work that costs far more per byte than Spark assumes when it merges small ones."""
+    return min(estimated_bytes(rows) // bytes_per_task + 1, shuffle_partitions(rows))

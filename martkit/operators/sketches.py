@@ -54,15 +54,18 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     the cut at two thirds.
     """
     counters = math.ceil(16 / share)
-    values = rows.select(value.alias("value"))
-    summaries = values.groupBy(F.spark_partition_id()).agg(
-        F.expr(f"approx_top_k(value, {counters}, {counters})").alias("counted")
+    summaries = (
+        rows.select(value.alias("value"))
+        .groupBy(F.spark_partition_id())
+        .agg(F.expr(f"approx_top_k(value, {counters}, {counters})").alias("top"), F.count("*").alias("rows"))
     )
-    return (
-        summaries.select(F.inline("counted"))
-        .where(F.isnotnull("item"))
+    # The row count travels as the entry of the null value, so that both come from one scan.
+    entries = F.expr("concat(filter(top, t -> t.item IS NOT NULL), array(struct(NULL AS item, rows AS count)))")
+    estimates = (
+        summaries.select(F.inline(entries))
         .groupBy(F.col("item").alias("value"))
         .agg(F.sum("count").alias("row_estimate"))
-        .withColumn("total_rows", values.agg(F.count("*")).scalar())
-        .where(F.col("row_estimate") >= F.col("total_rows") * (share * 2 / 3))
+    )
+    return estimates.withColumn("total_rows", estimates.agg(F.max("row_estimate")).scalar()).where(
+        F.isnotnull("value") & (F.col("row_estimate") >= F.col("total_rows") * (share * 2 / 3))
     )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.values import all_of
+from martkit.operators.sizing import is_small, shuffle_partitions
 from martkit.operators.sketches import frequent_values
 from martkit.sources.scratch import stage
 
@@ -27,17 +28,6 @@ SLICES_PER_PARTITION = 4
 SMALLEST_HOT_SHARE = 0.001
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(limit, 0)
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """Stage a few rows picked from a large input, so that a join sees how small they really are."""
-    return rows if is_small(rows) else stage(rows)
-
-
 def scatter_hash(rows: DataFrame) -> Column:
     """A hash that tells rows apart, and exact copies too if they come from different partitions.
 
@@ -59,8 +49,7 @@ class HotKeys:
         if is_small(rows):
             return None
         digest = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        in_all = SLICES_PER_PARTITION * partitions
+        in_all = SLICES_PER_PARTITION * shuffle_partitions(rows)
         frequent = frequent_values(rows, digest, max(1 / in_all, SMALLEST_HOT_SHARE)).collect()
         wanted = {key: min(math.ceil(in_all * held / of), held) for key, held, of in frequent}
         slices = {key: count for key, count in wanted.items() if count > 1}
@@ -117,9 +106,12 @@ def lookup_join(
 
     When ``rows`` is costly to compute, ``skewed_like`` names the table to find its hot keys in.
     """
-    probed = rows if skewed_like is None else skewed_like
-    hot = None if is_small(lookup) else HotKeys.find(probed, keys)
-    if hot:
+    if is_small(lookup):
+        return plain_join(rows, lookup, keys, how, where=where, nulls_equal=nulls_equal)
+    if is_small(rows):
+        # A small batch against a large table: filter the table where it lies rather than shuffle it.
+        lookup = plain_join(lookup, rows.select(*keys).distinct(), keys, "left_semi", nulls_equal=nulls_equal)
+    elif hot := HotKeys.find(rows if skewed_like is None else skewed_like, keys):
         rows, lookup = hot.scatter(rows, "_slice"), hot.copy(lookup, "_slice")
         keys = [*keys, "_slice"]
     return plain_join(rows, lookup, keys, how, where=where, nulls_equal=nulls_equal).drop("_slice")

@@ -14,12 +14,17 @@ from martkit.tables import ACCOUNT, BALANCE_MART, CURRENCY, VALID_FROM, VALID_TO
 UNNAMED = "-1"
 
 
-def balance_mart(balances: DataFrame, accounts: DataFrame, currencies: DataFrame) -> DataFrame:
+def balance_mart(
+    balances: DataFrame, accounts: DataFrame, currencies: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Balances with both amounts and a known account, with the currency's name on their day.
 
-    Repeated accounts and overlapping currency versions each multiply rows.
+    Repeated accounts and overlapping currency versions each multiply rows. If ``balances`` is costly
+    to compute, ``skewed_like`` names a table with the same accounts in which to find the hot ones.
     """
-    booked = fanout_join(_with_amounts(balances), accounts.select(*ACCOUNT.columns), ["account_rk"], "inner")
+    booked = fanout_join(
+        _with_amounts(balances), accounts.select(*ACCOUNT.columns), ["account_rk"], "inner", skewed_like=skewed_like
+    )
     named = fanout_join(
         booked,
         currencies.select(*CURRENCY.columns),

@@ -9,8 +9,9 @@ from martkit.functions.dates import days_in, month_from_number, month_number
 from martkit.functions.values import names_where, or_zero, present
 from martkit.operators import day_sets, intervals
 from martkit.operators.dedup import greatest_per_key
-from martkit.operators.skew import lookup_join, measured
+from martkit.operators.skew import lookup_join
 from martkit.plans.balance_series import CLOSING, DATE, counted_days
+from martkit.sources.scratch import stage_if_large
 from martkit.tables import VALID_FROM, VALID_TO
 
 START = "loan_holiday_start_date"
@@ -130,7 +131,7 @@ def balance_effect(
 
     The means are taken once per account and start date, however many deals share them.
     """
-    cases = measured(_paying_accounts(holidays, deals))
+    cases = stage_if_large(_paying_accounts(holidays, deals))
     start, day = F.unix_date(START), F.unix_date(DATE)
     occasions = cases.select("account_rk", START).distinct()
     closings = counted_days(balances).withColumn("block", day_sets.block_of(day))

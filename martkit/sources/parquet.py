@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martkit.operators import merge
 from martkit.session import map_concurrently
@@ -36,6 +37,7 @@ class ParquetWarehouse(Warehouse):
         self.locations = {name: str(path) for name, path in (locations or {}).items()}
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._publishing = threading.Lock()
+        self._schemas: dict[str, StructType] = {}
 
     def progress(self, name: str):
         return self._manifest()["progress"].get(name)
@@ -44,6 +46,20 @@ class ParquetWarehouse(Warehouse):
         """The locations that make up ``table`` now, for readers that don't use this library."""
         return [self._location(part) for part in self._parts(table, self._manifest()) or []]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions and failed steps.
+
+        Nothing deletes them, since only an operator knows when no job or reader is using one.
+        """
+        parts = [part for table in self._manifest()["tables"].values() for part in table if "folder" in part]
+        in_use = {tuple(part["folder"].split("/")[:2]) for part in parts}
+        return [
+            f"{self.root}/{name}/{write}"
+            for name in Folder(self.spark, self.root).names("*")
+            for write in Folder(self.spark, f"{self.root}/{name}").names("write-*")
+            if (name, write) not in in_use
+        ]
+
     def lay_out(self, table: Table) -> None:
         parts = self._parts(table, self._manifest()) or []
         if not all(_is_period(part, table) for part in parts):
@@ -62,15 +78,28 @@ class ParquetWarehouse(Warehouse):
 
     def _scan(self, table: Table, parts: list[dict]) -> DataFrame:
         scans = []
-        for location in (part["origin"] for part in parts if "origin" in part):
-            if not Folder(self.spark, location).exists():
-                raise MissingInput(f"table {table.name} is not at {location}")
-            scans.append(self.spark.read.schema(table.schema).parquet(location).to(table.schema))
+        for origin in (part["origin"] for part in parts if "origin" in part):
+            found = self._schema_at(origin)
+            # An earlier mart may lack columns, which then read as null. In a source that is a fault.
+            if not table.starts_empty:
+                self._require_columns(table, found)
+            scans.append(self.spark.read.schema(table.schema).parquet(origin).to(table.schema))
         if written := [self._location(part) for part in parts if "folder" in part]:
             reader = self.spark.read.schema(table.schema)
             scans.append(reader.parquet(*written, recursiveFileLookup=True))
         return reduce(DataFrame.unionByName, scans) if scans else table.empty(self.spark)
 
+    def _stored_schema(self, table: Table) -> StructType | None:
+        folders = self.folders(table)
+        return self._schema_at(folders[0]) if folders else None
+
+    def _schema_at(self, location: str) -> StructType:
+        if location not in self._schemas:
+            if not Folder(self.spark, location).exists():
+                raise MissingInput(f"there is no table at {location}")
+            self._schemas[location] = self.spark.read.parquet(location).schema
+        return self._schemas[location]
+
     def _commit(self, step: Step) -> None:
         written = map_concurrently(self.spark, self._write, step.changes)
         with self._publishing:
@@ -81,12 +110,12 @@ class ParquetWarehouse(Warehouse):
             manifest["progress"] |= step.progress
             manifest["number"] += 1
             name = f"{manifest['number']:012d}.json"
-            self._manifests.create_text(name, json.dumps(manifest), f"{uuid.uuid4().hex}.draft")
+            self._manifests.create_text(name, json.dumps(manifest))
 
     def _write(self, change: Change) -> list[dict]:
         table, layout = change.table, change.table.layout
         rows = self._rows_to_write(change)
-        folder = f"{table.name}/{uuid.uuid4().hex}"
+        folder = f"{table.name}/write-{uuid.uuid4().hex}"
         location = f"{self.root}/{folder}"
         if layout is None:
             rows.write.parquet(location)
@@ -100,9 +129,9 @@ class ParquetWarehouse(Warehouse):
     def _rows_to_write(self, change: Change) -> DataFrame:
         table = change.table
         if change.action == "delete":
-            return merge.delete_matching(self.read(table), change.rows)
+            return merge.delete_matching(self.read(self.as_stored(table)), change.rows)
         if change.action == "update":
-            return merge.update_matching(self.read(table), change.rows, table.key)
+            return merge.update_matching(self.read(self.as_stored(table)), change.rows, table.key)
         if change.periods is None:
             return change.rows
         # Parts that mix periods can't be replaced by halves, so their other rows move along.

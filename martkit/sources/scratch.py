@@ -1,11 +1,16 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.sources.storage import Folder
+from martkit.operators.sizing import is_small
+from martkit.sources.storage import TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,10 +26,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder on shared storage that lasts as long as the application."""
-    location = f"{shared_folder(spark).rstrip('/')}/martkit-{uuid.uuid4().hex}"
-    Folder(spark, location).create_temporary()
-    return location
+    """A new folder on shared storage. It lasts as long as the application or the current ``scratch_scope``."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _made_in_scope.get([]).append(folder)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as a long-running stream must."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -36,3 +54,8 @@ def stage(rows: DataFrame) -> DataFrame:
     location = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def stage_if_large(rows: DataFrame) -> DataFrame:
+    """``stage`` for rows that are picked from a large input; from a small one they are cheap to pick again."""
+    return rows if is_small(rows) else stage(rows)

@@ -1,5 +1,7 @@
 """The few file operations that need no Spark job, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class Folder:
     """A folder, accessed with the session's Hadoop configuration and credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self.location = location
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,26 +32,32 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str, draft_name: str) -> None:
-        """Make a new file appear whole, by writing it as ``draft_name`` and renaming it."""
-        stream = self._files.create(self._child(draft_name), False)
+    def create_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole, by writing it under another name first."""
+        draft, target = self._child(f"{uuid.uuid4().hex}.draft"), self._child(name)
+        stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._child(name)
-        if self._files.exists(target) or not self._files.rename(self._child(draft_name), target):
+        if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def create_temporary(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
-
     def _matches(self, pattern: str):
         return self._files.globStatus(self._child(pattern)) or []
 
     def _child(self, name: str):
         return self._hadoop_path(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder with a fresh name under ``parent``, which is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/martkit-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -2,25 +2,26 @@
 
 with warehouse.step("load deals") as step:
     step.append(DEAL, new_deals)
-    step.append(FILE_JOURNAL, entries)
+    step.append(journal_of(DEAL), entries)
 """
 
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from martkit.sources.table import Periods, Table
+from martkit.sources.table import Periods, Table, columns
 
 log = logging.getLogger(__name__)
 
 
 class MissingInput(LookupError):
-    """A table, folder or file that a job needs does not exist."""
+    """A table, column, folder or file that a job needs does not exist."""
 
 
 class StepFailed(RuntimeError):
@@ -84,6 +85,14 @@ class Warehouse(ABC):
             return table.empty(self.spark)
         raise MissingInput(f"the warehouse has no table {table.name}")
 
+    def as_stored(self, table: Table) -> Table:
+        """``table`` with the columns that it really has, so that rewriting it loses no undeclared one."""
+        stored = self._stored_schema(table)
+        if stored is None:
+            return table
+        declared = table.types()
+        return replace(table, schema=columns(**{c.name: declared.get(c.name, c.dataType) for c in stored}))
+
     @contextmanager
     def step(self, name: str) -> Iterator[Step]:
         """Gather changes and commit them when the block ends. A failure is logged and raised."""
@@ -104,6 +113,14 @@ class Warehouse(ABC):
     def progress(self, name: str) -> Any:
         """The value last committed with ``Step.remember``, or None."""
 
+    def _require_columns(self, table: Table, stored: StructType) -> None:
+        if absent := [name for name in table.columns if name not in stored.names]:
+            raise MissingInput(f"table {table.name} has no column {', '.join(absent)}")
+
+    @abstractmethod
+    def _stored_schema(self, table: Table) -> StructType | None:
+        """The columns found in storage, or None if there is nothing to look at."""
+
     @abstractmethod
     def _read(self, table: Table, periods: Periods | None) -> DataFrame | None:
         """The stored rows, or None if there is no such table."""

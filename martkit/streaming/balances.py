@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martkit.functions.values import or_zero, present, total
 from martkit.jobs.balances import mart_rows
-from martkit.operators.skew import lookup_join, measured, plain_join
+from martkit.operators.skew import lookup_join, plain_join
 from martkit.plans.accounts import current_accounts
 from martkit.plans.balance_series import (
     CLOSING,
@@ -23,7 +23,7 @@ from martkit.plans.balance_series import (
     counted_days,
     yesterday,
 )
-from martkit.sources.scratch import stage
+from martkit.sources.scratch import stage, stage_if_large
 from martkit.sources.table import Table, columns
 from martkit.sources.warehouse import Step, Warehouse
 from martkit.streaming import runner
@@ -76,7 +76,7 @@ def feed_balance_mart(warehouse: Warehouse, feed: runner.Feed) -> StreamingQuery
         ).first()
         span = F.col("loaded_at").between(F.lit(first).cast(MOMENT), F.lit(last).cast(MOMENT))
         seen = warehouse.read(SEEN_BALANCES, months).where(span)
-        new = measured(plain_join(rows.distinct(), seen, rows.columns, "left_anti", nulls_equal=True))
+        new = stage_if_large(plain_join(rows.distinct(), seen, rows.columns, "left_anti", nulls_equal=True))
         step.append(SEEN_BALANCES, new)
         step.append(BALANCE_MART, mart_rows(warehouse, new))
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from martkit.sources.scratch import scratch_scope
 from martkit.sources.table import Table
 from martkit.sources.warehouse import Step, Warehouse
 
@@ -55,7 +56,7 @@ def start(
             # Spark's own state only advances if the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.step(f"{name}, batch {number}") as step:
+        with scratch_scope(), warehouse.step(f"{name}, batch {number}") as step:
             apply(step, batch)
             step.remember(name, position)
 

@@ -9,6 +9,7 @@ from martkit.jobs import balances, clients, file_loads, loans, nightly
 from martkit.plans.loan_mart import loan_mart
 from martkit.queries import balance_mart_sql, balances_sql, clients_sql, exports, loan_mart_sql, warehouse_sql
 from martkit.sources.parquet import ParquetWarehouse
+from martkit.sources.table import Table, columns
 from martkit.sources.warehouse import StepFailed
 from martkit.tables import (
     ACCOUNT,
@@ -24,6 +25,7 @@ from martkit.tables import (
     PRODUCT,
     PRODUCT_FILE,
     SOURCE_TABLES,
+    TEXT,
 )
 from tests.support import assert_matches_sql, bag, day, frame, warehouse_of
 
@@ -47,6 +49,15 @@ def test_a_clean_client_table_is_not_written(spark, tmp_path):
     assert not (tmp_path / "warehouse").exists()
 
 
+def test_the_client_table_may_have_other_columns(spark, any_warehouse):
+    own = Table(CLIENT.name, columns(**CLIENT.types(*CLIENT.columns[:3]), branch=TEXT))
+    rows = [(1, day(1, 1), day(2, 2), "old"), (1, day(1, 1), day(3, 3), "new")]
+    with any_warehouse.step("fill") as step:
+        step.append(own, frame(spark, own, rows))
+    clients.clean_clients(any_warehouse, "keep_latest")
+    assert bag(any_warehouse.read(own)) == Counter(rows[1:])
+
+
 def test_a_file_is_applied_once_but_a_second_delivery_adds_its_null_keys(spark, tmp_path, caplog):
     warehouse = warehouse_of(spark, tmp_path, {PRODUCT: []})
     records = ("1,a,2023-01-01,", ",keyless,2023-01-01,")

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.operators.skew import HotKeys, fanout_join, is_small, lookup_join, plain_join
+from martkit.operators.sizing import is_small
+from martkit.operators.skew import HotKeys, fanout_join, lookup_join, plain_join
 from tests.support import bag, settings
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from martkit.sources.jdbc import JdbcWarehouse
 from martkit.sources.parquet import ParquetWarehouse
-from martkit.sources.scratch import shared_folder, stage
+from martkit.sources.scratch import scratch_folder, scratch_scope, shared_folder, stage
+from martkit.sources.storage import Folder
 from martkit.sources.table import Table, columns
 from martkit.sources.warehouse import MissingInput, StepFailed
 from martkit.tables import DAY, ID, TEXT
@@ -34,6 +35,18 @@ def test_an_absent_table_is_an_error_unless_it_starts_empty(any_warehouse):
         any_warehouse.read(NOTES)
 
 
+def test_an_absent_column_is_an_error(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path, {NOTES: ROWS})
+    with pytest.raises(MissingInput, match="no column author"):
+        warehouse.read(Table("notes", columns(id=ID, author=TEXT)))
+
+
+def test_undeclared_columns_survive_a_delete(spark, warehouse):
+    with warehouse.step("delete") as step:
+        step.delete(Table("notes", columns(id=ID)), frame(spark, "id long", [(1,)]))
+    assert bag(warehouse.read(NOTES)) == Counter(ROWS[2:])
+
+
 def test_a_table_can_be_replaced_by_a_query_on_itself(warehouse):
     with warehouse.step("filter") as step:
         step.replace(NOTES, warehouse.read(NOTES).where("id = 1"))
@@ -94,6 +107,15 @@ def test_readers_keep_their_version_and_originals_stay_untouched(spark, tmp_path
     assert Path(warehouse.locations["notes"]).read_bytes() == original
 
 
+def test_only_replaced_folders_are_unused(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path, {})
+    with warehouse.step("fill") as step:
+        step.append(NOTES, frame(spark, NOTES, ROWS))
+    replaced = warehouse.folders(NOTES)
+    warehouse.lay_out(MONTHLY_NOTES)
+    assert warehouse.unused_folders() == replaced
+
+
 def test_a_statement_that_fails_rolls_back_the_whole_step(spark, database):
     database._run(('CREATE TABLE notes ("id" BIGINT NOT NULL, "written" DATE, "text" CLOB)',))
     with database.step("fill") as step:
@@ -126,6 +148,13 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in staged.inputFiles())
 
 
+def test_a_scope_removes_only_its_own_scratch_folders(spark):
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+    assert Folder(spark, outside).exists() and not Folder(spark, inside).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
