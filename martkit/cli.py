@@ -103,7 +103,7 @@ def _append(args) -> None:
     """Append Parquet data, such as the day's balances, to a source table."""
     warehouse = _warehouse(args)
     with warehouse.step(f"append to {args.table}") as step:
-        step.append(TABLES[args.table], warehouse.spark.read.parquet(args.rows))
+        step.append(warehouse.as_stored(TABLES[args.table]), warehouse.spark.read.parquet(args.rows))
 
 
 def _step(args) -> None:

@@ -16,30 +16,35 @@ _ALL_CHARSETS = "spark.sql.legacy.javaCharsets"
 _switching = threading.Lock()
 
 
-def detect(content: Column) -> Column:
-    """UTF-8 if every byte allows it, else the fallback. One stray byte decides for the whole."""
-    return F.when(F.is_valid_utf8(content.cast("string")), UTF_8).otherwise(FALLBACK)
+def is_utf_8(content: Column) -> Column:
+    return F.is_valid_utf8(content.cast("string"))
+
+
+def named(utf_8: Column) -> Column:
+    """The encoding's name, given whether all bytes are valid UTF-8. One stray byte decides for the whole."""
+    return F.when(utf_8, UTF_8).when(utf_8.isNotNull(), FALLBACK)
+
+
+def without_byte_order_mark(content: Column) -> Column:
+    """The bytes of a whole file without the mark that may lead it if its ``encoding`` is UTF-8."""
+    marked = (F.col("encoding") == UTF_8) & F.startswith(content, F.lit(_BYTE_ORDER_MARK))
+    return F.when(marked, F.substr(content, F.lit(len(_BYTE_ORDER_MARK) + 1))).otherwise(content)
 
 
 def decoded(rows: DataFrame, content: Column) -> DataFrame:
-    """Add the ``encoding`` and ``text`` of some bytes. The text is null if neither encoding fits.
+    """Add the ``text`` of some bytes in the row's ``encoding``, or null if that can't explain them.
 
     Spark offers Windows-1251 only behind a session setting. An expression keeps the value that the
     setting had when it was analysed, so it is switched on for that moment alone.
     """
-    is_utf_8 = F.col("encoding") == UTF_8
-    after_mark = F.substr(content, F.lit(len(_BYTE_ORDER_MARK) + 1))
-    text = (
-        F.when(is_utf_8 & F.startswith(content, F.lit(_BYTE_ORDER_MARK)), after_mark.cast("string"))
-        .when(is_utf_8, content.cast("string"))
-        .when(~F.contains(content, F.lit(_UNASSIGNED)), F.decode(content, FALLBACK))
-    )
+    assigned = ~F.contains(content, F.lit(_UNASSIGNED))
+    text = F.when(F.col("encoding") == UTF_8, content.cast("string")).when(assigned, F.decode(content, FALLBACK))
     settings = rows.sparkSession.conf
     with _switching:
         before = settings.get(_ALL_CHARSETS, None)
         settings.set(_ALL_CHARSETS, "true")
         try:
-            return rows.withColumn("encoding", detect(content)).withColumn("text", text)
+            return rows.withColumn("text", text)
         finally:
             if before is None:
                 settings.unset(_ALL_CHARSETS)

@@ -1,4 +1,4 @@
-"""Judge which side of a balance break is wrong, instead of always trusting the closing.
+"""Tell which side of a balance break is wrong, instead of always trusting the closing.
 
 Either amount, if it is the true one, implies a movement for the day before and for the day itself.
 The account's unbroken days tell how likely each pair of movements is: how often it stands still,
@@ -21,7 +21,7 @@ DECISIVE = 4.0
 ASSUMED_SPREAD, ASSUMED_DAYS = 1.5, 3
 
 
-def judge_breaks(balances: DataFrame) -> DataFrame:
+def blame_breaks(balances: DataFrame) -> DataFrame:
     """One row per counted day that doesn't open as the day before closed.
 
     ``culprit`` is 'opening' or 'closing', ``opening_wrong`` the probability of the former, and
@@ -88,8 +88,8 @@ def _log_likelihood(move: Column) -> Column:
     """Of moving by exactly this many cents, up to a constant. Log sizes are logistic, to allow for outliers."""
     move = move.cast("double")
     moving_days = F.col("rises") + F.col("falls")
-    variance = (or_zero("size_variance") * moving_days + ASSUMED_SPREAD**2 * ASSUMED_DAYS) / (moving_days + ASSUMED_DAYS)
-    scale = F.sqrt(3 * variance) / math.pi
+    squares = or_zero("size_variance") * moving_days + ASSUMED_SPREAD**2 * ASSUMED_DAYS
+    scale = F.sqrt(3 * squares / (moving_days + ASSUMED_DAYS)) / math.pi
     distance = F.abs(or_zero(_log_cents(move) - F.col("usual_size"))) / scale
     density = -distance - 2 * F.log1p(F.exp(-distance)) - F.log(scale) - _log_cents(move)
     same_way = F.when(move > 0, F.col("rises")).otherwise(F.col("falls"))

@@ -30,7 +30,7 @@ WITH rows AS (
     SELECT 'old' AS side, effective_from_date, deal_sum FROM old_loan_mart
     UNION ALL SELECT 'source', effective_from_date, deal_sum FROM {shared.LOAN_MART}
     UNION ALL SELECT 'absent', effective_from_date, deal_sum FROM {_ABSENT_WITH_NULLS_EQUAL}),
-judged AS (
+decided AS (
     SELECT *, {shared.month_of("effective_from_date")} AS month_start,
            count(*) FILTER (side = 'old') OVER (PARTITION BY month_start) AS total_rows,
            count(*) FILTER (side = 'absent') OVER (PARTITION BY month_start) AS missing_count,
@@ -39,7 +39,7 @@ judged AS (
     FROM rows)
 SELECT month_start, total_rows, missing_count, strategy, count(*) FILTER (stays) AS rows_after,
        ifnull(sum(deal_sum) FILTER (stays), 0)::DECIMAL(28,2) AS sum_after
-FROM judged GROUP BY ALL"""
+FROM decided GROUP BY ALL"""
 
 LOAN_MART_CHANGE_SET = f"""
 SELECT * EXCLUDE (sign), sum(sign)::BIGINT AS row_change

@@ -29,4 +29,4 @@ def balance_closing_forecast(spark: SparkSession, data_dir: str, first_day: date
 
 def balance_break_culprit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each balance break with the side that is more likely wrong, and the amount to put there."""
-    return break_culprit.judge_breaks(read(spark, data_dir, BALANCE))
+    return break_culprit.blame_breaks(read(spark, data_dir, BALANCE))

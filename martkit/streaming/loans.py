@@ -24,13 +24,14 @@ STREAMED_HOLIDAYS = Table("rd_loan_holiday_streamed", HOLIDAY.schema, starts_emp
 def load_deal_files(warehouse: Warehouse, feed: runner.Feed) -> StreamingQuery:
     """Append the new records of arriving deal files to the deal table, and log where each came from."""
 
-    def load(step: Step, files: DataFrame) -> None:
-        result = file_loads.add_absent_records(warehouse, step, files, DEAL_FILE)
-        if result.rows_inserted:
-            step.append(INSERTED_DEALS, result.accepted)
+    def insert(step: Step, files: DataFrame) -> None:
+        load = file_loads.prepare_absent(warehouse, files, DEAL_FILE)
+        load.append(step)
+        if load.rows_inserted:
+            step.append(INSERTED_DEALS, load.accepted)
 
     files = feed.read(warehouse.spark, DELIVERED_FILES)
-    return runner.start("deal_files", files, warehouse, feed, load)
+    return runner.start("deal_files", files, warehouse, feed, insert)
 
 
 def maintain_loan_mart(warehouse: Warehouse, feed: runner.Feed) -> StreamingQuery:

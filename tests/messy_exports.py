@@ -114,7 +114,8 @@ class Generator(random.Random):
     def file(self, file_id: int, flaw: str | None) -> dict:
         name = self.choice([tables.DEAL_FILE] * 6 + [tables.PRODUCT_FILE] * 3 + ["DEAL_INFO.csv"])
         table = tables.TABLE_OF_FILE.get(name, tables.DEAL)
-        header = self.sample(table.columns, len(table.columns)) + self.choice([[], [], ["я", "b", ""], table.columns[:1]])
+        extras = self.choice([[], [], ["я", "b", ""], table.columns[:1]])
+        header = self.sample(table.columns, len(table.columns)) + extras
         make = (lambda: self.product(24)) if table is tables.PRODUCT else (lambda: self.deal(70))
         lines = [header] + [[row.get(column) for column in header] for row in self.rows(make, self.randrange(10))]
         if flaw == "column":

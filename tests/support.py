@@ -4,7 +4,6 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date
-from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -72,7 +71,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert result.dtypes == list(zip(expected.columns, types))
 
     def exact_part(row) -> str:
-        return repr([value + 0 if isinstance(value, Decimal) else value for value in row if not isinstance(value, float)])
+        return repr([value for value in row if not isinstance(value, float)])
 
     actual_rows, expected_rows = (sorted(rows, key=exact_part) for rows in (result.collect(), expected.fetchall()))
     got, wanted = Counter(map(exact_part, actual_rows)), Counter(map(exact_part, expected_rows))

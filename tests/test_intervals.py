@@ -52,9 +52,8 @@ def test_each_day_goes_to_its_strongest_claim(spark, periods):
 
 def test_as_of_keeps_each_fact_once(spark, periods):
     facts = [(key, when) for key in (None, *range(60)) for when in (None, on(-64), on(0), on(0), on(63), on(150))]
-    answered = day_sets.version_as_of(
-        frame(spark, "key long, day date", facts), frame(spark, SHAPE, periods), ["key"], "day", ("start", "end"), ["weight"]
-    )
+    asked, versions = frame(spark, "key long, day date", facts), frame(spark, SHAPE, periods)
+    answered = day_sets.version_as_of(asked, versions, ["key"], "day", ("start", "end"), ["weight"])
     weights = [[row[3] for row in periods if row[0] == key and when in days_of(*row[1:3])] for key, when in facts]
     expected = Counter((*fact, max(found, default=None), len(found)) for fact, found in zip(facts, weights))
     assert bag(answered, "key", "day", "version.weight", "candidates") == expected

@@ -83,7 +83,8 @@ def test_an_upsert_quarantines_null_keys(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("deals", "top_up", "strategy", "written"), [(9, False, None, 0), (10, False, "partial", 10), (10, True, "partial", 1)]
+    ("deals", "top_up", "strategy", "written"),
+    [(9, False, None, 0), (10, False, "partial", 10), (10, True, "partial", 1)],
 )
 def test_the_strategy_decides_what_the_loan_job_writes(spark, tmp_path, deals, top_up, strategy, written):
     rows = [deal(key, day(1, 1)) for key in range(deals)]
@@ -102,7 +103,9 @@ def test_months_that_lack_nothing_are_not_rewritten(spark, tmp_path):
     january, february, march = warehouse.folders(LOAN_MART)
 
     report = bag(loans.refresh_months(warehouse), "month_start", "strategy", "rows_after")
-    assert report == Counter([(day(1, 1), None, 1), (day(2, 1), "partial", 6), (day(3, 1), "full", 1), (None, "full", 1)])
+    assert report == Counter(
+        [(day(1, 1), None, 1), (day(2, 1), "partial", 6), (day(3, 1), "full", 1), (None, "full", 1)]
+    )
     after = warehouse.folders(LOAN_MART)
     assert january in after and february in after and march not in after
     assert loans.refresh_months(warehouse).where("missing_count > 0").isEmpty()
@@ -156,7 +159,8 @@ def test_only_touched_days_are_rewritten(spark, tmp_path):
 
 
 def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, tmp_path):
-    late, early = [balance(day(1, 1), None, None, 9)], [balance(day(1, 1), 1, 2), balance(day(1, 1), 3, 4, account=None)]
+    late = [balance(day(1, 1), None, None, 9)]
+    early = [balance(day(1, 1), 1, 2), balance(day(1, 1), 3, 4, account=None)]
     warehouse = warehouse_of(spark, tmp_path, {})
     for delivery in (late, early, early):
         balances.merge_delivery(warehouse, frame(spark, BALANCE, delivery))

@@ -1,4 +1,4 @@
-"""The models, judged on rows that they did not learn from."""
+"""The models, measured on rows that they did not learn from."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -93,14 +93,14 @@ def test_forecast_sees_neither_its_own_closing_nor_later_days(spark, sample_dir)
     assert sighted and blind == sighted
 
 
-def test_culprit_model_judges_every_break(spark, any_dir):
-    judged = models.balance_break_culprit_model(spark, any_dir)
+def test_culprit_model_covers_every_break(spark, any_dir):
+    blamed = models.balance_break_culprit_model(spark, any_dir)
     expected = f"""
         SELECT b.account_rk, b.effective_date, a.account_out_sum AS previous_closing, b.account_in_sum
         FROM {COUNTED_DAYS} a JOIN {COUNTED_DAYS} b USING (account_rk)
         WHERE b.effective_date = a.effective_date + 1 AND b.account_in_sum != a.account_out_sum"""
-    assert_matches_sql(judged.select(*judged.columns[:4]), expected, any_dir)
-    assert all(0 <= row.opening_wrong <= 1 for row in judged.collect())
+    assert_matches_sql(blamed.select(*blamed.columns[:4]), expected, any_dir)
+    assert all(0 <= row.opening_wrong <= 1 for row in blamed.collect())
 
 
 def test_culprit_model_finds_planted_errors(spark):
@@ -120,7 +120,7 @@ def test_culprit_model_finds_planted_errors(spark):
             opening, closing = Decimal(amounts["opening"][n]) / 100, Decimal(amounts["closing"][n + 1]) / 100
             rows.append((account, when, opening, closing, datetime(2024, 4, 1)))
 
-    judged = break_culprit.judge_breaks(frame(spark, BALANCE, rows)).collect()
-    right = [truth[row.account_rk, row.effective_date] == (row.culprit, row.suggested_sum) for row in judged]
-    assert len(judged) == len(truth)
+    blamed = break_culprit.blame_breaks(frame(spark, BALANCE, rows)).collect()
+    right = [truth[row.account_rk, row.effective_date] == (row.culprit, row.suggested_sum) for row in blamed]
+    assert len(blamed) == len(truth)
     assert np.mean(right) >= 0.9

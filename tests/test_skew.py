@@ -33,7 +33,8 @@ def test_only_frequent_keys_of_large_tables_are_hot(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize(("hot", "nulls_equal"), [("0L", False), ("NULL", False), ("NULL", True)])
 def test_lookup_matches_the_plain_join(spark, without_broadcast, how, hot, nulls_equal):
-    rows, lookup = skewed(spark, 900, "id", hot), spark.range(400).selectExpr("nullif(int(id), 7) AS key", "-id AS found")
+    rows = skewed(spark, 900, "id", hot)
+    lookup = spark.range(400).selectExpr("nullif(int(id), 7) AS key", "-id AS found")
     expected = bag(plain_join(rows, lookup, ["key"], how, nulls_equal=nulls_equal))
     assert bag(lookup_join(rows, lookup, ["key"], how, nulls_equal=nulls_equal)) == expected
 
