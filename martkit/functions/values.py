@@ -30,6 +30,11 @@ def total(amount: Column | str) -> Column:
     return or_zero(F.sum(amount)).cast("decimal(28,2)")
 
 
+def mean(amount: Column) -> Column:
+    """Aggregate: the mean of some money as a double, from its exact sum. Null if there is none."""
+    return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
+
+
 def varies(name: str) -> Column:
     """Aggregate: whether the group holds more than one value in a column, null being a value."""
     filled = F.count(name)

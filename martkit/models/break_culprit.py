@@ -73,7 +73,8 @@ def _weigh_evidence(balances: DataFrame) -> DataFrame:
     )
 
     def fit_of(midnight: Column) -> Column:
-        return _log_likelihood(midnight - previous_opening) + _log_likelihood(closing - midnight)
+        implied = F.array(midnight - previous_opening, closing - midnight).cast("array<double>")
+        return F.aggregate(implied, F.lit(0.0), lambda so_far, move: so_far + _log_likelihood(move))
 
     blank = F.when(opening == 0, "opening").when(previous_closing == 0, "closing").otherwise("neither")
     evidence = fit_of(previous_closing) - fit_of(opening)
@@ -86,7 +87,6 @@ def _log_cents(move: Column) -> Column:
 
 def _log_likelihood(move: Column) -> Column:
     """Of moving by exactly this many cents, up to a constant. Log sizes are logistic, to allow for outliers."""
-    move = move.cast("double")
     moving_days = F.col("rises") + F.col("falls")
     squares = or_zero("size_variance") * moving_days + ASSUMED_SPREAD**2 * ASSUMED_DAYS
     scale = F.sqrt(3 * squares / (moving_days + ASSUMED_DAYS)) / math.pi

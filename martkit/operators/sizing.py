@@ -1,7 +1,11 @@
 """Decisions that depend on how large Spark estimates a DataFrame to be. None of them reads any rows."""
 
+import re
+
 from pyspark.sql import DataFrame
 
+_UNITS = ("", "k", "m", "g", "t", "p")
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -9,8 +13,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark would broadcast it."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= max(limit, 0)
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return estimated_bytes(rows) <= max(int(number), 0) * 1024 ** _UNITS.index(unit)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +74,14 @@ class HotKeys:
         return F.expr(f"map({entries})")[self.digest]
 
 
+class Within(NamedTuple):
+    """A join condition on columns of either side: ``day`` lies from ``start`` to ``end``, inclusive."""
+
+    day: str
+    start: str
+    end: str
+
+
 def plain_join(
     left: DataFrame,
     right: DataFrame,
@@ -123,14 +132,11 @@ def fanout_join(
     keys: Sequence[str],
     how: str = "left",
     *,
-    where: Column | None = None,
-    where_reads: Sequence[str] = (),
+    within: Within | None = None,
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner or left join in which either side, or both, may repeat a key without bound.
-
-    ``where_reads`` lists the columns of ``right`` that ``where`` uses.
-    """
+    """Inner or left join in which either side, or both, may repeat a key without bound."""
+    where = F.col(within.day).between(F.col(within.start), F.col(within.end)) if within else None
     crowded = HotKeys.find(right, keys)
     if not crowded:
         return lookup_join(left, right, keys, how, where=where, skewed_like=skewed_like)
@@ -145,7 +151,7 @@ def fanout_join(
     paired = _grid_join(left, right, keys, where, crowded)
     if how == "inner":
         return ordinary.unionByName(paired)
-    offered = right.select(*keys, *where_reads).distinct()
+    offered = right.select(*keys, *[name for name in within or () if name in right.columns]).distinct()
     unmatched = lookup_join(left, offered, keys, "left_anti", where=where)
     return ordinary.unionByName(paired).unionByName(unmatched, allowMissingColumns=True)
 

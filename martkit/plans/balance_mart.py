@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martkit.functions.dates import month_start
 from martkit.functions.values import or_zero, present
 from martkit.operators import day_sets, intervals, reconcile
-from martkit.operators.skew import fanout_join, lookup_join
+from martkit.operators.skew import Within, fanout_join, lookup_join
 from martkit.plans.balance_series import CLOSING, DATE, KEY, OPENING
 from martkit.tables import ACCOUNT, BALANCE_MART, CURRENCY, VALID_FROM, VALID_TO
 
@@ -25,13 +25,8 @@ def balance_mart(
     booked = fanout_join(
         _with_amounts(balances), accounts.select(*ACCOUNT.columns), ["account_rk"], "inner", skewed_like=skewed_like
     )
-    named = fanout_join(
-        booked,
-        currencies.select(*CURRENCY.columns),
-        ["currency_cd"],
-        where=intervals.encloses(F.col(DATE), VALID_FROM, VALID_TO),
-        where_reads=[VALID_FROM, VALID_TO],
-    )
+    valid = Within(DATE, VALID_FROM, VALID_TO)
+    named = fanout_join(booked, currencies.select(*CURRENCY.columns), ["currency_cd"], within=valid)
     return named.fillna({"currency_name": UNNAMED}).select(*BALANCE_MART.columns)
 
 

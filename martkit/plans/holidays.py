@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import days_in, month_from_number, month_number
-from martkit.functions.values import names_where, or_zero, present
+from martkit.functions.values import mean, names_where, or_zero, present
 from martkit.operators import day_sets, intervals
 from martkit.operators.dedup import greatest_per_key
 from martkit.operators.skew import lookup_join
-from martkit.plans.balance_series import CLOSING, DATE, counted_days
-from martkit.sources.scratch import stage_if_large
+from martkit.plans.balance_series import CLOSING, DATE, complete_rows, counted_days
+from martkit.sources.scratch import stage
 from martkit.tables import VALID_FROM, VALID_TO
 
 START = "loan_holiday_start_date"
@@ -124,32 +124,30 @@ def vintage_curve(deals: DataFrame, holidays: DataFrame, as_of: date) -> DataFra
     )
 
 
-def balance_effect(
-    holidays: DataFrame, deals: DataFrame, balances: DataFrame, days: int = 30
-) -> DataFrame:
+def balance_effect(holidays: DataFrame, deals: DataFrame, balances: DataFrame, days: int = 30) -> DataFrame:
     """The paying account's mean closing in the ``days`` before a holiday and in those from its start.
 
-    The means are taken once per account and start date, however many deals share them.
+    Holidays too far from any balance, and accounts without a holiday, are set aside first. The means
+    are then taken once per account and start date, however many deals share them.
     """
-    cases = stage_if_large(_paying_accounts(holidays, deals))
     start, day = F.unix_date(START), F.unix_date(DATE)
+    earliest, latest = balances.agg(F.min(day) - days, F.max(day) + days).first()
+    cases = stage(_paying_accounts(holidays.where(start.between(earliest, latest)), deals))
     occasions = cases.select("account_rk", START).distinct()
-    closings = counted_days(balances).withColumn("block", day_sets.block_of(day))
-    sides = {
-        "before": F.when(day < start, F.col(CLOSING)),
-        "after": F.when(day >= start, F.col(CLOSING)),
-    }
+    paying = lookup_join(complete_rows(balances), cases.select("account_rk").distinct(), ["account_rk"], "left_semi")
+    closings = counted_days(paying).withColumn("block", day_sets.block_of(day))
+
+    before, after = F.when(day < start, F.col(CLOSING)), F.when(day >= start, F.col(CLOSING))
     means = (
         day_sets.spread(occasions, start - days, start + days - 1)
         .join(closings, ["account_rk", "block"])
         .where(day_sets.holds(day))
         .groupBy(*occasions.columns)
         .agg(
-            *[F.count(closing).alias(f"days_{side}") for side, closing in sides.items()],
-            *[
-                F.try_divide(F.sum(closing).cast("double"), F.count(closing)).alias(f"average_{side}")
-                for side, closing in sides.items()
-            ],
+            F.count(before).alias("days_before"),
+            F.count(after).alias("days_after"),
+            mean(before).alias("average_before"),
+            mean(after).alias("average_after"),
         )
     )
     return lookup_join(cases, means, occasions.columns, "inner")

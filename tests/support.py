@@ -1,8 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from pathlib import Path
 
@@ -44,6 +45,12 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {name: spark.conf.get(name) for name in values}

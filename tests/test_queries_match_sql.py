@@ -1,12 +1,17 @@
 """Every query whose result can be stated exactly, against its DuckDB statement."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from martkit.queries.catalog import QUERIES
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
+
+# With broadcasts off, any broadcast is an unchecked one. The last pattern is a window over all rows.
+UNSCALABLE = re.compile(r"Cartesian|NestedLoop|Broadcast|Python|Pandas|Window .*\n.*\n.*Exchange SinglePartition")
 
 
 def stated_queries():
@@ -23,8 +28,17 @@ def test_on_the_sample_warehouse(spark, sample_dir, query, sql):
     assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
 
 
-def test_on_messy_tables_with_hot_keys_sliced(spark, messy_dir, without_broadcast, query, sql):
-    assert_matches_sql(query(spark, messy_dir), sql, messy_dir)
+def test_on_messy_tables_with_hot_keys_sliced(spark, messy_dir, without_broadcast, monkeypatch, query, sql):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    result = query(spark, messy_dir)
+    assert not UNSCALABLE.findall("".join([*plans, plan_of(result)]))
+    assert_matches_sql(result, sql, messy_dir)
 
 
 def test_on_empty_tables(spark, empty_dir, query, sql):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.operators.sizing import is_small
-from martkit.operators.skew import HotKeys, fanout_join, lookup_join, plain_join
+from martkit.operators.skew import HotKeys, Within, fanout_join, lookup_join, plain_join
 from tests.support import bag, settings
 
 
@@ -40,11 +40,11 @@ def test_lookup_matches_the_plain_join(spark, without_broadcast, how, hot, nulls
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("condition", ["true", "a % 50 = b"])
+@pytest.mark.parametrize(("within", "condition"), [(None, "true"), (Within("a", "b", "b"), "a = b")])
 @pytest.mark.parametrize("hot", ["0L", "NULL"])
-def test_fanout_matches_the_plain_join(spark, without_broadcast, how, condition, hot):
-    left, right = skewed(spark, 300, "id AS a", hot), skewed(spark, 120, "id % 20 AS b", hot)
-    sliced = fanout_join(left, right, ["key"], how, where=F.expr(condition), where_reads=["b"])
+def test_fanout_matches_the_plain_join(spark, without_broadcast, how, within, condition, hot):
+    left, right = skewed(spark, 300, "id % 50 AS a", hot), skewed(spark, 120, "id % 20 AS b", hot)
+    sliced = fanout_join(left, right, ["key"], how, within=within)
     assert bag(sliced) == bag(plain_join(left, right, ["key"], how, where=F.expr(condition)))
 
 
