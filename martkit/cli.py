@@ -13,7 +13,7 @@ from martkit.jobs import balances, clients, file_loads, loans, nightly
 from martkit.operators.reconcile import FULL_RELOAD_SHARE
 from martkit.queries import exports
 from martkit.queries.catalog import QUERIES
-from martkit.session import cluster_session
+from martkit.runtime.session import cluster_session
 from martkit.sources import inbox
 from martkit.sources.jdbc import JdbcWarehouse
 from martkit.sources.parquet import ParquetWarehouse

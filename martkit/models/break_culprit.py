@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.values import or_zero
 from martkit.plans.balance_series import CLOSING, KEY, OPENING, counted_days, day_by_day, movement, yesterday
-from martkit.sources.scratch import stage
+from martkit.runtime.scratch import stage
 
 # Log-odds beyond which a break counts as settled.
 DECISIVE = 4.0

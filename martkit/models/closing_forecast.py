@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.values import or_zero
 from martkit.plans.balance_series import CLOSING, DATE, KEY, OPENING, counted_days, day_by_day, movement, yesterday
-from martkit.sources.scratch import stage
+from martkit.runtime.scratch import stage
 
 BREAK_KINDS = ("blank", "small", "large", "alien")
 SUGGESTIONS = ("pull", "recurring", *(f"{kind}_break" for kind in BREAK_KINDS))

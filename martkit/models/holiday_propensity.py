@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martkit.functions.values import or_zero, present
 from martkit.operators.dedup import least_per_key
 from martkit.plans.holidays import first_holidays
-from martkit.sources.scratch import stage
+from martkit.runtime.scratch import stage
 from martkit.tables import VALID_FROM
 
 FEATURES = ["deal_type", "department", "has_sum", "log_sum"]

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.plans.balance_series import CLOSING, OPENING, counted_days
-from martkit.session import map_concurrently
-from martkit.sources.scratch import stage
+from martkit.runtime.scratch import stage
+from martkit.runtime.session import map_concurrently
 
 SHARES = ("rise_share", "fall_share", "negative_share")
 

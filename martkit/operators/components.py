@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.values import present
 from martkit.operators.skew import lookup_join
-from martkit.sources.scratch import stage
+from martkit.runtime.scratch import stage
 
 
 def shared_value_links(rows: DataFrame, node: str, through: Sequence[str]) -> DataFrame:

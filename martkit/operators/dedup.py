@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.values import names_where, present, varies
 from martkit.operators.skew import HotKeys, plain_join, scatter_hash
-from martkit.sources.scratch import stage
+from martkit.runtime.scratch import stage
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martkit.functions.values import names_where, present
 from martkit.operators.dedup import greatest_per_key, least_per_key
 from martkit.operators.skew import lookup_join
-from martkit.sources.scratch import stage, stage_if_large
+from martkit.runtime.scratch import stage, stage_if_large
 
 
 def delete_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.values import all_of
-from martkit.operators.sizing import is_small, shuffle_partitions
 from martkit.operators.sketches import frequent_values
-from martkit.sources.scratch import stage
+from martkit.runtime.scratch import stage
+from martkit.runtime.sizing import is_small, shuffle_partitions
 
 # Slices are smaller than an average partition, so that two landing together do no harm.
 SLICES_PER_PARTITION = 4

@@ -11,7 +11,7 @@ from martkit.operators import day_sets, intervals
 from martkit.operators.dedup import greatest_per_key
 from martkit.operators.skew import lookup_join
 from martkit.plans.balance_series import CLOSING, DATE, complete_rows, counted_days
-from martkit.sources.scratch import stage
+from martkit.runtime.scratch import stage
 from martkit.tables import VALID_FROM, VALID_TO
 
 START = "loan_holiday_start_date"

@@ -16,8 +16,8 @@ FROM {shared.COUNTED_DAYS} GROUP BY account_rk, month_start"""
 
 ACCOUNT_AVERAGE_BALANCE = f"""
 SELECT account_rk, {_MONTH}, count(*) AS days_held, sum(account_out_sum)::DECIMAL(28,2) AS balance_days,
-       min(account_out_sum) AS lowest_balance, avg(account_out_sum)::DOUBLE AS average_balance
-FROM ({BALANCE_GAP_FILL}) GROUP BY ALL"""
+       min(account_out_sum) AS lowest_balance, balance_days::DOUBLE / days_held AS average_balance
+FROM ({BALANCE_GAP_FILL}) GROUP BY account_rk, month_start"""
 
 DEPARTMENT_CURRENCY_POSITION = f"""
 SELECT effective_date, currency_cd, if(is_total, NULL, department_rk) AS department_rk, is_total,
@@ -52,7 +52,7 @@ FROM episodes e"""
 BALANCE_MOVEMENT_OUTLIERS = f"""
 WITH days AS {shared.COUNTED_DAYS}
 SELECT d.account_rk, d.effective_date, d.movement::DECIMAL(19,2) AS movement, count(*) AS history_days,
-       avg(abs(h.movement))::DOUBLE AS usual_movement
+       sum(abs(h.movement))::DOUBLE / count(*) AS usual_movement
 FROM days d JOIN days h ON h.account_rk = d.account_rk AND d.effective_date - h.effective_date BETWEEN 1 AND 30
 GROUP BY d.account_rk, d.effective_date, d.movement
 HAVING count(*) >= 10 AND usual_movement > 0 AND sum(abs(d.movement) - 10 * abs(h.movement)) > 0"""

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.runtime.scratch import scratch_folder
 from martkit.sources.parquet import ParquetWarehouse
-from martkit.sources.scratch import scratch_folder
 from martkit.sources.table import Table
 from martkit.tables import DELIVERED_FILES, MARTS, SOURCE_TABLES
 

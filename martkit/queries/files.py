@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from martkit.jobs import file_loads
 from martkit.operators import merge
 from martkit.queries.exports import read, trial_warehouse
+from martkit.runtime.scratch import scratch_folder, stage
 from martkit.sources import csv_records, inbox
-from martkit.sources.scratch import scratch_folder, stage
 from martkit.tables import DEAL, DEAL_FILE, DELIVERED_FILES, PRODUCT, PRODUCT_FILE
 
 

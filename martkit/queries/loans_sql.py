@@ -55,13 +55,13 @@ HOLIDAY_BALANCE_EFFECT = f"""
 SELECT deal_rk, start AS loan_holiday_start_date, account_rk,
        count(*) FILTER (effective_date < start) AS days_before,
        count(*) FILTER (effective_date >= start) AS days_after,
-       (avg(account_out_sum) FILTER (effective_date < start))::DOUBLE AS average_before,
-       (avg(account_out_sum) FILTER (effective_date >= start))::DOUBLE AS average_after
+       (sum(account_out_sum) FILTER (effective_date < start))::DOUBLE / days_before AS average_before,
+       (sum(account_out_sum) FILTER (effective_date >= start))::DOUBLE / days_after AS average_after
 FROM (SELECT DISTINCT deal_rk, loan_holiday_start_date AS start, account_rk
       FROM rd_loan_holiday JOIN rd_deal USING (deal_rk)
       WHERE start BETWEEN effective_from_date AND effective_to_date)
 JOIN {shared.COUNTED_DAYS} USING (account_rk)
-WHERE effective_date - start BETWEEN -30 AND 29 GROUP BY ALL"""
+WHERE effective_date - start BETWEEN -30 AND 29 GROUP BY deal_rk, start, account_rk"""
 
 HOLIDAY_DAILY_EXPOSURE = f"""
 SELECT day AS calendar_date, department_rk, {_DEBT}

@@ -7,8 +7,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.operators.sizing import is_small
-from martkit.sources.storage import TemporaryFolder
+from martkit.runtime.sizing import is_small
+from martkit.runtime.storage import TemporaryFolder
 
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders")
 

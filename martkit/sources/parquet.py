@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martkit.operators import merge
-from martkit.session import map_concurrently
-from martkit.sources.storage import Folder
+from martkit.runtime.session import map_concurrently
+from martkit.runtime.storage import Folder
 from martkit.sources.table import Periods, Table
 from martkit.sources.warehouse import Change, MissingInput, Step, Warehouse
 

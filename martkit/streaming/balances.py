@@ -23,7 +23,7 @@ from martkit.plans.balance_series import (
     counted_days,
     yesterday,
 )
-from martkit.sources.scratch import stage, stage_if_large
+from martkit.runtime.scratch import stage, stage_if_large
 from martkit.sources.table import Table, columns
 from martkit.sources.warehouse import Step, Warehouse
 from martkit.streaming import runner

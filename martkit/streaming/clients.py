@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from martkit.operators import dedup, reconcile
-from martkit.sources.scratch import stage
+from martkit.runtime.scratch import stage
 from martkit.sources.table import Table, columns
 from martkit.sources.warehouse import Step, Warehouse
 from martkit.streaming import runner

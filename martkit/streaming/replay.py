@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.session import map_concurrently
-from martkit.sources.scratch import scratch_folder
+from martkit.runtime.scratch import scratch_folder
+from martkit.runtime.session import map_concurrently
 from martkit.sources.table import Table
 from martkit.sources.warehouse import Warehouse
 from martkit.streaming.runner import Feed

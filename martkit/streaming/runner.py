@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.sources.scratch import scratch_scope
+from martkit.runtime.scratch import scratch_scope
 from martkit.sources.table import Table
 from martkit.sources.warehouse import Step, Warehouse
 

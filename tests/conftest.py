@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from martkit.session import local_session
+from martkit.runtime.session import local_session
 from martkit.sources.jdbc import JdbcWarehouse
 from martkit.sources.parquet import ParquetWarehouse
 from tests import messy_exports

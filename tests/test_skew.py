@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.operators.sizing import is_small
 from martkit.operators.skew import HotKeys, Within, fanout_join, lookup_join, plain_join
+from martkit.runtime.sizing import is_small
 from tests.support import bag, settings
 
 

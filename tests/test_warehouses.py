@@ -7,10 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.runtime.scratch import scratch_folder, scratch_scope, shared_folder, stage
+from martkit.runtime.storage import Folder
 from martkit.sources.jdbc import JdbcWarehouse
 from martkit.sources.parquet import ParquetWarehouse
-from martkit.sources.scratch import scratch_folder, scratch_scope, shared_folder, stage
-from martkit.sources.storage import Folder
 from martkit.sources.table import Table, columns
 from martkit.sources.warehouse import MissingInput, StepFailed
 from martkit.tables import DAY, ID, TEXT
