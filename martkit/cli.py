@@ -14,6 +14,7 @@ from martkit.operators.reconcile import FULL_RELOAD_SHARE
 from martkit.queries import exports
 from martkit.queries.catalog import QUERIES
 from martkit.runtime.session import cluster_session
+from martkit.runtime.storage import Folder
 from martkit.sources import inbox
 from martkit.sources.jdbc import JdbcWarehouse
 from martkit.sources.parquet import ParquetWarehouse
@@ -147,7 +148,8 @@ def _warehouse(args) -> Warehouse:
         login = {key: os.environ.get(f"MARTKIT_DB_{key.upper()}") for key in ("user", "password")}
         return JdbcWarehouse(_session(), args.jdbc_url, places, {k: v for k, v in login.items() if v})
     exported = exports.locations(args.exports) if args.exports else {}
-    return ParquetWarehouse(_session(), args.warehouse, exported | places)
+    found = {name: place for name, place in exported.items() if Folder(_session(), place).exists()}
+    return ParquetWarehouse(_session(), args.warehouse, found | places)
 
 
 def _table_and_place(text: str) -> tuple[str, str]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,7 +14,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keeps a few years of daily sketches in a hash table instead of sorting their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # Recording the Python call site of every expression triples the time spent building plans.
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -43,5 +44,5 @@ def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) ->
     Every action runs to its end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]

@@ -3,6 +3,9 @@
 Spark's own overwrite destroys the old rows before the new ones are safe. So every write goes to a
 new folder, and a step ends by adding one small manifest that lists the folders now in use. A step
 that fails leaves no manifest, and a DataFrame keeps showing the table as it was when it was read.
+
+In a manifest a table is a list of parts: ``{"origin": location}`` for data that was there before, and
+``{"folder": path under the root}`` for what was written, with a ``"period"`` if it is one day or month.
 """
 
 import json
@@ -72,8 +75,8 @@ class ParquetWarehouse(Warehouse):
             return None
         if periods is None:
             return self._scan(table, parts)
-        skipped = _other_periods(parts, table, periods)
-        rows = self._scan(table, [part for part in parts if part not in skipped])
+        skipped = {part["folder"] for part in _other_periods(parts, table, periods)}
+        rows = self._scan(table, [part for part in parts if part.get("folder") not in skipped])
         return rows.where(table.layout.predicate(periods))
 
     def _scan(self, table: Table, parts: list[dict]) -> DataFrame:
@@ -119,6 +122,7 @@ class ParquetWarehouse(Warehouse):
         location = f"{self.root}/{folder}"
         if layout is None:
             rows.write.parquet(location)
+            self._schemas[location] = rows.schema
             return [{"folder": folder}]
         # Rebalancing gathers small periods into one file each and splits large ones over tasks.
         rows = rows.withColumn(layout.unit, layout.period()).hint("rebalance", layout.unit)

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martkit.functions.values import or_zero, present, total
 from martkit.jobs.balances import mart_rows
-from martkit.operators.skew import lookup_join, plain_join
+from martkit.operators import reconcile
+from martkit.operators.skew import lookup_join
 from martkit.plans.accounts import current_accounts
 from martkit.plans.balance_series import (
     CLOSING,
@@ -23,7 +24,7 @@ from martkit.plans.balance_series import (
     counted_days,
     yesterday,
 )
-from martkit.runtime.scratch import stage, stage_if_large
+from martkit.runtime.scratch import stage
 from martkit.sources.table import Table, columns
 from martkit.sources.warehouse import Step, Warehouse
 from martkit.streaming import runner
@@ -76,7 +77,8 @@ def feed_balance_mart(warehouse: Warehouse, feed: runner.Feed) -> StreamingQuery
         ).first()
         span = F.col("loaded_at").between(F.lit(first).cast(MOMENT), F.lit(last).cast(MOMENT))
         seen = warehouse.read(SEEN_BALANCES, months).where(span)
-        new = stage_if_large(plain_join(rows.distinct(), seen, rows.columns, "left_anti", nulls_equal=True))
+        compared = reconcile.compare_by_key(rows, seen, rows.columns)
+        new = stage(compared.where(F.col("status") == "missing").select(*rows.columns))
         step.append(SEEN_BALANCES, new)
         step.append(BALANCE_MART, mart_rows(warehouse, new))
 

@@ -147,6 +147,15 @@ def test_the_balance_job_resumes_after_a_stop_and_after_a_failure(spark, tmp_pat
     assert balances.run_balance_job(warehouse, run_id="tuesday") == balances.BalanceReport(0, 3)
 
 
+def test_the_balance_job_needs_no_arrival_times(spark, any_warehouse):
+    bare = Table(BALANCE.name, columns(**BALANCE.types(*BALANCE.columns[:4])))
+    with any_warehouse.step("fill") as step:
+        for table, rows in {bare: [(1, day(1, 1), 0, 5), (1, day(1, 2), 6, 9)], ACCOUNT: [(1,)], CURRENCY: []}.items():
+            step.append(table, frame(spark, table, rows))
+    assert balances.run_balance_job(any_warehouse) == balances.BalanceReport(2, 2)
+    assert bag(any_warehouse.read(bare), "account_in_sum") == Counter([(0,), (5,)])
+
+
 def test_only_touched_days_are_rewritten(spark, tmp_path):
     rows = [balance(day(1, 1), 1, 2), balance(day(1, 2), 2, 3), balance(day(1, 2), None, 4, 9), balance(None, 5, 6, 9)]
     warehouse = warehouse_of(spark, tmp_path, {BALANCE: rows, ACCOUNT: [(1,)], CURRENCY: []})
