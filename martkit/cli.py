@@ -18,6 +18,7 @@ from martkit.runtime.storage import Folder
 from martkit.sources import inbox
 from martkit.sources.jdbc import JdbcWarehouse
 from martkit.sources.parquet import ParquetWarehouse
+from martkit.sources.table import Table, columns
 from martkit.sources.warehouse import MissingInput, StepFailed, Warehouse
 from martkit.streaming.balances import close_daily_positions, feed_balance_mart, repair_arriving_balances
 from martkit.streaming.clients import keep_latest_versions
@@ -41,6 +42,7 @@ STEPS = {
     "refresh-loan-months": loans.refresh_months,
     "refresh-dated-loan-mart": loans.refresh_dated_mart,
     "top-up-loan-mart": loans.top_up_mart,
+    "store-balances-by-day": balances.store_balances_by_day,
     "write-repair-journal": balances.write_repair_journal,
     "repair-openings": balances.repair_openings,
     "repair-closings": balances.repair_closings,
@@ -118,6 +120,16 @@ def _stream(args) -> None:
     STREAMS[args.name](_warehouse(args), feed).awaitTermination()
 
 
+def _compact(args) -> None:
+    """Rewrite a table that many appends have left in small pieces."""
+    warehouse = _warehouse(args)
+    with warehouse.step(f"compact {args.table}") as step:
+        table = warehouse.as_stored(Table(args.table, columns(), starts_empty=True))
+        if not table.columns:
+            raise MissingInput(f"the warehouse has no rows of {args.table}")
+        step.replace(table, warehouse.read(table))
+
+
 def _unused(args) -> None:
     """List the folders of a Parquet warehouse that no table uses any more."""
     print(*ParquetWarehouse(_session(), args.warehouse).unused_folders(), sep="\n")
@@ -207,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="a lasting folder for the stream's position")
     stream.add_argument("--interval", help="such as '10 minutes'; by default the stream stops when it has caught up")
     stream.add_argument("--max-files", type=int, help="the most files per micro-batch")
+    add(_compact, store).add_argument("table")
     add(_unused).add_argument("warehouse")
     query = add(_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")

@@ -3,16 +3,15 @@
 Spark's own overwrite destroys the old rows before the new ones are safe. So every write goes to a
 new folder, and a step ends by adding one small manifest that lists the folders now in use. A step
 that fails leaves no manifest, and a DataFrame keeps showing the table as it was when it was read.
-
-In a manifest a table is a list of parts: ``{"origin": location}`` for data that was there before, and
-``{"folder": path under the root}`` for what was written, with a ``"period"`` if it is one day or month.
 """
 
 import json
 import threading
 import uuid
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,18 +19,40 @@ from pyspark.sql.types import StructType
 from martkit.operators import merge
 from martkit.runtime.session import map_concurrently
 from martkit.runtime.storage import Folder
-from martkit.sources.table import Periods, Table
+from martkit.sources.table import Layout, Periods, Table, columns
 from martkit.sources.warehouse import Change, MissingInput, Step, Warehouse
 
 # What Spark calls the folder of a null partition value.
 NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Part(NamedTuple):
+    """Some of a table's rows: a folder under the root, or the ``original`` data at its full location.
+
+    A folder that holds a single day or month of the column ``split_on`` is named like ``day=2024-03-01``.
+    """
+
+    path: str
+    original: bool = False
+    split_on: str | None = None
+
+    @property
+    def layout(self) -> Layout | None:
+        return Layout(self.path.split("/")[-1].split("=")[0], self.split_on) if self.split_on else None
+
+    @property
+    def period(self) -> str:
+        return self.path.split("=")[-1]
+
+
 class ParquetWarehouse(Warehouse):
     """Tables under ``root``.
 
     ``locations`` maps table names to existing Parquet data. A table is read from there until a
     step replaces it; those files are never written to.
+
+    A table that has been stored by period stays so, and deletes and updates that match on its date
+    column rewrite only the periods concerned.
     """
 
     def __init__(self, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None):
@@ -47,15 +68,14 @@ class ParquetWarehouse(Warehouse):
 
     def folders(self, table: Table) -> list[str]:
         """The locations that make up ``table`` now, for readers that don't use this library."""
-        return [self._location(part) for part in self._parts(table, self._manifest()) or []]
+        return [self._location(part) for part in self._parts(table) or []]
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced versions and failed steps.
 
         Nothing deletes them, since only an operator knows when no job or reader is using one.
         """
-        parts = [part for table in self._manifest()["tables"].values() for part in table if "folder" in part]
-        in_use = {tuple(part["folder"].split("/")[:2]) for part in parts}
+        in_use = {tuple(path.split("/")[:2]) for parts in self._manifest()["tables"].values() for path, *_ in parts}
         return [
             f"{self.root}/{name}/{write}"
             for name in Folder(self.spark, self.root).names("*")
@@ -64,37 +84,37 @@ class ParquetWarehouse(Warehouse):
         ]
 
     def lay_out(self, table: Table) -> None:
-        parts = self._parts(table, self._manifest()) or []
-        if not all(_is_period(part, table) for part in parts):
+        if any(part.layout != table.layout for part in self._parts(table) or []):
             with self.step(f"store {table.name} by {table.layout.unit}") as step:
-                step.replace(table, table.empty(self.spark), periods=[])
+                stored = self.as_stored(table)
+                step.replace(stored, self.read(stored))
 
     def _read(self, table: Table, periods: Periods | None) -> DataFrame | None:
-        parts = self._parts(table, self._manifest())
+        parts = self._parts(table)
         if parts is None:
             return None
         if periods is None:
             return self._scan(table, parts)
-        skipped = {part["folder"] for part in _other_periods(parts, table, periods)}
-        rows = self._scan(table, [part for part in parts if part.get("folder") not in skipped])
+        skipped = set(_outside(periods, table.layout, parts))
+        rows = self._scan(table, [part for part in parts if part not in skipped])
         return rows.where(table.layout.predicate(periods))
 
-    def _scan(self, table: Table, parts: list[dict]) -> DataFrame:
+    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         scans = []
-        for origin in (part["origin"] for part in parts if "origin" in part):
-            found = self._schema_at(origin)
+        for location in (part.path for part in parts if part.original):
+            found = self._schema_at(location)
             # An earlier mart may lack columns, which then read as null. In a source that is a fault.
             if not table.starts_empty:
                 self._require_columns(table, found)
-            scans.append(self.spark.read.schema(table.schema).parquet(origin).to(table.schema))
-        if written := [self._location(part) for part in parts if "folder" in part]:
-            reader = self.spark.read.schema(table.schema)
-            scans.append(reader.parquet(*written, recursiveFileLookup=True))
+            scans.append(self.spark.read.schema(table.schema).parquet(location).to(table.schema))
+        if written := [self._location(part) for part in parts if not part.original]:
+            scans.append(self.spark.read.schema(table.schema).parquet(*written, recursiveFileLookup=True))
         return reduce(DataFrame.unionByName, scans) if scans else table.empty(self.spark)
 
     def _stored_schema(self, table: Table) -> StructType | None:
         folders = self.folders(table)
-        return self._schema_at(folders[0]) if folders else None
+        oldest_and_newest = [self._schema_at(folder) for folder in folders[:1] + folders[-1:]]
+        return columns(**{c.name: c.dataType for schema in oldest_and_newest for c in schema}) if folders else None
 
     def _schema_at(self, location: str) -> StructType:
         if location not in self._schemas:
@@ -104,45 +124,51 @@ class ParquetWarehouse(Warehouse):
         return self._schemas[location]
 
     def _commit(self, step: Step) -> None:
-        written = map_concurrently(self.spark, self._write, step.changes)
+        outcomes = map_concurrently(self.spark, self._carry_out, step.changes)
         with self._publishing:
             manifest = self._manifest()
-            for change, new_parts in zip(step.changes, written):
-                kept = _kept_parts(self._parts(change.table, manifest) or [], change)
-                manifest["tables"][change.table.name] = kept + new_parts
+            for change, (dropped, written) in zip(step.changes, outcomes):
+                kept = [part for part in self._parts(change.table, manifest) or [] if part not in dropped]
+                manifest["tables"][change.table.name] = kept + written
             manifest["progress"] |= step.progress
             manifest["number"] += 1
-            name = f"{manifest['number']:012d}.json"
-            self._manifests.create_text(name, json.dumps(manifest))
+            self._manifests.create_text(f"{manifest['number']:012d}.json", json.dumps(manifest))
+
+    def _carry_out(self, change: Change) -> tuple[set[Part], list[Part]]:
+        """Write what a change needs, and return the parts that it drops and those that it adds."""
+        parts = self._parts(change.table) or []
+        table, rows, periods = change.table, change.rows, change.periods
+        if parts and table.layout is None:
+            table = replace(table, layout=parts[-1].layout)
+        if change.action == "append":
+            return set(), self._write(table, rows)
+        if change.action in ("delete", "update"):
+            table = self.as_stored(table)
+            if table.layout and table.layout.column in change.matched_on:
+                periods = table.layout.periods_of(rows)
+            stored = self.read(table, periods)
+            deleting = change.action == "delete"
+            rows = merge.delete_matching(stored, rows) if deleting else merge.update_matching(stored, rows, table.key)
+        if periods is None:
+            return set(parts), self._write(table, rows)
 
-    def _write(self, change: Change) -> list[dict]:
-        table, layout = change.table, change.table.layout
-        rows = self._rows_to_write(change)
-        folder = f"{table.name}/write-{uuid.uuid4().hex}"
+        # A part that mixes periods can't be replaced by halves, so its other rows move along.
+        mixed = self._scan(table, [part for part in parts if part.layout != table.layout])
+        rows = rows.unionByName(mixed.where(f"({table.layout.predicate(periods)}) IS NOT TRUE"))
+        return set(parts) - set(_outside(periods, table.layout, parts)), self._write(table, rows)
+
+    def _write(self, table: Table, rows: DataFrame) -> list[Part]:
+        folder, layout = f"{table.name}/write-{uuid.uuid4().hex}", table.layout
         location = f"{self.root}/{folder}"
         if layout is None:
             rows.write.parquet(location)
             self._schemas[location] = rows.schema
-            return [{"folder": folder}]
+            return [Part(folder)]
         # Rebalancing gathers small periods into one file each and splits large ones over tasks.
         rows = rows.withColumn(layout.unit, layout.period()).hint("rebalance", layout.unit)
         rows.write.partitionBy(layout.unit).parquet(location)
         names = Folder(self.spark, location).names(f"{layout.unit}=*")
-        return [{"folder": f"{folder}/{name}", "period": name} for name in names]
-
-    def _rows_to_write(self, change: Change) -> DataFrame:
-        table = change.table
-        if change.action == "delete":
-            return merge.delete_matching(self.read(self.as_stored(table)), change.rows)
-        if change.action == "update":
-            return merge.update_matching(self.read(self.as_stored(table)), change.rows, table.key)
-        if change.periods is None:
-            return change.rows
-        # Parts that mix periods can't be replaced by halves, so their other rows move along.
-        parts = self._parts(table, self._manifest()) or []
-        mixed = self._scan(table, [part for part in parts if not _is_period(part, table)])
-        outside = f"({table.layout.predicate(change.periods)}) IS NOT TRUE"
-        return change.rows.unionByName(mixed.where(outside))
+        return [Part(f"{folder}/{name}", split_on=layout.column) for name in names]
 
     def _manifest(self) -> dict:
         name = self._manifests.last_name("*.json")
@@ -150,30 +176,19 @@ class ParquetWarehouse(Warehouse):
             return {"number": 0, "tables": {}, "progress": {}}
         return json.loads(self._manifests.read_text(name))
 
-    def _parts(self, table: Table, manifest: dict) -> list[dict] | None:
-        if table.name in manifest["tables"]:
-            return manifest["tables"][table.name]
+    def _parts(self, table: Table, manifest: dict | None = None) -> list[Part] | None:
+        published = (manifest or self._manifest())["tables"]
+        if table.name in published:
+            return [Part(*part) for part in published[table.name]]
         if table.name in self.locations:
-            return [{"origin": self.locations[table.name]}]
+            return [Part(self.locations[table.name], original=True)]
         return None
 
-    def _location(self, part: dict) -> str:
-        return part.get("origin") or f"{self.root}/{part['folder']}"
-
+    def _location(self, part: Part) -> str:
+        return part.path if part.original else f"{self.root}/{part.path}"
 
-def _is_period(part: dict, table: Table) -> bool:
-    return part.get("period", "").startswith(f"{table.layout.unit}=")
 
-
-def _other_periods(parts: list[dict], table: Table, periods: Periods) -> list[dict]:
+def _outside(periods: Periods, layout: Layout, parts: list[Part]) -> list[Part]:
     """The parts that certainly hold no row of ``periods``."""
-    names = {f"{table.layout.unit}={period or NULL_PERIOD}" for period in periods}
-    return [part for part in parts if _is_period(part, table) and part["period"] not in names]
-
-
-def _kept_parts(parts: list[dict], change: Change) -> list[dict]:
-    if change.action == "append":
-        return parts
-    if change.periods is None:
-        return []
-    return _other_periods(parts, change.table, change.periods)
+    names = {str(period or NULL_PERIOD) for period in periods}
+    return [part for part in parts if part.layout == layout and part.period not in names]

@@ -7,7 +7,7 @@ with warehouse.step("load deals") as step:
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any, Literal
@@ -37,6 +37,11 @@ class Change:
     rows: DataFrame
     periods: Periods | None = None
 
+    @property
+    def matched_on(self) -> Sequence[str]:
+        """The columns by which a delete or an update finds its rows."""
+        return {"delete": self.rows.columns, "update": self.table.key}.get(self.action, ())
+
 
 @dataclass
 class Step:

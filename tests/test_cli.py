@@ -30,9 +30,12 @@ def test_a_missing_table_fails_the_command(spark, tmp_path, capsys):
     assert run(capsys, "clients", "--warehouse", tmp_path, "--at", place, "--cleanup", "purge") == (1, {})
 
 
-def test_append_and_query(spark, messy_dir, tmp_path, capsys):
+def test_append_compact_and_query(spark, messy_dir, tmp_path, capsys):
     accounts = f"{messy_dir}/rd_account.parquet"
-    assert run(capsys, "append", "--warehouse", tmp_path, "rd_account", accounts) == (0, {})
-    assert ParquetWarehouse(spark, tmp_path).read(ACCOUNT).count() == spark.read.parquet(accounts).count()
+    for _ in range(2):
+        assert run(capsys, "append", "--warehouse", tmp_path, "rd_account", accounts) == (0, {})
+    assert run(capsys, "compact", "--warehouse", tmp_path, "rd_account") == (0, {})
+    (folder,) = ParquetWarehouse(spark, tmp_path).folders(ACCOUNT)
+    assert spark.read.parquet(folder).count() == 2 * spark.read.parquet(accounts).count()
     assert run(capsys, "query", "loan_load_strategy", messy_dir, "--output", tmp_path / "out") == (0, {})
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1

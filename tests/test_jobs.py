@@ -156,6 +156,23 @@ def test_the_balance_job_needs_no_arrival_times(spark, any_warehouse):
     assert bag(any_warehouse.read(bare), "account_in_sum") == Counter([(0,), (5,)])
 
 
+def test_repairs_of_a_table_stored_by_day_leave_sound_days_unwritten(spark, tmp_path):
+    rows = [balance(day(1, 1), 0, 5), balance(day(1, 2), 6, 9), balance(day(1, 3), 9, 9), balance(None, 1, 2)]
+    warehouse = warehouse_of(spark, tmp_path, {BALANCE: rows, ACCOUNT: [(1,)], CURRENCY: []})
+    balances.store_balances_by_day(warehouse)
+    before = warehouse.folders(BALANCE)
+    balances.run_balance_job(warehouse)
+    assert set(before) - set(warehouse.folders(BALANCE)) == {before[1]}
+    assert bag(warehouse.read(BALANCE)) == Counter([rows[0], balance(day(1, 2), 5, 9), *rows[2:]])
+
+
+def test_the_balance_job_gives_the_same_rows_when_stored_by_day(spark, messy_dir):
+    warehouse = exports.trial_warehouse(spark, messy_dir)
+    balances.store_balances_by_day(warehouse)
+    balances.run_balance_job(warehouse)
+    assert_matches_sql(warehouse.read(BALANCE), balances_sql.BALANCE_JOB_RESTART, messy_dir)
+
+
 def test_only_touched_days_are_rewritten(spark, tmp_path):
     rows = [balance(day(1, 1), 1, 2), balance(day(1, 2), 2, 3), balance(day(1, 2), None, 4, 9), balance(None, 5, 6, 9)]
     warehouse = warehouse_of(spark, tmp_path, {BALANCE: rows, ACCOUNT: [(1,)], CURRENCY: []})
