@@ -46,6 +46,7 @@ STEPS = {
     "write-repair-journal": balances.write_repair_journal,
     "repair-openings": balances.repair_openings,
     "repair-closings": balances.repair_closings,
+    "repair-currency-codes": balances.repair_currency_codes,
     "refresh-balance-mart": balances.refresh_mart,
     "refresh-balance-days": balances.refresh_touched_days,
 }

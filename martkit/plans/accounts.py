@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import days_in, month_from_number, month_number, month_start
-from martkit.functions.values import or_zero, present, total
+from martkit.functions.values import or_zero, present, total, varies
 from martkit.operators.dedup import greatest_per_key
 from martkit.operators.intervals import encloses, run_of_days
-from martkit.operators.skew import plain_join
+from martkit.operators.skew import lookup_join, plain_join
 from martkit.plans.balance_mart import UNNAMED
 from martkit.plans.balance_series import (
     CLOSING,
@@ -30,6 +30,19 @@ def current_accounts(accounts: DataFrame) -> DataFrame:
     return greatest_per_key(known, ACCOUNT.key, ["department_rk", "currency_cd"])
 
 
+def with_mended_codes(accounts: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Add ``mended_cd`` where an account's code differs from a listed one only in outer blanks or leading zeros.
+
+    It stays null for a code that is listed as it is, or that could stand for several.
+    """
+    trimmed = F.trim("currency_cd")
+    stem = F.when(trimmed != "", F.ltrim(trimmed, F.lit("0"))).alias("stem")
+    listed = currencies.groupBy(stem).agg(F.min("currency_cd").alias("mended_cd"), varies("currency_cd").alias("vague"))
+    matched = lookup_join(accounts.select("*", stem), listed.where(~F.col("vague")), ["stem"])
+    mended = F.when(F.col("mended_cd") != F.col("currency_cd"), F.col("mended_cd"))
+    return matched.select(*accounts.columns, mended.alias("mended_cd"))
+
+
 def monthly_turnover(balances: DataFrame) -> DataFrame:
     """Each account's monthly opening, inflow, outflow and closing.
 

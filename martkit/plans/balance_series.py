@@ -1,10 +1,12 @@
 """Each account's balances as a daily series: its breaks and gaps, and ways to mend them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import days_in
-from martkit.functions.values import or_zero, present
+from martkit.functions.values import or_zero, present, varies
 from martkit.operators import continuity
 from martkit.operators.dedup import greatest_per_key
 from martkit.operators.intervals import run_of_days
@@ -136,3 +138,23 @@ def rolled_forward(balances: DataFrame) -> DataFrame:
         *[(F.col(name) + adjustment).cast(TOTAL).alias(name) for name in (OPENING, CLOSING)],
         adjustment.cast(TOTAL),
     )
+
+
+def arrival_lag(balances: DataFrame, waits: Sequence[int] = (1, 3, 7)) -> DataFrame:
+    """Per date, how many of its account-days had their final row within each of ``waits`` days.
+
+    This shows how long a day must stay open. An account-day is ``restated`` if its closings differ.
+    """
+    lag = F.col("lag")
+    return (
+        complete_rows(balances)
+        .groupBy(*KEY)
+        .agg(F.datediff(F.to_date(F.max("loaded_at")), DATE).alias("lag"), varies(CLOSING).alias("restated"))
+        .groupBy(DATE)
+        .agg(
+            F.count("*").alias("account_days"),
+            *[F.count_if(lag <= days).alias(f"final_within_{days}d") for days in waits],
+            F.max(lag).cast("long").alias("longest_lag"),
+            F.count_if("restated").alias("restated"),
+        )
+    )

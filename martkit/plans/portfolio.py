@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import month_from_number, month_number
-from martkit.functions.values import present, total
+from martkit.functions.values import or_zero, present, total
 from martkit.operators import day_sets
 from martkit.operators.dedup import greatest_per_key
 from martkit.operators.intervals import encloses
@@ -24,14 +24,49 @@ DEAL_PRECEDENCE = (VALID_FROM, "deal_sum")
 def month_end_book(deals: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """Deals and debt per department and deal type at the end of each month in a range."""
     group = ["department_rk", "deal_type_cd"]
-    first = F.greatest(month_number(VALID_FROM), month_number(F.lit(first_month)))
-    last = F.least(month_number(F.date_add(VALID_TO, 1)) - 1, month_number(F.lit(last_month)))
-    dated = deals.where(present("deal_rk", VALID_FROM, VALID_TO))
-    book = _book_per_slot(day_sets.spread(dated, first, last), group)
+    book = _book_per_slot(_month_end_claims(deals, first_month, last_month), group)
     month_end = F.last_day(month_from_number("slot")).alias("month_end")
     return book.select(month_end, *group, "deals", "deal_total")
 
 
+def monthly_movement(deals: DataFrame, first_month: date, last_month: date) -> DataFrame:
+    """How the debt got from one month end to the next, for each month in a range in which it changed.
+
+    A deal is new if it didn't count at the month end before, so the first month's are all new, and
+    closed if it counts no more. Only the months in which a deal's row changes are looked at.
+    """
+    held = day_sets.winners(_month_end_claims(deals, first_month, last_month), ["deal_rk"], DEAL_PRECEDENCE)
+    owed, before, after = or_zero("deal_sum"), F.col("before"), F.col("after")
+    entering = day_sets.expand(day_sets.run_starts(held)).select("deal_rk", "slot", owed.alias("after"))
+    leaving = day_sets.expand(day_sets.run_ends(held)).select(
+        "deal_rk", (F.col("slot") + 1).alias("slot"), owed.alias("before")
+    )
+    return (
+        entering.unionByName(leaving, allowMissingColumns=True)
+        .where(F.col("slot") <= month_number(F.lit(last_month)))
+        .groupBy("deal_rk", "slot")
+        .agg(F.max(before).alias("before"), F.max(after).alias("after"))
+        .where(~before.eqNullSafe(after))
+        .groupBy(F.last_day(month_from_number("slot")).alias("month_end"))
+        .agg(
+            F.count_if(before.isNull()).alias("new_deals"),
+            F.count_if(after.isNull()).alias("closed_deals"),
+            total(F.when(before.isNull(), after)).alias("new_total"),
+            total(F.when(after > before, after - before)).alias("raised_total"),
+            total(F.when(after < before, before - after)).alias("repaid_total"),
+            total(F.when(after.isNull(), before)).alias("closed_total"),
+            total(or_zero(after) - or_zero(before)).alias("net_change"),
+        )
+    )
+
+
+def _month_end_claims(deals: DataFrame, first_month: date, last_month: date) -> DataFrame:
+    """Each deal row with the set of months, within a range, at whose end it is valid."""
+    first = F.greatest(month_number(VALID_FROM), month_number(F.lit(first_month)))
+    last = F.least(month_number(F.date_add(VALID_TO, 1)) - 1, month_number(F.lit(last_month)))
+    return day_sets.spread(deals.where(present("deal_rk", VALID_FROM, VALID_TO)), first, last)
+
+
 def daily_holiday_exposure(deals: DataFrame, holidays: DataFrame) -> DataFrame:
     """Deals and debt on holiday per day and department."""
     periods = day_sets.spread(

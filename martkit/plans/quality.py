@@ -1,6 +1,6 @@
 """Checks across the warehouse for the constraints that it doesn't declare.
 
-Each takes ``read``, a function from a table to its rows, such as ``Warehouse.read``.
+Most take ``read``, a function from a table to its rows, such as ``Warehouse.read``.
 """
 
 from collections.abc import Callable, Iterable
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from martkit.functions.dates import days_in
 from martkit.functions.values import any_of, or_zero, present, varies
 from martkit.operators import intervals, sketches
+from martkit.operators.dedup import least_per_key
+from martkit.operators.skew import lookup_join
+from martkit.runtime.scratch import stage
 from martkit.sources.table import Table
 from martkit.tables import (
     ACCOUNT,
@@ -121,6 +124,17 @@ def hot_keys(read: Reader, share: float = 0.01) -> DataFrame:
     return _stack((table, frequent(table, column)) for table, column in WATCHED_FOR_SKEW)
 
 
+def repeated_deliveries(files: DataFrame) -> DataFrame:
+    """Each file with the name and bytes of an earlier one. Loading it inserts its null-keyed records again."""
+    content = ["file_name", "digest"]
+    digests = stage(files.select("file_id", "file_name", "received_at", F.sha2("file_bytes", 256).alias("digest")))
+    originals = least_per_key(digests, content, ["received_at", "file_id"]).withColumnsRenamed(
+        {"file_id": "first_file_id", "received_at": "first_received_at"}
+    )
+    repeats = lookup_join(digests, originals, content, "inner", where=F.col("file_id") != F.col("first_file_id"))
+    return repeats.drop("digest")
+
+
 def _stack(findings: Iterable[tuple[Table, DataFrame]]) -> DataFrame:
     named = (rows.select(F.lit(table.name).alias("table_name"), "*") for table, rows in findings)
     return reduce(DataFrame.unionByName, named)

@@ -69,3 +69,10 @@ def balance_mart_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame
 def currency_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which currency codes give balances no name or several, and when, to correct the dictionary by."""
     return balance_mart.currency_outcomes(*read_all(spark, data_dir, BALANCE, ACCOUNT, CURRENCY))
+
+
+def account_currency_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account table after mending the mangled currency codes that leave balances without a name."""
+    warehouse = trial_warehouse(spark, data_dir)
+    balances.repair_currency_codes(warehouse)
+    return warehouse.read(ACCOUNT)

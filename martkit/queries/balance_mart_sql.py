@@ -72,3 +72,10 @@ FROM (SELECT *, CASE WHEN NOT EXISTS (FROM dm_dict_currency WHERE currency_cd =
                      ELSE 'ok' END AS outcome
       FROM rd_account_balance b JOIN rd_account a USING (account_rk) WHERE {_COMPLETE})
 GROUP BY ALL"""
+
+ACCOUNT_CURRENCY_REPAIR = """
+SELECT * REPLACE (coalesce(
+    (SELECT if(count(DISTINCT currency_cd) = 1, min(currency_cd), NULL) FROM dm_dict_currency
+     WHERE ltrim(nullif(trim(currency_cd, ' '), ''), '0') = ltrim(nullif(trim(a.currency_cd, ' '), ''), '0')),
+    currency_cd) AS currency_cd)
+FROM rd_account a"""

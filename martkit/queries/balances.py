@@ -67,3 +67,8 @@ def balance_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balances without breaks in which every day keeps its movement, so corrections carry forward."""
     return balance_series.rolled_forward(read(spark, data_dir, BALANCE))
+
+
+def balance_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, how many balances were final after 1, 3 and 7 days, to choose when a day may be closed."""
+    return balance_series.arrival_lag(read(spark, data_dir, BALANCE))

@@ -62,3 +62,13 @@ FROM (SELECT account_rk, effective_date, movement, account_out_sum AS reported,
       FROM (SELECT *, effective_date - rank() OVER (PARTITION BY account_rk ORDER BY effective_date)::INT AS run
             FROM {shared.COUNTED_DAYS})
       WINDOW so_far AS (PARTITION BY account_rk, run ORDER BY effective_date))"""
+
+BALANCE_ARRIVAL_LAG = f"""
+SELECT effective_date, count(*) AS account_days, count(*) FILTER (lag <= 1) AS final_within_1d,
+       count(*) FILTER (lag <= 3) AS final_within_3d, count(*) FILTER (lag <= 7) AS final_within_7d,
+       max(lag) AS longest_lag, count(*) FILTER (contradicted) AS restated
+FROM (SELECT *, loaded_at::DATE - effective_date AS lag,
+             EXISTS (FROM {shared.COMPLETE_BALANCES} WHERE account_rk = d.account_rk
+                     AND effective_date = d.effective_date AND account_out_sum != d.account_out_sum) AS contradicted
+      FROM {shared.COUNTED_DAYS} d)
+GROUP BY ALL"""

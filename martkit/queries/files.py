@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martkit.jobs import file_loads
 from martkit.operators import merge
+from martkit.plans import quality
 from martkit.queries.exports import read, trial_warehouse
 from martkit.runtime.scratch import scratch_folder, stage
 from martkit.sources import csv_records, inbox
@@ -24,6 +25,11 @@ def csv_faulty_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(file_loads.FILE_FAULTS)
 
 
+def csv_repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were delivered again byte for byte, each with the delivery that it repeats."""
+    return quality.repeated_deliveries(read(spark, data_dir, DELIVERED_FILES))
+
+
 def deal_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed staging table of all sound deal files, unpacked into a folder and read from there."""
     warehouse = trial_warehouse(spark, data_dir)

@@ -22,6 +22,12 @@ CSV_FAULTY_RECORDS = f"""
 WITH {shared.FILE_CHECKS}
 SELECT faults.* FROM faults JOIN verdicts USING (file_id) WHERE status IN ('ragged', 'bad_value')"""
 
+CSV_REPEATED_DELIVERIES = """
+SELECT file_id, file_name, received_at, first_value(file_id) OVER same AS first_file_id,
+       first_value(received_at) OVER same AS first_received_at
+FROM csv_files WINDOW same AS (PARTITION BY file_name, file_bytes ORDER BY received_at, file_id)
+QUALIFY file_id != first_file_id"""
+
 DEAL_CSV_INGEST = f"SELECT * EXCLUDE (turn) FROM {_DEAL_RECORDS}"
 
 DEAL_LOAD_IF_ABSENT = f"SELECT * FROM {shared.DEALS_AFTER_LOAD}"

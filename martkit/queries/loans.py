@@ -56,6 +56,13 @@ def loan_portfolio_month_end(
     return portfolio.month_end_book(read(spark, data_dir, DEAL), first, last)
 
 
+def loan_book_movement(
+    spark: SparkSession, data_dir: str, first: date = FIRST_MONTH, last: date = LAST_MONTH
+) -> DataFrame:
+    """Why the loan book changed each month: new loans, raised and repaid sums, and closed loans."""
+    return portfolio.monthly_movement(read(spark, data_dir, DEAL), first, last)
+
+
 def client_exposure(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """One line per borrower on a day: segment, debt, debt on holiday and overdrawn accounts."""
     tables = read_all(spark, data_dir, CLIENT, DEAL, HOLIDAY, BALANCE)
