@@ -47,9 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = passes.pop()
     for leaders in reversed(passes):
         later = labels.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-        labels = lookup_join(leaders, later, ["leader"]).select(
-            "node", F.coalesce("final", "leader").alias("leader")
-        )
+        labels = lookup_join(leaders, later, ["leader"]).select("node", F.coalesce("final", "leader").alias("leader"))
     return labels.withColumnRenamed("leader", "component")
 
 
@@ -59,9 +57,7 @@ def linked_groups(members: DataFrame, node: str, links: DataFrame, order: Sequen
     The head is the member that comes first by ``order`` and then by id.
     """
     components = connected_components(links).withColumnRenamed("node", node)
-    grouped = stage(
-        members.join(components, node, "left").withColumn("component", F.coalesce("component", node))
-    )
+    grouped = stage(members.join(components, node, "left").withColumn("component", F.coalesce("component", node)))
     groups = grouped.groupBy("component").agg(
         F.min(F.struct(*order, node))[node].alias("head"), F.count("*").alias("size")
     )

@@ -59,9 +59,7 @@ def keep_latest(
     return kept.select(*keys, "_kept.*", "_rows").select(*rows.columns, *counted)
 
 
-def rank_versions(
-    rows: DataFrame, keys: Sequence[str], end: str, tie_break: Sequence[str] = ()
-) -> DataFrame:
+def rank_versions(rows: DataFrame, keys: Sequence[str], end: str, tie_break: Sequence[str] = ()) -> DataFrame:
     """Add ``row_num``: 1, 2, 3 and so on within each key, null ``end`` first, then the latest."""
     order = [F.desc_nulls_first(end), *[F.desc(name) for name in tie_break]]
     row_num = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
@@ -84,9 +82,7 @@ def _rank_across_tasks(rows: DataFrame, keys: Sequence[str], order: list[Column]
             F.monotonically_increasing_id().alias("_place"),
         )
     )
-    pieces = placed.groupBy(*keys, "_task").agg(
-        F.count("*").alias("_rows"), F.max("_place").alias("_last_place")
-    )
+    pieces = placed.groupBy(*keys, "_task").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last_place"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_task"))
     shifts = pieces.select(*keys, "_task", (rows_so_far - F.col("_last_place")).alias("_shift"))
     # In a sorted sequence there are fewer pieces than tasks and hot keys together.

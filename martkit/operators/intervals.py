@@ -71,9 +71,7 @@ def merge_periods(periods: DataFrame, keys: Sequence[str], start: str, end: str)
     )
 
 
-def coverage(
-    periods: DataFrame, keys: Sequence[str], start: str, end: str, **counted: Column
-) -> DataFrame:
+def coverage(periods: DataFrame, keys: Sequence[str], start: str, end: str, **counted: Column) -> DataFrame:
     """Cut the time from each key's first covered day to its last into disjoint spans.
 
     Each entry of ``counted`` becomes a column: how many periods that cover the span meet that

@@ -24,9 +24,7 @@ def update_matching(rows: DataFrame, corrections: DataFrame, keys: Sequence[str]
     return updated.select(*rows.columns)
 
 
-def absent_records(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
+def absent_records(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The records that inserting ``batch`` in ``order`` would add if collisions were skipped.
 
     Stored rows win, then earlier records. Without ``keys`` nothing collides.
@@ -43,9 +41,7 @@ def last_records(batch: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return greatest_per_key(batch.where(present(*keys)), keys, order)
 
 
-def discarded_changes(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
+def discarded_changes(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The records that ``absent_records`` skips although they bring a value that no winner holds.
 
     The winners of a key are its stored rows, or else its first record; ``lost_to`` says which.

@@ -12,9 +12,7 @@ from martkit.operators.skew import lookup_join
 FULL_RELOAD_SHARE = 0.3
 
 
-def missing_rows(
-    source: DataFrame, mart: DataFrame, keys: Sequence[str], nulls_equal: bool = False
-) -> DataFrame:
+def missing_rows(source: DataFrame, mart: DataFrame, keys: Sequence[str], nulls_equal: bool = False) -> DataFrame:
     """The source rows whose key the mart lacks. By default a key with a null is always missing."""
     held = mart.select(*keys).distinct()
     return lookup_join(source, held, keys, "left_anti", nulls_equal=nulls_equal)
@@ -35,9 +33,7 @@ def compare_by_key(
     for a hot key to overload.
     """
     weighted = F.col(weight) if weight else F.lit(1)
-    both = source.select(
-        *keys, *values, weighted.alias("source_rows"), F.lit(0).alias("mart_rows")
-    ).unionByName(
+    both = source.select(*keys, *values, weighted.alias("source_rows"), F.lit(0).alias("mart_rows")).unionByName(
         mart.select(*keys, *values, F.lit(0).alias("source_rows"), F.lit(1).alias("mart_rows"))
     )
     in_source, in_mart = F.col("source_rows"), F.col("mart_rows")

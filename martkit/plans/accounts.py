@@ -152,9 +152,7 @@ def overdrafts(balances: DataFrame) -> DataFrame:
     )
 
 
-def movement_outliers(
-    balances: DataFrame, look_back: int = 30, min_history: int = 10, factor: int = 10
-) -> DataFrame:
+def movement_outliers(balances: DataFrame, look_back: int = 30, min_history: int = 10, factor: int = 10) -> DataFrame:
     """Days that moved over ``factor`` times the mean movement of the ``look_back`` days before."""
     in_order = Window.partitionBy("account_rk").orderBy("day_number")
 
@@ -164,9 +162,7 @@ def movement_outliers(
         too_old = in_order.rangeBetween(Window.unboundedPreceding, -look_back - 1)
         return or_zero(aggregate.over(until_yesterday)) - or_zero(aggregate.over(too_old))
 
-    days = counted_days(balances).select(
-        *KEY, movement().alias("movement"), F.unix_date(DATE).alias("day_number")
-    )
+    days = counted_days(balances).select(*KEY, movement().alias("movement"), F.unix_date(DATE).alias("day_number"))
     size, history_days, moved = F.abs("movement"), F.col("history_days"), F.col("moved")
     return (
         days.withColumns({"history_days": over_history(F.count("*")), "moved": over_history(F.sum(size))})

@@ -59,9 +59,7 @@ def missing_count(balances: DataFrame, accounts: DataFrame, mart: DataFrame) ->
 def _missing_rows(balances: DataFrame, accounts: DataFrame, mart: DataFrame) -> DataFrame:
     """Balance rows outside the mart's sets of days, each with its number of ``account_rows``."""
     day = F.unix_date(DATE)
-    rows = balances.select(
-        *KEY, present(OPENING, CLOSING).alias("complete"), day_sets.block_of(day).alias("block")
-    )
+    rows = balances.select(*KEY, present(OPENING, CLOSING).alias("complete"), day_sets.block_of(day).alias("block"))
     held = day_sets.of_points(mart, ["account_rk"], day)
     missing = lookup_join(rows, held, ["account_rk", "block"]).where(~day_sets.holds(day))
     copies = accounts.groupBy("account_rk").agg(F.count("*").alias("account_rows"))

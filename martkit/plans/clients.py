@@ -24,16 +24,12 @@ def purge_impact(clients: DataFrame, deals: DataFrame) -> DataFrame:
         .where(F.col("surplus_rows") > 0)
     )
     held = deals.groupBy("client_rk").agg(F.count_distinct("deal_rk").alias("deals_orphaned"))
-    return doomed.join(held, "client_rk", "left").withColumn(
-        "deals_orphaned", or_zero("deals_orphaned")
-    )
+    return doomed.join(held, "client_rk", "left").withColumn("deals_orphaned", or_zero("deals_orphaned"))
 
 
 def seamless_history(clients: DataFrame) -> DataFrame:
     """Every row, ending the day before its client's next start, so no overlap or gap is left."""
-    return intervals.end_before_next_start(
-        clients, ["client_rk"], VALID_FROM, VALID_TO, close_gaps=True
-    )
+    return intervals.end_before_next_start(clients, ["client_rk"], VALID_FROM, VALID_TO, close_gaps=True)
 
 
 def compacted_history(clients: DataFrame) -> DataFrame:

@@ -69,9 +69,7 @@ def _month_end_claims(deals: DataFrame, first_month: date, last_month: date) ->
 
 def daily_holiday_exposure(deals: DataFrame, holidays: DataFrame) -> DataFrame:
     """Deals and debt on holiday per day and department."""
-    periods = day_sets.spread(
-        paused_periods(holidays), F.unix_date("start_date"), F.unix_date("end_date")
-    )
+    periods = day_sets.spread(paused_periods(holidays), F.unix_date("start_date"), F.unix_date("end_date"))
     paused = day_sets.union(periods, ["deal_rk"])
     versions = deals.select("deal_rk", VALID_FROM, VALID_TO, "deal_sum", "department_rk")
     claims = day_sets.intersect(versions, paused, ["deal_rk"], VALID_FROM, VALID_TO)

@@ -70,9 +70,7 @@ def _duplicates(rows: DataFrame, table: Table) -> DataFrame:
 
 def orphan_keys(read: Reader) -> DataFrame:
     """Each foreign key value, null included, that names no row, with the rows that hold it."""
-    return _stack(
-        (child, _orphans(read(child), column, read(parent))) for child, column, parent in FOREIGN_KEYS
-    )
+    return _stack((child, _orphans(read(child), column, read(parent))) for child, column, parent in FOREIGN_KEYS)
 
 
 def _orphans(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:

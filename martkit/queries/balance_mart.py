@@ -29,9 +29,7 @@ def balance_mart_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(BALANCE_MART)
 
 
-def balance_mart_incremental_refresh(
-    spark: SparkSession, data_dir: str, last_filled: str = "2024-03-01"
-) -> DataFrame:
+def balance_mart_incremental_refresh(spark: SparkSession, data_dir: str, last_filled: str = "2024-03-01") -> DataFrame:
     """A mart built at ``last_filled`` and then brought up to date, with its ``rewritten`` days marked."""
     warehouse = trial_warehouse(spark, data_dir, with_marts=False)
     balances.refresh_touched_days(warehouse, loaded_before=last_filled)

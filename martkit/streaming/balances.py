@@ -110,9 +110,7 @@ def repair_arriving_balances(warehouse: Warehouse, feed: runner.Feed) -> Streami
     return runner.start("balance_repair", feed.read(warehouse.spark, BALANCE), warehouse, feed, revise)
 
 
-def close_daily_positions(
-    warehouse: Warehouse, feed: runner.Feed, grace_days: int = 3
-) -> StreamingQuery:
+def close_daily_positions(warehouse: Warehouse, feed: runner.Feed, grace_days: int = 3) -> StreamingQuery:
     """Keep each day's closing total per currency in ``DAILY_POSITIONS``.
 
     A day is closed ``grace_days`` after it ends. Rows loaded later don't change its total: they are
