@@ -7,7 +7,7 @@ accounts learns how far to follow each suggestion:
 - ``recurring``: what it has reliably done on this day of the month, such as receive a salary;
 - ``*_break``: back to the previous closing, where the opening disagrees and looks the wrong one.
 
-Only days that opened as the day before closed count as past, so wrong amounts don't teach anything.
+Only days that opened as the day before closed count as past, so that wrong amounts teach nothing.
 """
 
 from dataclasses import dataclass
@@ -31,6 +31,8 @@ RECURRING_SIGNAL = 5
 # A break is small within this many usual movements; an opening is alien beyond this many spreads of
 # the usual level, which suggests a row of another account.
 SMALL_BREAK, ALIEN_LEVEL = 3, 6
+# No slip of a digit makes an amount more than this many times too large; such an opening is left alone.
+SLIP_FACTOR = 11
 # In training, movements are cut off at this many times their expected size, and accounts need a past.
 OUTLIER_LIMIT, MIN_PAST_DAYS = 5, 7
 
@@ -100,14 +102,16 @@ def with_suggestions(balances: DataFrame) -> DataFrame:
         F.sum(F.when(continuous, below_level**2)).over(past) + PULL_PRIOR_DAYS * usual**2,
     )
     monthly, monthly_variance = F.avg(sound_move).over(past_months), F.variance(sound_move).over(past_months)
+    familiar = F.abs(below_level) <= ALIEN_LEVEL * F.col("level_spread")
+    pulled = (or_zero("jump") == 0) & familiar & (strength > 0)
     kind = (
         F.when(opening == 0, "blank")
         .when(F.abs("jump") <= SMALL_BREAK * usual, "small")
-        .when(F.abs(below_level) <= ALIEN_LEVEL * F.col("level_spread"), "large")
-        .otherwise("alien")
+        .when(familiar, "large")
+        .when(F.abs(opening) <= SLIP_FACTOR * F.abs(opening + F.col("jump")), "alien")
     )
     return (
-        days.withColumn("pull", F.when(continuous & (strength > 0), F.least(strength, F.lit(1)) * below_level))
+        days.withColumn("pull", F.when(pulled, F.least(strength, F.lit(1)) * below_level))
         .withColumn("recurring", F.try_divide(monthly**3, monthly**2 + RECURRING_SIGNAL**2 * monthly_variance))
         .withColumns({f"{name}_break": F.when(kind == name, F.col("jump") * F.col("doubt")) for name in BREAK_KINDS})
         .select(*KEY, OPENING, CLOSING, "moved", "past_days", usual, *[or_zero(s).alias(s) for s in SUGGESTIONS])
@@ -117,9 +121,9 @@ def with_suggestions(balances: DataFrame) -> DataFrame:
 def _doubt_in_opening(mean_movement: Column) -> Column:
     """From 0 to 1: how much farther today's opening is from yesterday's than yesterday's closing is.
 
-    Null unless yesterday's opening can be trusted.
+    Null if yesterday is missing or opened with a break itself.
     """
     closing_off = yesterday("moved")
     opening_off = closing_off - F.col("jump")
     share = F.try_divide(opening_off**2 + mean_movement**2, opening_off**2 + closing_off**2 + 2 * mean_movement**2)
-    return F.when(yesterday("jump") == 0, share)
+    return F.when(or_zero(yesterday("jump")) == 0, share)
