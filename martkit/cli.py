@@ -13,7 +13,7 @@ from martkit.jobs import balances, clients, file_loads, loans, nightly
 from martkit.operators.reconcile import FULL_RELOAD_SHARE
 from martkit.queries import exports
 from martkit.queries.catalog import QUERIES
-from martkit.runtime.session import cluster_session
+from martkit.runtime.session import cluster_session, local_session
 from martkit.runtime.storage import Folder
 from martkit.sources import inbox
 from martkit.sources.jdbc import JdbcWarehouse
@@ -133,12 +133,12 @@ def _compact(args) -> None:
 
 def _unused(args) -> None:
     """List the folders of a Parquet warehouse that no table uses any more."""
-    print(*ParquetWarehouse(_session(), args.warehouse).unused_folders(), sep="\n")
+    print(*ParquetWarehouse(_session(args), args.warehouse).unused_folders(), sep="\n")
 
 
 def _query(args) -> None:
     """Run a report, or a trial of a job, on a folder of exports."""
-    result = QUERIES[args.name](_session(), args.exports)
+    result = QUERIES[args.name](_session(args), args.exports)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -151,18 +151,18 @@ def _list(args) -> None:
         print(f"{name}: {query.__doc__}")
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or cluster_session()
+def _session(args) -> SparkSession:
+    return SparkSession.getActiveSession() or (local_session(args.cores) if args.cores else cluster_session())
 
 
 def _warehouse(args) -> Warehouse:
     places = dict(args.at)
     if args.jdbc_url:
         login = {key: os.environ.get(f"MARTKIT_DB_{key.upper()}") for key in ("user", "password")}
-        return JdbcWarehouse(_session(), args.jdbc_url, places, {k: v for k, v in login.items() if v})
+        return JdbcWarehouse(_session(args), args.jdbc_url, places, {k: v for k, v in login.items() if v})
     exported = exports.locations(args.exports) if args.exports else {}
-    found = {name: place for name, place in exported.items() if Folder(_session(), place).exists()}
-    return ParquetWarehouse(_session(), args.warehouse, found | places)
+    found = {name: place for name, place in exported.items() if Folder(_session(args), place).exists()}
+    return ParquetWarehouse(_session(args), args.warehouse, found | places)
 
 
 def _table_and_place(text: str) -> tuple[str, str]:
@@ -172,6 +172,7 @@ def _table_and_place(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martkit", description=__doc__)
+    parser.add_argument("--cores", type=int, help="run on this machine, with settings for small data")
     commands = parser.add_subparsers(required=True)
     store, folder, cleanup, run = (argparse.ArgumentParser(add_help=False) for _ in range(4))
 

@@ -128,8 +128,10 @@ class ParquetWarehouse(Warehouse):
         with self._publishing:
             manifest = self._manifest()
             for change, (dropped, written) in zip(step.changes, outcomes):
-                kept = [part for part in self._parts(change.table, manifest) or [] if part not in dropped]
-                manifest["tables"][change.table.name] = kept + written
+                parts = self._parts(change.table, manifest) or []
+                if not dropped.issubset(parts):
+                    raise RuntimeError(f"another writer replaced {change.table.name} in the meantime")
+                manifest["tables"][change.table.name] = [part for part in parts if part not in dropped] + written
             manifest["progress"] |= step.progress
             manifest["number"] += 1
             self._manifests.create_text(f"{manifest['number']:012d}.json", json.dumps(manifest))

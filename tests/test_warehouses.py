@@ -107,6 +107,21 @@ def test_readers_keep_their_version_and_originals_stay_untouched(spark, tmp_path
     assert Path(warehouse.locations["notes"]).read_bytes() == original
 
 
+def test_a_replacement_that_was_overtaken_is_refused(spark, tmp_path):
+    rival = warehouse_of(spark, tmp_path, {NOTES: ROWS})
+
+    class Overtaken(ParquetWarehouse):
+        def _write(self, table, rows):
+            with rival.step("be quicker") as step:
+                step.replace(NOTES, frame(spark, NOTES, ROWS[:1]))
+            return super()._write(table, rows)
+
+    with pytest.raises(StepFailed, match="another writer"):
+        with Overtaken(spark, rival.root, rival.locations).step("be slower") as step:
+            step.replace(NOTES, frame(spark, NOTES, ROWS[1:]))
+    assert bag(rival.read(NOTES)) == Counter(ROWS[:1])
+
+
 def test_only_replaced_folders_are_unused(spark, tmp_path):
     warehouse = warehouse_of(spark, tmp_path, {})
     with warehouse.step("fill") as step:
