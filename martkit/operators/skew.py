@@ -9,14 +9,14 @@ dropped or capped, so the result is always that of the plain join.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.values import all_of
+from martkit.functions.values import all_of, present
 from martkit.operators.sketches import frequent_values
 from martkit.runtime.scratch import stage
 from martkit.runtime.sizing import is_small, shuffle_partitions
@@ -28,6 +28,9 @@ SLICES_PER_PARTITION = 4
 # still split the join partitions of the others.
 SMALLEST_HOT_SHARE = 0.001
 
+# A row with more partners than this in a broadcast table is moved before it is multiplied.
+MANY_PARTNERS = 100
+
 
 def scatter_hash(rows: DataFrame) -> Column:
     """A hash that tells rows apart, and exact copies too if they come from different partitions.
@@ -37,11 +40,21 @@ def scatter_hash(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *rows.columns)
 
 
+def _digest(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the keys that is the same on the other side of a join, whatever its types."""
+    typed = [f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
+    return f"xxhash64({', '.join(typed)})"
+
+
+def _is_among(digest: str, values: Iterable[int]) -> Column:
+    return F.expr(f"{digest} IN ({', '.join(f'{value}L' for value in values)})")
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that are too frequent for one task, as ``slices`` wanted per value of ``digest``."""
 
-    digest: Column
+    digest: str
     slices: dict[int, int]
 
     @classmethod
@@ -49,15 +62,14 @@ class HotKeys:
         """Look at the keys of ``rows`` unless it is small. None means that nothing needs slicing."""
         if is_small(rows):
             return None
-        digest = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-        in_all = SLICES_PER_PARTITION * shuffle_partitions(rows)
-        frequent = frequent_values(rows, digest, max(1 / in_all, SMALLEST_HOT_SHARE)).collect()
-        wanted = {key: min(math.ceil(in_all * held / of), held) for key, held, of in frequent}
+        digest, in_all = _digest(rows, keys), SLICES_PER_PARTITION * shuffle_partitions(rows)
+        frequent = frequent_values(rows, F.expr(digest), max(1 / in_all, SMALLEST_HOT_SHARE)).collect()
+        wanted = {key: min(math.ceil(in_all * held / total), held) for key, held, total in frequent}
         slices = {key: count for key, count in wanted.items() if count > 1}
         return cls(digest, slices) if slices else None
 
     def is_hot(self) -> Column:
-        return self.digest.isin(list(self.slices))
+        return _is_among(self.digest, self.slices)
 
     def scatter(self, rows: DataFrame, name: str) -> DataFrame:
         """Put each row in one slice of its key."""
@@ -71,7 +83,7 @@ class HotKeys:
 
     def _slice_count(self) -> Column:
         entries = ", ".join(f"{key}L, {count}" for key, count in self.slices.items())
-        return F.expr(f"map({entries})")[self.digest]
+        return F.expr(f"map({entries})[{self.digest}]")
 
 
 class Within(NamedTuple):
@@ -137,7 +149,9 @@ def fanout_join(
 ) -> DataFrame:
     """Inner or left join in which either side, or both, may repeat a key without bound."""
     where = F.col(within.day).between(F.col(within.start), F.col(within.end)) if within else None
-    crowded = HotKeys.find(right, keys)
+    if is_small(right):
+        return plain_join(_spread_multiplied(left, right, keys), right, keys, how, where=where)
+    crowded = HotKeys.find(right.where(present(*keys)), keys)
     if not crowded:
         return lookup_join(left, right, keys, how, where=where, skewed_like=skewed_like)
 
@@ -156,10 +170,23 @@ def fanout_join(
     return ordinary.unionByName(paired).unionByName(unmatched, allowMissingColumns=True)
 
 
+def _spread_multiplied(left: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal out evenly the rows of ``left`` that ``small`` will multiply most, wherever they lie now."""
+    digest = _digest(small, keys)
+    partners = small.where(present(*keys)).coalesce(1).groupBy(F.expr(digest)).count()
+    crowded = [key for key, _ in partners.where(F.col("count") > MANY_PARTNERS).collect()]
+    if not crowded:
+        return left
+    in_crowd = _is_among(digest, crowded)
+    return left.where(~in_crowd).unionByName(left.where(in_crowd).repartition(shuffle_partitions(left)))
+
+
 def _grid_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], where: Column | None, crowded: HotKeys
 ) -> DataFrame:
     """Inner join in which each task pairs one slice of the left with one slice of the right."""
+    if is_small(left):
+        return plain_join(left, right.repartition(shuffle_partitions(right)), keys, "inner", where=where)
     hot = HotKeys.find(left, keys)
     left, right = crowded.copy(left, "_column"), crowded.scatter(right, "_column")
     cell = ["_column"]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators.skew import HotKeys, Within, fanout_join, lookup_join, plain_join
 from martkit.runtime.sizing import is_small
-from tests.support import bag, settings
+from tests.support import bag, plan_of, settings
 
 
 @pytest.fixture
@@ -63,3 +63,18 @@ def test_a_hot_key_on_the_right_is_spread(spark, like_a_cluster):
 
 def test_a_key_that_is_hot_on_both_sides_is_spread(spark, like_a_cluster):
     assert busiest_share(fanout_join(skewed(spark, 1500, "id AS a"), skewed(spark, 1500, "id AS b"), ["key"])) < 0.12
+
+
+def test_rows_that_a_broadcast_table_multiplies_are_spread(spark):
+    left, right = skewed(spark, 900, "id AS a").coalesce(1), skewed(spark, 600, "id AS b")
+    joined = fanout_join(left, right, ["key"])
+    assert busiest_share(joined) < 0.2
+    assert bag(joined) == bag(plain_join(left, right, ["key"]))
+
+
+def test_a_small_left_side_is_broadcast_without_being_copied(spark):
+    left, right = spark.range(-5, 5).toDF("key"), skewed(spark, 60_000, "id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        joined = fanout_join(left, right, ["key"])
+        assert "Generate" not in plan_of(joined)
+        assert bag(joined) == bag(plain_join(left, right, ["key"]))
