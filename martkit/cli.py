@@ -24,7 +24,7 @@ from martkit.streaming.balances import close_daily_positions, feed_balance_mart,
 from martkit.streaming.clients import keep_latest_versions
 from martkit.streaming.loans import load_deal_files, maintain_loan_mart
 from martkit.streaming.runner import Feed
-from martkit.tables import SOURCE_TABLES, TABLE_OF_FILE
+from martkit.tables import BALANCE, SOURCE_TABLES, TABLE_OF_FILE
 
 log = logging.getLogger(__name__)
 
@@ -103,6 +103,23 @@ def _load(args) -> dict:
     return {"files": load.files, "faulty_files": load.faulty_files, "rows_inserted": load.rows_inserted}
 
 
+def _revise(args) -> None:
+    """Load deal and product files, apply only their effect to the loan mart and publish the change set."""
+    loans.load_and_revise_mart(_warehouse(args), args.inbox)
+
+
+def _faults(args) -> None:
+    """Quarantine the records and fields that make delivered files fail."""
+    warehouse = _warehouse(args)
+    file_loads.quarantine_faults(warehouse, inbox.read_folder(warehouse.spark, args.inbox))
+
+
+def _merge(args) -> None:
+    """Merge a delivery of balances into the table with one current row per account-day."""
+    warehouse = _warehouse(args)
+    balances.merge_delivery(warehouse, BALANCE.conform(warehouse.spark.read.parquet(args.rows)))
+
+
 def _append(args) -> None:
     """Append Parquet data, such as the day's balances, to a source table."""
     warehouse = _warehouse(args)
@@ -212,6 +229,9 @@ def _parser() -> argparse.ArgumentParser:
     load = add(_load, store, folder)
     load.add_argument("file", choices=TABLE_OF_FILE)
     load.add_argument("--how", choices=LOADS, default="if-absent")
+    add(_revise, store, folder)
+    add(_faults, store, folder)
+    add(_merge, store).add_argument("rows", help="the Parquet location of the delivery")
     append = add(_append, store)
     append.add_argument("table", choices=TABLES)
     append.add_argument("rows", help="the Parquet location of the new rows")

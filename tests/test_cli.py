@@ -1,8 +1,14 @@
 import json
 
 from martkit import cli
+from martkit.jobs.balances import CURRENT_BALANCES
+from martkit.jobs.file_loads import FILE_FAULTS
+from martkit.jobs.loans import MART_CHANGES
+from martkit.queries import balances_sql, exports, files_sql, loan_mart_sql
+from martkit.sources.inbox import unpack
 from martkit.sources.parquet import ParquetWarehouse
-from martkit.tables import ACCOUNT, DEAL, LOAN_MART, PRODUCT
+from martkit.tables import ACCOUNT, DEAL, DELIVERED_FILES, LOAN_MART, PRODUCT
+from tests.support import assert_matches_sql
 
 
 def run(capsys, *arguments) -> tuple[int, dict]:
@@ -25,6 +31,23 @@ def test_the_nightly_load_from_a_folder_of_files(spark, empty_dir, tmp_path, cap
     assert (row.deal_number, row.product_name) == ("007", "Ипотека")
 
 
+def test_faults_revise_and_merge(spark, messy_dir, tmp_path, capsys):
+    folder, root = tmp_path / "inbox", tmp_path / "warehouse"
+    unpack(exports.read(spark, messy_dir, DELIVERED_FILES), str(folder))
+    commands = [
+        ("faults", "--inbox", folder),
+        ("step", "refresh-loan-mart"),
+        ("revise", "--inbox", folder),
+        ("merge", f"{messy_dir}/rd_account_balance.parquet"),
+    ]
+    for command in commands:
+        assert run(capsys, *command, "--warehouse", root, "--exports", messy_dir) == (0, {})
+    warehouse = ParquetWarehouse(spark, root)
+    assert_matches_sql(warehouse.read(FILE_FAULTS), files_sql.CSV_FAULTY_RECORDS, messy_dir)
+    assert_matches_sql(warehouse.read(MART_CHANGES).drop("load_no"), loan_mart_sql.LOAN_MART_CHANGE_SET, messy_dir)
+    assert_matches_sql(warehouse.read(CURRENT_BALANCES), balances_sql.BALANCE_LATEST_UPSERT, messy_dir)
+
+
 def test_a_missing_table_fails_the_command(spark, tmp_path, capsys):
     place = f"dm_client={tmp_path / 'nowhere'}"
     assert run(capsys, "clients", "--warehouse", tmp_path, "--at", place, "--cleanup", "purge") == (1, {})

@@ -147,6 +147,17 @@ def test_the_balance_job_resumes_after_a_stop_and_after_a_failure(spark, tmp_pat
     assert balances.run_balance_job(warehouse, run_id="tuesday") == balances.BalanceReport(0, 3)
 
 
+def test_a_new_balance_run_finishes_the_old_one_and_then_repairs_the_new_rows(spark, tmp_path):
+    rows = [balance(day(1, 1), 0, 5), balance(day(1, 1), 0, 7), balance(day(1, 2), 7, 9)]
+    warehouse = warehouse_of(spark, tmp_path, {BALANCE: rows, ACCOUNT: [(1,)], CURRENCY: []})
+    balances.run_balance_job(warehouse, run_id="monday", stop_after_openings=True)
+    with warehouse.step("deliver the next day") as step:
+        step.append(BALANCE, frame(spark, BALANCE, [balance(day(1, 3), 8, 1)]))
+    balances.run_balance_job(warehouse, run_id="tuesday")
+    amounts = bag(warehouse.read(BALANCE_MART), "account_in_sum", "account_out_sum")
+    assert amounts == Counter({(0, 5): 2, (5, 9): 1, (9, 1): 1})
+
+
 def test_the_balance_job_needs_no_arrival_times(spark, any_warehouse):
     bare = Table(BALANCE.name, columns(**BALANCE.types(*BALANCE.columns[:4])))
     with any_warehouse.step("fill") as step:
