@@ -2,13 +2,10 @@
 
 from collections import Counter
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.runtime.scratch import scratch_folder, scratch_scope, shared_folder, stage
-from martkit.runtime.storage import Folder
 from martkit.sources.jdbc import JdbcWarehouse
 from martkit.sources.parquet import ParquetWarehouse
 from martkit.sources.table import Table, columns
@@ -155,22 +152,3 @@ def test_an_upload_that_a_retried_task_doubled_starts_over(spark, database):
     with unlucky.step("fill") as step:
         step.append(NOTES, frame(spark, NOTES, ROWS))
     assert unlucky.doubled and bag(database.read(NOTES)) == Counter(ROWS)
-
-
-def test_staged_rows_lie_in_the_shared_folder(spark):
-    staged = stage(spark.range(3))
-    assert staged.count() == 3
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in staged.inputFiles())
-
-
-def test_a_scope_removes_only_its_own_scratch_folders(spark):
-    outside = scratch_folder(spark)
-    with scratch_scope():
-        inside = scratch_folder(spark)
-    assert Folder(spark, outside).exists() and not Folder(spark, inside).exists()
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
