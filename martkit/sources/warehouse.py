@@ -1,8 +1,10 @@
 """What jobs need from a warehouse: tables to read, and steps that take effect whole or not at all.
 
-with warehouse.step("load deals") as step:
-    step.append(DEAL, new_deals)
-    step.append(journal_of(DEAL), entries)
+A step may change several tables::
+
+    with warehouse.step("load deals") as step:
+        step.append(DEAL, new_deals)
+        step.append(journal_of(DEAL), entries)
 """
 
 import logging
