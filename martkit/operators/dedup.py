@@ -61,7 +61,11 @@ def keep_latest(
 
 def rank_versions(rows: DataFrame, keys: Sequence[str], end: str, tie_break: Sequence[str] = ()) -> DataFrame:
     """Add ``row_num``: 1, 2, 3 and so on within each key, null ``end`` first, then the latest."""
-    order = [F.desc_nulls_first(end), *[F.desc(name) for name in tie_break]]
+    return number_rows(rows, keys, [F.desc_nulls_first(end), *[F.desc(name) for name in tie_break]])
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: list[Column]) -> DataFrame:
+    """Add ``row_num``: 1, 2, 3 and so on within each key. A hot key is sorted by many tasks."""
     row_num = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
     hot = HotKeys.find(rows, keys)
     if not hot:
