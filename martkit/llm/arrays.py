@@ -119,13 +119,28 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return first
 
 
-def true_runs(mask: Ragged) -> tuple[Ragged, np.ndarray]:
-    """The maximal runs of true values in each row: their starts among the flat values, and their sizes."""
-    joined = np.zeros(len(mask.values) + 1, bool)
-    np.logical_and(mask.values[1:], mask.values[:-1], out=joined[1:-1])
-    joined[mask.offsets] = False
-    starts, lasts = np.flatnonzero(mask.values > joined[:-1]), np.flatnonzero(mask.values > joined[1:])
-    return Ragged(starts, np.searchsorted(starts, mask.offsets)), lasts + 1 - starts
+def marked_runs(marks: Ragged) -> tuple[Ragged, np.ndarray]:
+    """The maximal runs of one non-zero mark in each row: their starts among the flat values, and their sizes."""
+    joined = np.zeros(len(marks.values) + 1, bool)
+    np.equal(marks.values[1:], marks.values[:-1], out=joined[1:-1])
+    joined[marks.offsets] = False
+    marked = marks.values.astype(bool, copy=False)
+    starts, lasts = np.flatnonzero(marked > joined[:-1]), np.flatnonzero(marked > joined[1:])
+    return Ragged(starts, np.searchsorted(starts, marks.offsets)), lasts + 1 - starts
+
+
+def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each value that equal values share, and for each number one position that has it."""
+    encoded = pa.array(values).dictionary_encode()
+    numbers, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return numbers, examples
+
+
+def struct_lists(offsets: np.ndarray, **fields) -> pa.Array:
+    """A column of arrays of structs, from flat fields and the offsets of its rows."""
+    structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), structs)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

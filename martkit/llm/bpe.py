@@ -42,7 +42,7 @@ class Tokenizer:
     """A vocabulary of byte strings by rank. Special tokens are not recognised: their names are ordinary text.
 
     Each function works row by row on whole texts, so other columns, repeated rows and empty tables
-    don't matter. A null text or list of ids counts as empty.
+    don't matter. A null text or list of ids counts as empty, and bytes that aren't UTF-8 as U+FFFD.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -68,9 +68,16 @@ class Tokenizer:
         fields = (line.split() for line in lines if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in fields}, pattern)
 
-    def encode(self, text: Column | str) -> Column:
-        """The token ids of a text, as an array of integers."""
-        return map_values(utf8(text), lambda texts: self._encode(texts).to_lists(), "array<int>", _CHUNK_BYTES)
+    def encode(self, text: Column | str, verify: bool = False) -> Column:
+        """The token ids of a text. With ``verify``, it is an error if they don't decode to that text."""
+
+        def encoded(texts: Ragged) -> pa.Array:
+            ids = self._encode(texts)
+            if verify and self._decode(ids).to_binary() != texts.to_binary():
+                raise ValueError("token ids don't decode to their text; the split pattern must match all of it")
+            return ids.to_lists()
+
+        return map_values(utf8(F.make_valid_utf8(text)), encoded, "array<int>", _CHUNK_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for. Null ids are skipped, and an unknown id is an error."""
@@ -84,10 +91,10 @@ class Tokenizer:
             packed = ids.with_values(ids.values.astype("<u4")).to_binary()
             return pa.StructArray.from_arrays([packed, self._decode(ids).to_binary()], ["packed", "decoded"])
 
-        return map_values(utf8(text), both, "struct<packed: binary, decoded: binary>", _CHUNK_BYTES)
+        return map_values(utf8(F.make_valid_utf8(text)), both, "struct<packed: binary, decoded: binary>", _CHUNK_BYTES)
 
     def _encode(self, texts: Ragged) -> Ragged:
-        split = [pa.array(self._pattern.findall(str(text, "utf-8", "replace")), pa.string()) for text in texts]
+        split = [pa.array(self._pattern.findall(str(text, "utf-8")), pa.string()) for text in texts]
         pieces = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
         per_text = Ragged.of_sizes(pieces.indices.to_numpy(), [len(found) for found in split])
         ids = self._encode_pieces(pieces.dictionary).take(per_text.values)

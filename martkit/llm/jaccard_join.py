@@ -97,7 +97,7 @@ class _Tokens:
 
     def __init__(self, texts: DataFrame, width: int, cells: int):
         self.width, self.cells = width, cells
-        counts = tally(texts.select("text"), lambda _, chunk: self._shingles(chunk).values % cells, cells)
+        counts = tally(texts.select("text"), lambda _, chunk: (self._shingles(chunk).values % cells, 1), cells)
         distinct = np.unique(counts)
         self.levels = (np.searchsorted(distinct, counts) * _LEVELS // len(distinct)).astype(np.uint16)
 
@@ -119,7 +119,7 @@ def _describe(texts: DataFrame, tokens_of: _Tokens, bound: _Bound) -> DataFrame:
 
     def prefix_tokens(chunk: Ragged):
         prefixes = bound.prefixes(tokens_of(chunk))
-        return prefixes.owners, np.zeros(len(prefixes.values)), prefixes.values.view(np.uint64)
+        return prefixes.owners, np.zeros_like(prefixes.values), prefixes.values.view(np.uint64)
 
     def describe(batch):
         for rows, chunk in text_chunks(batch):

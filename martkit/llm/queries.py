@@ -1,12 +1,19 @@
 """Each corpus operator applied to a folder of Parquet tables, as a function of a session and that folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm.batches import utf8
 from martkit.llm.bpe import Tokenizer
+from martkit.llm.chat import rotate_perspectives
+from martkit.llm.decontamination import find_contamination
+from martkit.llm.embedding_dedup import near_duplicate_vectors
 from martkit.llm.jaccard_join import near_duplicate_groups
+from martkit.llm.language_id import learn_languages
 from martkit.llm.line_dedup import drop_common_lines
+from martkit.llm.quality import score_quality, train_classifier
+from martkit.llm.substring_dedup import remove_repeats
+from martkit.llm.toxicity import train_toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -15,10 +22,22 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by its text and its site, learning from all labels but a held-out fifth.
+
+    Documents have no URL, so their source stands for the host and their language for its section.
+    """
+    docs, held_out = read(spark, data_dir, "documents"), _in_fold(0, of=5)
+    classifier = train_classifier(docs, read(spark, data_dir, "labels").where(~held_out))
+    scored = score_quality(docs, classifier, host=F.col("source"), path=F.col("lang"))
+    return scored.select("doc_id", held_out, "score", _predicted(), "text_score", "site_prior", "host", "path")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the decoded bytes."""
-    coded = Tokenizer.from_rank_file(VOCABULARY).round_trip("text")
-    return read(spark, data_dir, "documents").select("doc_id", coded.alias("coded")).select(
+    round_trip = Tokenizer.from_rank_file(VOCABULARY).round_trip("text")
+    coded = read(spark, data_dir, "documents").select("doc_id", round_trip.alias("coded"))
+    return coded.select(
         "doc_id",
         (F.length("coded.packed") / 4).cast("long").alias("n_tokens"),
         F.sha2("coded.packed", 256).alias("ids_sha256"),
@@ -32,7 +51,57 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every 100 bytes that occurred before, with a digest of what each document keeps."""
+    zero = F.lit(0).cast("long")
+    return remove_repeats(read(spark, data_dir, "documents"), length=100).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("removed", zero, lambda total, span: total + span["end"] - span["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name every document's language and label its spans, learning from all but a held-out third."""
+    docs, held_out = read(spark, data_dir, "documents"), _in_fold(1, of=3)
+    found = docs.select("doc_id", learn_languages(docs.where(~held_out)).identify("text").alias("found"))
+    return found.select("doc_id", held_out, F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document and benchmark item of which it holds at least 80% of the 5-word shingles."""
+    return find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that three documents or more share, with a digest of what each document keeps."""
     cleaned = drop_common_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(utf8("text"), 256).alias("kept_sha256"))
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation rendered once for each participant as the assistant, with its loss mask."""
+    return rotate_perspectives(read(spark, data_dir, "conversations"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from all labels but a held-out fifth."""
+    docs, held_out = read(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = train_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
+    return docs.select("doc_id", held_out, model.score("text").alias("score")).select("*", _predicted())
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors whose cosine is at least 0.9, and keep the first of each group."""
+    groups = near_duplicate_vectors(read(spark, data_dir, "embeddings"), threshold=0.9)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of == fold).alias("held_out")
+
+
+def _predicted() -> Column:
+    return (F.col("score") >= 0.5).cast("int").alias("predicted")

@@ -24,7 +24,7 @@ def shared_places(texts: DataFrame, fingerprints: Fingerprints, chunk_bytes: int
         found = []
         for chunk, data in text_chunks(batch, chunk_bytes):
             rows, places, keys = fingerprints(data)
-            found.append((chunk["doc_id"].to_numpy()[rows], places.astype(np.int32), keys))
+            found.append((chunk["doc_id"].to_numpy()[rows], places, keys))
         ids, places, keys = map(np.concatenate, zip(*found))
         order = np.argsort(keys)
         repeat = ~run_starts(keys[order])
@@ -36,6 +36,6 @@ def shared_places(texts: DataFrame, fingerprints: Fingerprints, chunk_bytes: int
 
     # The sort makes a task that runs again form the same batches.
     ordered = texts.sortWithinPartitions("doc_id", "text")
-    marks = map_batches(ordered, emit, "key long, doc_id long, place int, shared boolean")
+    marks = map_batches(ordered, emit, "key long, doc_id long, place long, shared boolean")
     counted = marks.withColumn("holders", F.count("*").over(Window.partitionBy("key")))
     return counted.where(F.col("shared") | (F.col("holders") > 1)).select("doc_id", "place")

@@ -12,8 +12,8 @@ from martkit.llm.batches import map_partitions, text_chunks
 _SLICE_CELLS = 1 << 12
 
 
-def tally(rows: DataFrame, cells_of: Callable[[pa.RecordBatch, Ragged], np.ndarray], size: int) -> np.ndarray:
-    """How often ``cells_of`` names each of ``size`` cells, over all chunks of the column ``text``.
+def tally(rows: DataFrame, entries: Callable[[pa.RecordBatch, Ragged], tuple], size: int) -> np.ndarray:
+    """The totals of ``size`` cells, to which ``entries`` gives ``(cells, amounts)`` for each chunk of ``text``.
 
     Every task counts its own rows, and the tables are added up slice by slice across the cluster.
     Only the finished table is collected, and its size doesn't depend on the input.
@@ -23,7 +23,8 @@ def tally(rows: DataFrame, cells_of: Callable[[pa.RecordBatch, Ragged], np.ndarr
         table = np.zeros((-(-size // _SLICE_CELLS), _SLICE_CELLS), np.int64)
         for batch in batches:
             for chunk, texts in text_chunks(batch):
-                np.add.at(table.ravel(), cells_of(chunk, texts).astype(np.int64, copy=False), 1)
+                cells, amounts = entries(chunk, texts)
+                np.add.at(table.ravel(), cells.astype(np.int64, copy=False), amounts)
         used = np.flatnonzero(table.any(axis=1))
         yield used, [_pack(table[number]) for number in used]
 

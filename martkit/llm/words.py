@@ -4,7 +4,7 @@ import string
 
 import numpy as np
 
-from martkit.llm.arrays import GOLDEN, Ragged, hash_spans, mix, ranges, true_runs
+from martkit.llm.arrays import GOLDEN, Ragged, hash_spans, marked_runs, mix, ranges
 
 
 def _alphabet(separators: str) -> bytes:
@@ -21,7 +21,7 @@ class Words:
 
     def __init__(self, texts: Ragged, alphabet: bytes):
         self.data = np.frombuffer(texts.values.tobytes().translate(alphabet), np.uint8)
-        self.starts, self.sizes = true_runs(texts.with_values(self.data != 32))
+        self.starts, self.sizes = marked_runs(texts.with_values(self.data != 32))
 
     def hashes(self) -> Ragged:
         return self.starts.with_values(hash_spans(self.data, self.starts.values, self.sizes))
