@@ -38,7 +38,7 @@ _EMBEDDING, _HIDDEN = 4, 12
 _ROUNDS, _STEPS_PER_ROUND, _TRAINING_BATCH, _SCORING_BATCH = 3, 40, 128, 512
 
 # A feature counts as seen in this many more documents, split between the classes like the sample.
-_SMOOTHING = 4.0
+_SMOOTHING = 10.0
 
 
 def train_toxicity(
