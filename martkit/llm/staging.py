@@ -19,14 +19,17 @@ def settled(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         spark = rows.sparkSession
-        location, before = f"{scratch_folder(spark)}/rows", spark.conf.get(_SHUFFLE_CLEANUP)
+        location, before = f"{scratch_folder(spark)}/rows", spark.conf.get(_SHUFFLE_CLEANUP, None)
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
         try:
             with scratch_scope():
                 result = operator(rows, *arguments, **options)
                 result.write.parquet(location)
         finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+            if before is None:
+                spark.conf.unset(_SHUFFLE_CLEANUP)
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
         return spark.read.schema(result.schema).parquet(location)
 
     return run
