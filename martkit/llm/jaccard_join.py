@@ -3,8 +3,8 @@
 The method is prefix filtering with set-relation skipping (Wang, Qin, Lin, Zhang and Chang, "Leveraging
 set relations in exact set similarity join", 2017):
 
-1. Shingles are ordered from rare to common. Two linked sets share one of their first few, their prefix,
-   so a document whose prefix nobody shares is finished.
+1. Shingles are ordered from rare to common. Two linked sets share several of their first ones, their
+   prefix, so a document whose prefix is hardly shared at all is finished.
 2. A set that links with a central neighbour joins that neighbour's family, and is kept as its
    difference from it. A family is connected already, so its members are never compared with each other.
 3. Index lists are cut into blocks of one set size, sorted by position. A probe skips the blocks, and
@@ -33,6 +33,10 @@ from martkit.runtime.scratch import stage
 
 INDEX_BLOCK_ENTRIES = 256
 
+# Unrelated texts share a phrase by chance, so prefixes are made long enough to demand more: this many
+# tokens of a candidate pair and, in the first screen, another one per so many tokens of the set.
+MIN_MATCHES, TOKENS_PER_MATCH = 3, 32
+
 # A block of family members holds about this many differing shingles; a member itself weighs 64.
 MEMBER_BLOCK_WEIGHT = 1 << 15
 _MEMBER_WEIGHT = 64
@@ -84,12 +88,20 @@ class _Bound:
     def links(self, overlap, size_a, size_b):
         return overlap * (self.whole + self.part) >= (size_a + size_b) * self.part
 
-    def prefixes(self, sets: Ragged) -> Ragged:
+    def least_overlap(self, sizes: np.ndarray) -> np.ndarray:
+        """What a set must share with any partner, which is also the least size of one."""
+        return -(-sizes * self.part // self.whole)
+
+    def screened_prefixes(self, sets: Ragged) -> Ragged:
         sizes = sets.sizes
-        return sets.cut(sets.starts, np.minimum(sizes * (self.whole - self.part) // self.whole + 1, sizes))
+        return sets.cut(sets.starts, np.minimum(sizes - self.least_overlap(sizes) + _matches(sizes), sizes))
+
+    def probing_prefix(self, tokens: str) -> Column:
+        return F.slice(tokens, 1, (_size(tokens) * (self.whole - self.part) / self.whole).cast("int") + MIN_MATCHES)
 
-    def prefix(self, tokens: str) -> Column:
-        return F.slice(tokens, 1, (_size(tokens) * (self.whole - self.part) / self.whole).cast("int") + 1)
+
+def _matches(sizes: np.ndarray) -> np.ndarray:
+    return np.minimum(MIN_MATCHES + sizes // TOKENS_PER_MATCH, sizes)
 
 
 class _Tokens:
@@ -115,18 +127,19 @@ def _size(array: Column | str) -> Column:
 
 
 def _describe(texts: DataFrame, tokens_of: _Tokens, bound: _Bound) -> DataFrame:
-    """Each document's set size and, only if it shares a token of its prefix, its set."""
+    """Each document's set size and, only if it shares enough of its prefix, its set."""
 
     def prefix_tokens(chunk: Ragged):
-        prefixes = bound.prefixes(tokens_of(chunk))
+        prefixes = bound.screened_prefixes(tokens_of(chunk))
         return prefixes.owners, np.zeros_like(prefixes.values), prefixes.values.view(np.uint64)
 
     def describe(batch):
         for rows, chunk in text_chunks(batch):
             every = tokens_of(chunk)
-            sets = every.cut(every.starts, every.sizes * rows["shares"].is_valid().to_numpy(zero_copy_only=False))
+            may_link = rows["shares"].fill_null(0).to_numpy() >= _matches(bound.least_overlap(every.sizes))
+            sets = every.cut(every.starts, every.sizes * may_link)
             digests = [xxhash.xxh3_128_digest(tokens) if len(tokens) else None for tokens in sets]
-            prefixes = bound.prefixes(sets)
+            prefixes = bound.screened_prefixes(sets)
             centrality = prefixes.with_values(prefixes.values >> _HASH_BITS).reduce(np.add)
             yield rows["doc_id"], every.sizes, digests, sets.to_lists(), list(map(_voting_keys, sets)), centrality
 
@@ -151,7 +164,7 @@ def _form_families(sets: DataFrame, bound: _Bound) -> DataFrame:
         "leader",
         _size("tokens").alias("size"),
         _size("base").alias("base_size"),
-        bound.prefix("tokens").alias("prefix"),
+        bound.probing_prefix("tokens").alias("prefix"),
         F.array_except("tokens", "base").alias("added"),
         F.array_except("base", "tokens").alias("removed"),
     )
@@ -168,27 +181,37 @@ def _candidate_families(members: DataFrame, bound: _Bound) -> DataFrame:
         .groupBy("token", "family", "size")
         .agg(F.min("position").alias("position"))
     )
-    size, rest = F.col("size"), F.col("size") - F.col("position")
+    size, block_size = F.col("size"), F.col("block_size")
+
+    def attainable(set_size: Column, position: Column) -> Column:
+        """The greatest overlap, if the token at a position is one of the first ``MIN_MATCHES`` shared."""
+        return set_size - F.greatest(position - (MIN_MATCHES - 1), F.lit(0))
+
+    own = attainable(size, F.col("position"))
+
+    def early_enough(entry: Column) -> Column:
+        return bound.links(F.least(own, attainable(block_size, entry["position"])), size, block_size)
 
     # Sets are only probed by sets at least as large, so a shorter prefix is enough to index them.
     in_list = F.row_number().over(Window.partitionBy("token", "size").orderBy("position", "family"))
     blocks = (
-        probes.where(bound.links(rest, size, size))
+        probes.where(bound.links(own, size, size))
         .withColumn("block", F.ceil(in_list / INDEX_BLOCK_ENTRIES))
         .groupBy("token", size.alias("block_size"), "block")
         .agg(F.sort_array(F.collect_list(F.struct("position", "family"))).alias("entries"))
     )
-    block_size = F.col("block_size")
-
-    def early_enough(entry: Column) -> Column:
-        return bound.links(F.least(rest, block_size - entry["position"]), size, block_size)
-
     opened = fanout_join(probes, stage(blocks), ["token"], "inner").where(
         (block_size <= size) & early_enough(F.col("entries")[0])
     )
-    met = opened.select("family", F.explode(F.filter("entries", early_enough)["family"]).alias("other"))
-    pairs = met.select(F.least("family", "other").alias("a"), F.greatest("family", "other").alias("b"))
-    return pairs.where(F.col("a") != F.col("b")).distinct()
+    met = opened.select("family", size, F.explode(F.filter("entries", early_enough)["family"]).alias("other"))
+    demanded = F.least(F.lit(MIN_MATCHES), F.ceil(F.min(size) * bound.part / bound.whole))
+    return (
+        met.where(F.col("family") != F.col("other"))
+        .groupBy(F.least("family", "other").alias("a"), F.greatest("family", "other").alias("b"))
+        .agg((F.count("*") >= demanded).alias("enough"))
+        .where("enough")
+        .drop("enough")
+    )
 
 
 def _link_families(candidates: DataFrame, sets: DataFrame, members: DataFrame, bound: _Bound) -> DataFrame:
