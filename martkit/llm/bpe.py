@@ -43,6 +43,7 @@ class Tokenizer:
 
     Each function works row by row on whole texts, so other columns, repeated rows and empty tables
     don't matter. A null text or list of ids counts as empty, and bytes that aren't UTF-8 as U+FFFD.
+    The pattern's letters and digits are those of the Unicode version that the ``regex`` package knows.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
