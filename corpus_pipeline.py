@@ -2,7 +2,7 @@
 
 The data folder holds ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``. A stage takes
 the session, the documents that its predecessor kept and that folder, and all but the last return the
-columns that they were given, whatever those are. No stage drops a document for being null or empty,
+columns that they were given, whatever those are. No stage drops a document for arriving null or empty,
 and an empty table stays empty.
 """
 
@@ -26,12 +26,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def cut_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the lines that three documents share from all but the last of them. Every row stays."""
+    """Cut the lines that three documents share from all but the last of them. One left with only blanks goes."""
     cleaned = drop_common_lines(docs.select("doc_id", "text", F.struct("*").alias("doc")))
     doc = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         doc = doc.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(doc.alias("doc")).select("doc.*")
+    used_up = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
+    return cleaned.where(~used_up).select(doc.alias("doc")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
