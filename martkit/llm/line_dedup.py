@@ -22,9 +22,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
     """
     dropped = _dropped_positions(docs, min_documents, min_length)
     same_row = (docs["doc_id"] == dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["variant"])
-    rows = docs.join(dropped, same_row, "left").select(
-        F.struct(docs["*"]).alias("doc"), _lines(docs["text"]).alias("lines"), dropped["positions"]
-    )
+    # A generator stops a later filter from being pushed below it, where it would split the text once per line.
+    lines = F.explode_outer(F.array(_lines(docs["text"]))).alias("lines")
+    rows = docs.join(dropped, same_row, "left").select(F.struct(docs["*"]).alias("doc"), lines, dropped["positions"])
     kept_positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "positions")
     kept = F.array_join(F.transform(kept_positions, lambda position: F.col("lines")[position]), "\n")
     doc = (

@@ -26,6 +26,7 @@ def planted(spark, tmp_path_factory) -> tuple[str, dict[int, str]]:
         (original, original),
         (original, None),
         (f"{original} and more", None),
+        (f"{BOILERPLATE}\n", None),
         (f"{bodies[0]}\n{BOILERPLATE}", bodies[0]),
         (f"{BOILERPLATE}\n{bodies[1]}", bodies[1]),
         (f"{BOILERPLATE}\n{bodies[2]}", f"{BOILERPLATE}\n{bodies[2]}"),
