@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.values import names_where, present, varies
-from martkit.operators.skew import HotKeys, plain_join, scatter_hash
+from martkit.operators.sketches import LEAST_FREQUENT_SHARE
+from martkit.operators.skew import SMALLEST_HOT_SHARE, HotKeys, plain_join, scatter_hash
 from martkit.runtime.scratch import stage
+from martkit.runtime.sizing import shuffle_partitions
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,13 +52,16 @@ def keep_latest(
 ) -> DataFrame:
     """One whole row per key: that with the latest ``end``, where a null end is the latest of all.
 
-    ``count_as`` adds the number of rows that the key had. Works on streams too.
+    ``count_as`` names a column for the number of rows that the key had. If ``rows`` has it already,
+    as an earlier result does, its values are added up.
     """
-    others = [name for name in rows.columns if name not in (*keys, end, *tie_break)]
+    names = [name for name in rows.columns if name != count_as]
+    others = [name for name in names if name not in (*keys, end, *tie_break)]
     ranked = F.struct(F.isnull(end).alias("_unbounded"), end, *tie_break, *others)
-    kept = rows.groupBy(*keys).agg(F.max(ranked).alias("_kept"), F.count("*").alias("_rows"))
+    count = F.sum(count_as) if count_as in rows.columns else F.count("*")
+    kept = rows.groupBy(*keys).agg(F.max(ranked).alias("_kept"), count.alias("_rows"))
     counted = [F.col("_rows").alias(count_as)] if count_as else []
-    return kept.select(*keys, "_kept.*", "_rows").select(*rows.columns, *counted)
+    return kept.select(*keys, "_kept.*", "_rows").select(*names, *counted)
 
 
 def rank_versions(rows: DataFrame, keys: Sequence[str], end: str, tie_break: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +72,9 @@ def rank_versions(rows: DataFrame, keys: Sequence[str], end: str, tie_break: Seq
 def number_rows(rows: DataFrame, keys: Sequence[str], order: list[Column]) -> DataFrame:
     """Add ``row_num``: 1, 2, 3 and so on within each key. A hot key is sorted by many tasks."""
     row_num = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
-    hot = HotKeys.find(rows, keys)
+    # Adaptive execution can't split a window, so every key that would fill a task must be found.
+    one_task = max(1 / shuffle_partitions(rows), LEAST_FREQUENT_SHARE)
+    hot = HotKeys.find(rows, keys, least_share=min(one_task, SMALLEST_HOT_SHARE))
     if not hot:
         return rows.withColumn("row_num", row_num)
     ordinary = rows.where(~hot.is_hot()).withColumn("row_num", row_num)

@@ -1,25 +1,45 @@
 """Inserts, updates and deletes as set operations. As under SQL's UNIQUE, null keys never collide."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.values import names_where, present
 from martkit.operators.dedup import greatest_per_key, least_per_key
-from martkit.operators.skew import lookup_join
+from martkit.operators.skew import KeyProfile, keys_of, lookup_join
 from martkit.runtime.scratch import stage, stage_if_large
 
 
+@dataclass(frozen=True)
+class Revision:
+    """A change to a mart: it loses the rows that match the distinct ``withdrawn_keys`` and gains the ``added``."""
+
+    added: DataFrame
+    withdrawn_keys: DataFrame
+
+    def withdrawn(self, mart: DataFrame) -> DataFrame:
+        return lookup_join(mart, self.withdrawn_keys, self.withdrawn_keys.columns, "left_semi")
+
+    def change_set(self, mart: DataFrame) -> DataFrame:
+        """Each distinct row whose number of occurrences in ``mart`` changes, with that ``row_change``."""
+        signed = self.added.withColumn("sign", F.lit(1)).unionByName(self.withdrawn(mart).withColumn("sign", F.lit(-1)))
+        netted = signed.groupBy(*self.added.columns).agg(F.sum("sign").alias("row_change"))
+        return netted.where(F.col("row_change") != 0)
+
+
 def delete_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """``rows`` without those that equal one of the distinct ``keys`` in its columns."""
     return lookup_join(rows, keys, keys.columns, "left_anti")
 
 
-def update_matching(rows: DataFrame, corrections: DataFrame, keys: Sequence[str]) -> DataFrame:
+def update_matching(
+    rows: DataFrame, corrections: DataFrame, keys: Sequence[str], skewed_like: KeyProfile | None = None
+) -> DataFrame:
     """``rows`` with the values of ``corrections``, which has one row per key, written over them."""
     new = {name: f"_new_{name}" for name in corrections.columns if name not in keys}
-    joined = lookup_join(rows, corrections.withColumnsRenamed(new), keys)
+    joined = lookup_join(rows, corrections.withColumnsRenamed(new), keys, skewed_like=skewed_like)
     updated = joined.withColumns({name: F.coalesce(value, name) for name, value in new.items()})
     return updated.select(*rows.columns)
 
@@ -32,7 +52,7 @@ def absent_records(stored: DataFrame, batch: DataFrame, keys: Sequence[str], ord
     if not keys:
         return batch
     keyed = batch.where(present(*keys))
-    new = lookup_join(keyed, stored.select(*keys).distinct(), keys, "left_anti")
+    new = lookup_join(keyed, keys_of(stored, keys), keys, "left_anti")
     return batch.where(~present(*keys)).unionByName(least_per_key(new, keys, order))
 
 

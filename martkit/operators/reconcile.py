@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.values import or_zero, present
-from martkit.operators.skew import lookup_join
+from martkit.operators.skew import keys_of, lookup_join
 
 # A mart that lacks more than this share of its own size is reloaded in full.
 FULL_RELOAD_SHARE = 0.3
@@ -14,8 +14,7 @@ FULL_RELOAD_SHARE = 0.3
 
 def missing_rows(source: DataFrame, mart: DataFrame, keys: Sequence[str], nulls_equal: bool = False) -> DataFrame:
     """The source rows whose key the mart lacks. By default a key with a null is always missing."""
-    held = mart.select(*keys).distinct()
-    return lookup_join(source, held, keys, "left_anti", nulls_equal=nulls_equal)
+    return lookup_join(source, keys_of(mart, keys), keys, "left_anti", nulls_equal=nulls_equal)
 
 
 def compare_by_key(

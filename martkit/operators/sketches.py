@@ -13,6 +13,9 @@ DISTINCT_PRECISION = 14
 # Sketches from all input partitions are merged by this many tasks before the last merge.
 MERGE_TASKS = 256
 
+# The least share that ``frequent_values`` can find with the million counters that Spark allows it.
+LEAST_FREQUENT_SHARE = 2e-5
+
 
 def distinct_sketch(name: str) -> Column:
     """Aggregate: a mergeable HyperLogLog sketch of the non-null values of a column of any type."""

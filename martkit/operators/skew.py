@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,8 @@ from martkit.runtime.sizing import is_small, shuffle_partitions
 # Slices are smaller than an average partition, so that two landing together do no harm.
 SLICES_PER_PARTITION = 4
 
-# No key below this share is sliced, which bounds the hot keys at 2,000. Adaptive execution can
-# still split the join partitions of the others.
+# In a join no key below this share is sliced, which bounds the hot keys at 2,000. Adaptive execution
+# can still split the partitions of the others.
 SMALLEST_HOT_SHARE = 0.001
 
 # A row with more partners than this in a broadcast table is moved before it is multiplied.
@@ -58,12 +59,12 @@ class HotKeys:
     slices: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    def find(cls, rows: DataFrame, keys: Sequence[str], least_share: float = SMALLEST_HOT_SHARE) -> HotKeys | None:
         """Look at the keys of ``rows`` unless it is small. None means that nothing needs slicing."""
         if is_small(rows):
             return None
         digest, in_all = _digest(rows, keys), SLICES_PER_PARTITION * shuffle_partitions(rows)
-        frequent = frequent_values(rows, F.expr(digest), max(1 / in_all, SMALLEST_HOT_SHARE)).collect()
+        frequent = frequent_values(rows, F.expr(digest), max(1 / in_all, least_share)).collect()
         wanted = {key: min(math.ceil(in_all * held / total), held) for key, held, total in frequent}
         slices = {key: count for key, count in wanted.items() if count > 1}
         return cls(digest, slices) if slices else None
@@ -86,6 +87,25 @@ class HotKeys:
         return F.expr(f"map({entries})[{self.digest}]")
 
 
+class KeyProfile:
+    """The hot keys of a table, searched for once, when a join first asks.
+
+    It serves every join on these keys or more, and later versions of the table too: hot keys that are
+    out of date cost balance, never rows.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._keys = rows, keys
+
+    @cached_property
+    def hot(self) -> HotKeys | None:
+        return HotKeys.find(self._rows, self._keys)
+
+
+def _hot_keys(source: DataFrame | KeyProfile, keys: Sequence[str]) -> HotKeys | None:
+    return source.hot if isinstance(source, KeyProfile) else HotKeys.find(source, keys)
+
+
 class Within(NamedTuple):
     """A join condition on columns of either side: ``day`` lies from ``start`` to ``end``, inclusive."""
 
@@ -121,23 +141,29 @@ def lookup_join(
     *,
     where: Column | None = None,
     nulls_equal: bool = False,
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | KeyProfile | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join to a ``lookup`` that has few rows per key.
 
-    When ``rows`` is costly to compute, ``skewed_like`` names the table to find its hot keys in.
+    When ``rows`` is costly to compute, ``skewed_like`` names the table or profile with its hot keys.
     """
     if is_small(lookup):
         return plain_join(rows, lookup, keys, how, where=where, nulls_equal=nulls_equal)
     if is_small(rows):
         # A small batch against a large table: filter the table where it lies rather than shuffle it.
         lookup = plain_join(lookup, rows.select(*keys).distinct(), keys, "left_semi", nulls_equal=nulls_equal)
-    elif hot := HotKeys.find(rows if skewed_like is None else skewed_like, keys):
+    elif hot := _hot_keys(rows if skewed_like is None else skewed_like, keys):
         rows, lookup = hot.scatter(rows, "_slice"), hot.copy(lookup, "_slice")
         keys = [*keys, "_slice"]
     return plain_join(rows, lookup, keys, how, where=where, nulls_equal=nulls_equal).drop("_slice")
 
 
+def keys_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of ``rows`` as the lookup of a semi or anti join. Repeats do no harm in a broadcast."""
+    held = rows.select(*keys)
+    return held if is_small(held) else held.distinct()
+
+
 def fanout_join(
     left: DataFrame,
     right: DataFrame,
@@ -145,13 +171,17 @@ def fanout_join(
     how: str = "left",
     *,
     within: Within | None = None,
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | KeyProfile | None = None,
+    right_like: KeyProfile | None = None,
 ) -> DataFrame:
-    """Inner or left join in which either side, or both, may repeat a key without bound."""
+    """Inner or left join in which either side, or both, may repeat a key without bound.
+
+    ``within`` is tested on every pair of a key; ``interval_join`` is for sides that both have many.
+    """
     where = F.col(within.day).between(F.col(within.start), F.col(within.end)) if within else None
     if is_small(right):
         return plain_join(_spread_multiplied(left, right, keys), right, keys, how, where=where)
-    crowded = HotKeys.find(right.where(present(*keys)), keys)
+    crowded = _hot_keys(right_like or right.where(present(*keys)), keys)
     if not crowded:
         return lookup_join(left, right, keys, how, where=where, skewed_like=skewed_like)
 
@@ -170,6 +200,23 @@ def fanout_join(
     return ordinary.unionByName(paired).unionByName(unmatched, allowMissingColumns=True)
 
 
+def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], within: Within) -> DataFrame:
+    """Left join on ``keys`` in which a day of one side must lie in a period of the other.
+
+    Each period is first paired with the distinct days that occur with its key, which the calendar
+    bounds however far the period reaches. The day then joins the key, so only rows that match ever meet.
+    """
+    inside, keys_and_day = F.col(within.day).between(F.col(within.start), F.col(within.end)), [*keys, within.day]
+
+    def by_day(periods: DataFrame, points: DataFrame, how: str) -> DataFrame:
+        days = points.select(*keys_and_day).where(present(*keys_and_day)).distinct()
+        return stage(lookup_join(periods, days, keys, how, where=inside))
+
+    if within.day in left.columns:
+        return fanout_join(left, by_day(right, left, "inner"), keys_and_day)
+    return fanout_join(by_day(left, right, "left"), right, keys_and_day)
+
+
 def _spread_multiplied(left: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal out evenly the rows of ``left`` that ``small`` will multiply most, wherever they lie now."""
     digest = _digest(small, keys)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martkit.functions.dates import month_start
 from martkit.functions.values import or_zero, present
 from martkit.operators import day_sets, intervals, reconcile
-from martkit.operators.skew import Within, fanout_join, lookup_join
+from martkit.operators.skew import KeyProfile, Within, fanout_join, lookup_join
 from martkit.plans.balance_series import CLOSING, DATE, KEY, OPENING
 from martkit.tables import ACCOUNT, BALANCE_MART, CURRENCY, VALID_FROM, VALID_TO
 
@@ -15,12 +15,12 @@ UNNAMED = "-1"
 
 
 def balance_mart(
-    balances: DataFrame, accounts: DataFrame, currencies: DataFrame, skewed_like: DataFrame | None = None
+    balances: DataFrame, accounts: DataFrame, currencies: DataFrame, skewed_like: DataFrame | KeyProfile | None = None
 ) -> DataFrame:
     """Balances with both amounts and a known account, with the currency's name on their day.
 
     Repeated accounts and overlapping currency versions each multiply rows. If ``balances`` is costly
-    to compute, ``skewed_like`` names a table with the same accounts in which to find the hot ones.
+    to compute, ``skewed_like`` names a table or profile with the same hot accounts.
     """
     booked = fanout_join(
         _with_amounts(balances), accounts.select(*ACCOUNT.columns), ["account_rk"], "inner", skewed_like=skewed_like
@@ -39,31 +39,21 @@ def missing_keys(balances: DataFrame, accounts: DataFrame, mart: DataFrame) -> D
 
     ``null_amount_count`` of them lack an amount, so they stay missing after any rebuild.
     """
-    incomplete = F.when(~F.col("complete"), F.col("account_rows")).otherwise(0)
+    # Counting per account-day first leaves no hot key for the joins.
+    day = F.unix_date(DATE)
+    days = balances.groupBy(*KEY).agg(F.count("*").alias("rows"), F.count_if(~present(OPENING, CLOSING)).alias("nulls"))
     return (
-        _missing_rows(balances, accounts, mart)
-        .groupBy(*KEY)
-        .agg(
-            F.sum("account_rows").alias("missing_count"),
-            F.sum(incomplete).alias("null_amount_count"),
-        )
+        days.withColumn("block", day_sets.block_of(day))
+        .join(day_sets.of_points(mart, ["account_rk"], day), ["account_rk", "block"], "left")
+        .where(~day_sets.holds(day))
+        .join(accounts.groupBy("account_rk").agg(F.count("*").alias("copies")), "account_rk")
+        .selectExpr(*KEY, "copies * `rows` AS missing_count", "copies * `nulls` AS null_amount_count")
     )
 
 
 def missing_count(balances: DataFrame, accounts: DataFrame, mart: DataFrame) -> DataFrame:
     """One row: the sum of ``missing_keys``."""
-    missing = _missing_rows(balances, accounts, mart)
-    return missing.agg(or_zero(F.sum("account_rows")).alias("missing_count"))
-
-
-def _missing_rows(balances: DataFrame, accounts: DataFrame, mart: DataFrame) -> DataFrame:
-    """Balance rows outside the mart's sets of days, each with its number of ``account_rows``."""
-    day = F.unix_date(DATE)
-    rows = balances.select(*KEY, present(OPENING, CLOSING).alias("complete"), day_sets.block_of(day).alias("block"))
-    held = day_sets.of_points(mart, ["account_rk"], day)
-    missing = lookup_join(rows, held, ["account_rk", "block"]).where(~day_sets.holds(day))
-    copies = accounts.groupBy("account_rk").agg(F.count("*").alias("account_rows"))
-    return lookup_join(missing.select(*KEY, "complete"), copies, ["account_rk"], "inner", skewed_like=rows)
+    return missing_keys(balances, accounts, mart).agg(or_zero(F.sum("missing_count")).alias("missing_count"))
 
 
 def daily_completeness(balances: DataFrame, accounts: DataFrame, mart: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Each account's balances as a daily series: its breaks and gaps, and ways to mend them."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -51,6 +52,13 @@ def yesterday(name: str) -> Column:
     return F.when(adjacent, F.lag(name).over(day_by_day()))
 
 
+def surrounding_days(balances: DataFrame) -> DataFrame:
+    """The account-days of some rows and the days beside them: all whose continuity they bear on."""
+    near = F.explode(F.array(*[F.date_add(DATE, days) for days in (-1, 0, 1)])).alias(DATE)
+    days = balances.where(present(*KEY)).select("account_rk", near)
+    return days.where(F.year(DATE).between(date.min.year, date.max.year)).distinct()
+
+
 def continuity_breaks(balances: DataFrame) -> DataFrame:
     """Each account-day that doesn't open as the day before closed, with the size of the break."""
     return continuity.breaks(balances, SERIES).select(*KEY, "broken_pairs", "largest_difference")
@@ -58,12 +66,12 @@ def continuity_breaks(balances: DataFrame) -> DataFrame:
 
 def repaired(balances: DataFrame) -> DataFrame:
     """Every row after the opening repair and then the closing repair, in a single join."""
-    return update_matching(balances, _corrections(balances), KEY)
+    return update_matching(balances, both_corrections(balances), KEY)
 
 
 def repair_journal(balances: DataFrame) -> DataFrame:
     """One row for each amount that ``repaired`` overwrites, with its old and new value."""
-    corrections = _corrections(balances).select(*KEY, F.struct(OPENING, CLOSING).alias("new"))
+    corrections = both_corrections(balances).select(*KEY, F.struct(OPENING, CLOSING).alias("new"))
     entries = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -79,7 +87,8 @@ def repair_journal(balances: DataFrame) -> DataFrame:
     )
 
 
-def _corrections(balances: DataFrame) -> DataFrame:
+def both_corrections(balances: DataFrame) -> DataFrame:
+    """Per account-day, the amounts that the two repairs write, with a null for one that stays."""
     return continuity.combined_corrections(continuity.breaks(balances, SERIES), SERIES)
 
 

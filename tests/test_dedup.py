@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.operators import dedup, merge
-from tests.support import bag, day, frame
+from tests.support import bag, day, frame, settings
 
 KEY = ["client", "start"]
 
@@ -68,6 +68,20 @@ def test_hot_keys_are_ranked_across_tasks(spark, without_broadcast):
     assert bag(ranked.drop("row_num")) == bag(rows)
 
 
+def test_the_ranking_looks_for_every_key_that_would_fill_a_task(spark, without_broadcast, monkeypatch):
+    rows = spark.range(200_000).selectExpr("IF(id % 5000 = 0, -1, id) AS key", "CAST(NULL AS DATE) AS end")
+    sorted_by_many = []
+
+    def note(hot, *_):
+        sorted_by_many.append(hot)
+        return hot.selectExpr("*", "1 AS row_num")
+
+    monkeypatch.setattr(dedup, "_rank_across_tasks", note)
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        dedup.rank_versions(rows, ["key"], "end")
+    assert bag(sorted_by_many[0], "key") == {(-1,): 40}
+
+
 def test_conflicts_are_sorted_into_kinds(spark, versions):
     undecided = frame(spark, "client long, start date, end date, tag string", [(5, None, None, "x"), (5,)])
     conflicts = dedup.duplicate_conflicts(versions.union(undecided).where("client > 2"), KEY, "end")

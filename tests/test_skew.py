@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.operators.skew import HotKeys, Within, fanout_join, lookup_join, plain_join
+from martkit.operators import skew
+from martkit.operators.skew import HotKeys, Within, fanout_join, interval_join, lookup_join, plain_join
 from martkit.runtime.sizing import is_small
 from tests.support import bag, plan_of, settings
 
@@ -72,6 +73,26 @@ def test_rows_that_a_broadcast_table_multiplies_are_spread(spark):
     assert bag(joined) == bag(plain_join(left, right, ["key"]))
 
 
+@pytest.mark.parametrize("points_on_the_left", [True, False])
+def test_an_interval_join_pairs_only_the_rows_that_match(spark, without_broadcast, monkeypatch, points_on_the_left):
+    points = skewed(spark, 900, "date_from_unix_date(nullif(int(id DIV 2), 3)) AS day")
+    periods = skewed(spark, 900, "date_from_unix_date(int(id)) AS start").selectExpr(
+        "*", "CASE unix_date(start) WHEN 300 THEN DATE '9999-12-31' WHEN 6 THEN NULL ELSE start + 1 END AS end"
+    )
+    left, right = (points, periods) if points_on_the_left else (periods, points)
+    pairs_met = []
+
+    def counting(left, right, keys):
+        pairs_met.append(left.join(right, keys).count())
+        return fanout_join(left, right, keys)
+
+    monkeypatch.setattr(skew, "fanout_join", counting)
+    joined = interval_join(left, right, ["key"], Within("day", "start", "end"))
+    plain = plain_join(left, right, ["key"], where=F.expr("day BETWEEN start AND end"))
+    assert bag(joined, *plain.columns) == bag(plain)
+    assert pairs_met == [plain.dropna().count()] and pairs_met[0] < 500
+
+
 def test_a_small_left_side_is_broadcast_without_being_copied(spark):
     left, right = spark.range(-5, 5).toDF("key"), skewed(spark, 60_000, "id")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
