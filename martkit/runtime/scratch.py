@@ -4,8 +4,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from martkit.runtime.sizing import is_small
 from martkit.runtime.storage import TemporaryFolder
@@ -21,8 +22,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martkit-"))
-    return context.getCheckpointDir()
+    return _folder_on_this_machine()
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='martkit-')}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -56,6 +61,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def stage_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
+    """``stage``, and some aggregates that are taken from the rows as they are written, without another job."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, *[total.alias(name) for name, total in totals.items()]))
+    return staged, observation.get
+
+
 def stage_if_large(rows: DataFrame) -> DataFrame:
     """``stage`` for rows that are picked from a large input; from a small one they are cheap to pick again."""
     return rows if is_small(rows) else stage(rows)

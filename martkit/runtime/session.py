@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs, and concurrent actions on it."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -43,6 +43,10 @@ def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) ->
 
     Every action runs to its end before the first failure, if any, is raised.
     """
+    return [outcome.result() for outcome in attempt_concurrently(spark, action, items)]
+
+
+def attempt_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list[Future]:
+    """Like ``map_concurrently``, but a failure is only raised when its ``result`` is asked for."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in running]
+        return [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]

@@ -1,8 +1,9 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from martkit.runtime.scratch import scratch_folder, scratch_scope, shared_folder, stage
+from martkit.runtime.scratch import scratch_folder, scratch_scope, shared_folder, stage, stage_with_totals
 from martkit.runtime.session import map_concurrently
 from martkit.runtime.sizing import is_small
 from martkit.runtime.storage import Folder
@@ -15,6 +16,12 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in staged.inputFiles())
 
 
+@pytest.mark.parametrize("rows", [0, 5])
+def test_totals_are_taken_while_rows_are_staged(spark, rows):
+    staged, totals = stage_with_totals(spark.range(9).where(f"id < {rows}").distinct(), rows=F.count("*"))
+    assert totals == {"rows": rows} and staged.count() == rows
+
+
 def test_a_scope_removes_only_its_own_scratch_folders(spark):
     outside = scratch_folder(spark)
     with scratch_scope():
@@ -23,6 +30,11 @@ def test_a_scope_removes_only_its_own_scratch_folders(spark):
     assert not any(Folder(spark, folder).exists() for folder in inside)
 
 
+def test_one_machine_gets_a_folder_without_any_change_to_its_context():
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None), conf={})
+    assert shared_folder(session) == shared_folder(session) and not session.conf
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
