@@ -17,13 +17,19 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def full_path(self) -> str:
+        """The location with its scheme, as Spark spells the paths of the files in it."""
+        return self._files.makeQualified(self._path).toString()
+
+    def modified_millis(self) -> int:
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, in alphabetical order."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
+        return [entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern)) or []]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -43,9 +49,6 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._child(pattern)) or []
-
     def _child(self, name: str):
         return self._hadoop_path(self._path, name)
 

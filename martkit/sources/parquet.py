@@ -3,6 +3,7 @@
 Spark's own overwrite destroys the old rows before the new ones are safe. So every write goes to a
 new folder, and a step ends by adding one small manifest that lists the folders now in use. A step
 that fails leaves no manifest, and a DataFrame keeps showing the table as it was when it was read.
+A step that would drop rows of a table fails if another step has changed that table since it began.
 """
 
 import json
@@ -60,11 +61,12 @@ class ParquetWarehouse(Warehouse):
         self.root = str(root).rstrip("/")
         self.locations = {name: str(path) for name, path in (locations or {}).items()}
         self._manifests = Folder(spark, f"{self.root}/_manifests")
+        self._newest = 0, json.dumps({"number": 0, "tables": {}, "progress": {}})
         self._publishing = threading.Lock()
         self._schemas: dict[str, StructType] = {}
 
     def progress(self, name: str):
-        return self._manifest()["progress"].get(name)
+        return self._state()["progress"].get(name)
 
     def folders(self, table: Table) -> list[str]:
         """The locations that make up ``table`` now, for readers that don't use this library."""
@@ -75,7 +77,7 @@ class ParquetWarehouse(Warehouse):
 
         Nothing deletes them, since only an operator knows when no job or reader is using one.
         """
-        in_use = {tuple(path.split("/")[:2]) for parts in self._manifest()["tables"].values() for path, *_ in parts}
+        in_use = {tuple(path.split("/")[:2]) for parts in self._state()["tables"].values() for path, *_ in parts}
         return [
             f"{self.root}/{name}/{write}"
             for name in Folder(self.spark, self.root).names("*")
@@ -119,22 +121,23 @@ class ParquetWarehouse(Warehouse):
     def _schema_at(self, location: str) -> StructType:
         if location not in self._schemas:
             if not Folder(self.spark, location).exists():
-                raise MissingInput(f"there is no table at {location}")
+                raise MissingInput(f"there is no table at {location}", location)
             self._schemas[location] = self.spark.read.parquet(location).schema
         return self._schemas[location]
 
     def _commit(self, step: Step) -> None:
         outcomes = map_concurrently(self.spark, self._carry_out, step.changes)
         with self._publishing:
-            manifest = self._manifest()
+            manifest = self._state()
+            for table in (change.table for change in step.changes if change.action != "append"):
+                if self._parts(table, manifest) != self._parts(table, step.state_at_start):
+                    raise RuntimeError(f"another writer changed {table.name} in the meantime")
             for change, (dropped, written) in zip(step.changes, outcomes):
                 parts = self._parts(change.table, manifest) or []
-                if not dropped.issubset(parts):
-                    raise RuntimeError(f"another writer replaced {change.table.name} in the meantime")
                 manifest["tables"][change.table.name] = [part for part in parts if part not in dropped] + written
             manifest["progress"] |= step.progress
             manifest["number"] += 1
-            self._manifests.create_text(f"{manifest['number']:012d}.json", json.dumps(manifest))
+            self._manifests.create_text(_manifest_name(manifest["number"]), json.dumps(manifest))
 
     def _carry_out(self, change: Change) -> tuple[set[Part], list[Part]]:
         """Write what a change needs, and return the parts that it drops and those that it adds."""
@@ -149,8 +152,10 @@ class ParquetWarehouse(Warehouse):
             if table.layout and table.layout.column in change.matched_on:
                 periods = table.layout.periods_of(rows)
             stored = self.read(table, periods)
-            deleting = change.action == "delete"
-            rows = merge.delete_matching(stored, rows) if deleting else merge.update_matching(stored, rows, table.key)
+            if change.action == "delete":
+                rows = merge.delete_matching(stored, rows)
+            else:
+                rows = merge.update_matching(stored, rows, table.key, change.skewed_like)
         if periods is None:
             return set(parts), self._write(table, rows)
 
@@ -172,14 +177,21 @@ class ParquetWarehouse(Warehouse):
         names = Folder(self.spark, location).names(f"{layout.unit}=*")
         return [Part(f"{folder}/{name}", split_on=layout.column) for name in names]
 
-    def _manifest(self) -> dict:
-        name = self._manifests.last_name("*.json")
-        if name is None:
-            return {"number": 0, "tables": {}, "progress": {}}
-        return json.loads(self._manifests.read_text(name))
+    def _state(self) -> dict:
+        """The newest manifest. They are numbered without gaps, so a few probes find it among any number."""
+        known, text = self._newest
+        number, stride = known, 1
+        while self._manifests.holds(_manifest_name(number + stride)):
+            number, stride = number + stride, stride * 2
+        while stride := stride // 2:
+            number += stride * self._manifests.holds(_manifest_name(number + stride))
+        if number > known:
+            text = self._manifests.read_text(_manifest_name(number))
+            self._newest = number, text
+        return json.loads(text)
 
     def _parts(self, table: Table, manifest: dict | None = None) -> list[Part] | None:
-        published = (manifest or self._manifest())["tables"]
+        published = (manifest or self._state())["tables"]
         if table.name in published:
             return [Part(*part) for part in published[table.name]]
         if table.name in self.locations:
@@ -190,6 +202,10 @@ class ParquetWarehouse(Warehouse):
         return part.path if part.original else f"{self.root}/{part.path}"
 
 
+def _manifest_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 def _outside(periods: Periods, layout: Layout, parts: list[Part]) -> list[Part]:
     """The parts that certainly hold no row of ``periods``."""
     names = {str(period or NULL_PERIOD) for period in periods}

@@ -17,13 +17,18 @@ from typing import Any, Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martkit.operators.skew import KeyProfile
 from martkit.sources.table import Periods, Table, columns
 
 log = logging.getLogger(__name__)
 
 
 class MissingInput(LookupError):
-    """A table, column, folder or file that a job needs does not exist."""
+    """A table, column, folder or file that a job needs does not exist. ``name`` is the table, folder or file."""
+
+    def __init__(self, message: str, name: str):
+        super().__init__(message)
+        self.name = name
 
 
 class StepFailed(RuntimeError):
@@ -38,6 +43,7 @@ class Change:
     table: Table
     rows: DataFrame
     periods: Periods | None = None
+    skewed_like: KeyProfile | None = None
 
     @property
     def matched_on(self) -> Sequence[str]:
@@ -49,6 +55,7 @@ class Change:
 class Step:
     """Changes that are committed together. Reads inside a step don't see them yet."""
 
+    state_at_start: Any = None
     changes: list[Change] = field(default_factory=list)
     progress: dict[str, Any] = field(default_factory=dict)
 
@@ -63,9 +70,12 @@ class Step:
         """Delete the rows that equal a row of ``keys`` in its columns. Nulls match nothing."""
         self._add_first(Change("delete", table, keys))
 
-    def update(self, table: Table, corrections: DataFrame) -> None:
-        """Overwrite values by the table's key. ``corrections`` has one row per key and no nulls."""
-        self._add_first(Change("update", table, corrections))
+    def update(self, table: Table, corrections: DataFrame, skewed_like: KeyProfile | None = None) -> None:
+        """Overwrite values by the table's key. ``corrections`` has one row per key and no nulls.
+
+        ``skewed_like`` saves searching the table for its hot keys again.
+        """
+        self._add_first(Change("update", table, corrections, skewed_like=skewed_like))
 
     def remember(self, name: str, value: Any) -> None:
         """Record how far a job has got, as a small JSON value."""
@@ -90,7 +100,7 @@ class Warehouse(ABC):
             return rows
         if table.starts_empty:
             return table.empty(self.spark)
-        raise MissingInput(f"the warehouse has no table {table.name}")
+        raise MissingInput(f"the warehouse has no table {table.name}", table.name)
 
     def as_stored(self, table: Table) -> Table:
         """``table`` with the columns that it really has, so that rewriting it loses no undeclared one."""
@@ -103,8 +113,8 @@ class Warehouse(ABC):
     @contextmanager
     def step(self, name: str) -> Iterator[Step]:
         """Gather changes and commit them when the block ends. A failure is logged and raised."""
-        step = Step()
         try:
+            step = Step(self._state())
             yield step
             if step.changes or step.progress:
                 self._commit(step)
@@ -120,9 +130,12 @@ class Warehouse(ABC):
     def progress(self, name: str) -> Any:
         """The value last committed with ``Step.remember``, or None."""
 
+    def _state(self) -> Any:
+        """What a commit compares with to notice another writer, unless the storage sees to that itself."""
+
     def _require_columns(self, table: Table, stored: StructType) -> None:
         if absent := [name for name in table.columns if name not in stored.names]:
-            raise MissingInput(f"table {table.name} has no column {', '.join(absent)}")
+            raise MissingInput(f"table {table.name} has no column {', '.join(absent)}", table.name)
 
     @abstractmethod
     def _stored_schema(self, table: Table) -> StructType | None:

@@ -1,11 +1,13 @@
 """What both kinds of warehouse promise. The database is Spark's embedded Derby, which needs no server."""
 
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.runtime.storage import Folder
 from martkit.sources.jdbc import JdbcWarehouse
 from martkit.sources.parquet import ParquetWarehouse
 from martkit.sources.table import Table, columns
@@ -119,6 +121,28 @@ def test_a_replacement_that_was_overtaken_is_refused(spark, tmp_path):
     assert bag(rival.read(NOTES)) == Counter(ROWS[:1])
 
 
+def test_a_row_appended_after_a_step_began_is_not_lost(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path, {NOTES: ROWS[:1]})
+    with pytest.raises(StepFailed, match="another writer"), warehouse.step("rewrite") as step:
+        read_earlier = warehouse.read(NOTES)
+        with warehouse.step("append meanwhile") as other:
+            other.append(NOTES, frame(spark, NOTES, ROWS[1:]))
+        step.replace(NOTES, read_earlier)
+    assert bag(warehouse.read(NOTES)) == Counter(ROWS)
+
+
+def test_the_newest_manifest_is_found_by_a_few_probes(spark, tmp_path, monkeypatch):
+    writer, probes, holds = ParquetWarehouse(spark, tmp_path), [], Folder.holds
+    monkeypatch.setattr(Folder, "holds", lambda folder, name: probes.append(name) or holds(folder, name))
+    monkeypatch.delattr(Folder, "names")
+    for number in range(1, 70):
+        with writer.step("count") as step:
+            step.remember("count", number)
+        probes.clear()
+        assert ParquetWarehouse(spark, tmp_path).progress("count") == number
+        assert len(probes) <= 2 * number.bit_length() + 1
+
+
 def test_only_replaced_folders_are_unused(spark, tmp_path):
     warehouse = warehouse_of(spark, tmp_path, {})
     with warehouse.step("fill") as step:
@@ -138,6 +162,18 @@ def test_a_statement_that_fails_rolls_back_the_whole_step(spark, database):
     assert database._first_row("SELECT COUNT(*) FROM sys.systables WHERE tablename LIKE 'MARTKIT_STAGE%'") == ["0"]
 
 
+@pytest.mark.parametrize("names", [("id", "written"), ("id",)])
+def test_database_reads_are_even_despite_stray_and_hot_values(spark, database, names):
+    table = Table("notes", columns(**NOTES.types(*names)))
+    rows = [(i, day(1, 9) if i % 3 == 0 else day(1 + i % 11, 1 + i % 28)) for i in range(-100, 1100)]
+    rows += [(2**62, date.max), (None, date(1900, 1, 1)), (None, None)]
+    with database.step("fill") as step:
+        step.append(table, frame(spark, table, rows))
+    read = JdbcWarehouse(spark, database.url, connections=8).read(table)
+    assert bag(read) == Counter(row[: len(names)] for row in rows)
+    assert max(bag(read.select(F.spark_partition_id())).values()) < len(rows) / 5
+
+
 def test_an_upload_that_a_retried_task_doubled_starts_over(spark, database):
     class Unlucky(JdbcWarehouse):
         doubled = False
