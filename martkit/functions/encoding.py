@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 UTF_8 = "utf-8"
 FALLBACK = "Windows-1251"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
 
 # The one byte to which Windows-1251 assigns no character.
 _UNASSIGNED = b"\x98"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
 
 _ALL_CHARSETS = "spark.sql.legacy.javaCharsets"
 _switching = threading.Lock()
@@ -27,8 +27,8 @@ def named(utf_8: Column) -> Column:
 
 def without_byte_order_mark(content: Column) -> Column:
     """The bytes of a whole file without the mark that may lead it if its ``encoding`` is UTF-8."""
-    marked = (F.col("encoding") == UTF_8) & F.startswith(content, F.lit(_BYTE_ORDER_MARK))
-    return F.when(marked, F.substr(content, F.lit(len(_BYTE_ORDER_MARK) + 1))).otherwise(content)
+    marked = (F.col("encoding") == UTF_8) & F.startswith(content, F.lit(BYTE_ORDER_MARK))
+    return F.when(marked, F.substr(content, F.lit(len(BYTE_ORDER_MARK) + 1))).otherwise(content)
 
 
 def decoded(rows: DataFrame, content: Column) -> DataFrame:
