@@ -16,7 +16,7 @@ from martkit.operators.intervals import encloses
 from martkit.operators.skew import lookup_join
 from martkit.plans.balance_series import CLOSING, DATE, PRECEDENCE, complete_rows
 from martkit.plans.holidays import paused_periods
-from martkit.tables import VALID_FROM, VALID_TO
+from martkit.tables import STILL_OPEN, VALID_FROM, VALID_TO
 
 DEAL_PRECEDENCE = (VALID_FROM, "deal_sum")
 
@@ -29,13 +29,17 @@ def month_end_book(deals: DataFrame, first_month: date, last_month: date) -> Dat
     return book.select(month_end, *group, "deals", "deal_total")
 
 
-def monthly_movement(deals: DataFrame, first_month: date, last_month: date) -> DataFrame:
-    """How the debt got from one month end to the next, for each month in a range in which it changed.
+def monthly_movement(deals: DataFrame) -> DataFrame:
+    """How the debt got from one month end to the next, for every month in which it changed.
 
-    A deal is new if it didn't count at the month end before, so the first month's are all new, and
-    closed if it counts no more. Only the months in which a deal's row changes are looked at.
+    A deal is new if it didn't count at the month end before, and closed if it counts no more. A row
+    that ends on ``STILL_OPEN`` or later never closes. Only the months in which a row changes are looked at.
     """
-    held = day_sets.winners(_month_end_claims(deals, first_month, last_month), ["deal_rk"], DEAL_PRECEDENCE)
+    dated, is_open = deals.where(present("deal_rk", VALID_FROM, VALID_TO)), F.col(VALID_TO) >= STILL_OPEN
+    first_month, closing_month = month_number(VALID_FROM), F.when(~is_open, month_number(F.date_add(VALID_TO, 1)))
+    (last_change,) = dated.agg(or_zero(F.max(F.greatest(first_month, closing_month)))).first()
+    claims = day_sets.spread(dated, first_month, F.coalesce(closing_month - 1, F.lit(last_change)))
+    held = day_sets.winners(claims, ["deal_rk"], DEAL_PRECEDENCE)
     owed, before, after = or_zero("deal_sum"), F.col("before"), F.col("after")
     entering = day_sets.expand(day_sets.run_starts(held)).select("deal_rk", "slot", owed.alias("after"))
     leaving = day_sets.expand(day_sets.run_ends(held)).select(
@@ -43,7 +47,7 @@ def monthly_movement(deals: DataFrame, first_month: date, last_month: date) -> D
     )
     return (
         entering.unionByName(leaving, allowMissingColumns=True)
-        .where(F.col("slot") <= month_number(F.lit(last_month)))
+        .where(F.col("slot") <= last_change)
         .groupBy("deal_rk", "slot")
         .agg(F.max(before).alias("before"), F.max(after).alias("after"))
         .where(~before.eqNullSafe(after))

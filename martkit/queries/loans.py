@@ -56,11 +56,9 @@ def loan_portfolio_month_end(
     return portfolio.month_end_book(read(spark, data_dir, DEAL), first, last)
 
 
-def loan_book_movement(
-    spark: SparkSession, data_dir: str, first: date = FIRST_MONTH, last: date = LAST_MONTH
-) -> DataFrame:
+def loan_book_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the loan book changed each month: new loans, raised and repaid sums, and closed loans."""
-    return portfolio.monthly_movement(read(spark, data_dir, DEAL), first, last)
+    return portfolio.monthly_movement(read(spark, data_dir, DEAL))
 
 
 def client_exposure(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:

@@ -71,17 +71,26 @@ FROM (FROM {_PAUSED_DAYS} JOIN rd_deal USING (deal_rk)
           ORDER BY effective_from_date DESC, deal_sum DESC, department_rk DESC) = 1)
 GROUP BY ALL"""
 
-_MONTH_END_DEALS = """(
-FROM (SELECT last_day(DATE '2021-01-01' + to_months(n::INT)) AS month_end FROM range(39) months(n))
-JOIN rd_deal ON month_end BETWEEN effective_from_date AND effective_to_date WHERE deal_rk IS NOT NULL
+
+def _month_end_deals(first: str, last: str, end: str = "effective_to_date") -> str:
+    return f"""(
+FROM (SELECT last_day(unnest(generate_series(date_trunc('month', {first}), {last}, INTERVAL 1 MONTH))) AS month_end)
+JOIN rd_deal ON month_end BETWEEN effective_from_date AND {end} WHERE deal_rk IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY deal_rk, month_end
     ORDER BY effective_from_date DESC, deal_sum DESC, department_rk DESC, deal_type_cd DESC) = 1)"""
 
+
 LOAN_PORTFOLIO_MONTH_END = f"""
-SELECT month_end, department_rk, deal_type_cd, {_DEBT} FROM {_MONTH_END_DEALS} GROUP BY ALL"""
+SELECT month_end, department_rk, deal_type_cd, {_DEBT}
+FROM {_month_end_deals("DATE '2021-01-01'", "DATE '2024-03-01'")} GROUP BY ALL"""
+
+_TRUE_END = "if(effective_to_date >= '2099-12-31', DATE 'infinity', effective_to_date)"
+_LAST_CHANGE = f"(SELECT max(greatest(effective_from_date, nullif({_TRUE_END}, 'infinity') + 1)) FROM rd_deal)"
 
 LOAN_BOOK_MOVEMENT = f"""
-WITH book AS (SELECT deal_rk, month_end, ifnull(deal_sum, 0)::DECIMAL(19,2) AS owes FROM {_MONTH_END_DEALS})
+WITH book AS (
+    SELECT deal_rk, month_end, ifnull(deal_sum, 0)::DECIMAL(19,2) AS owes
+    FROM {_month_end_deals("(SELECT min(effective_from_date) FROM rd_deal)", _LAST_CHANGE, _TRUE_END)})
 SELECT month_end, count(*) - count(owed) AS new_deals, count(*) - count(owes) AS closed_deals,
        sum(if(owed IS NULL, owes, 0))::DECIMAL(28,2) AS new_total,
        sum(if(owes > owed, owes - owed, 0))::DECIMAL(28,2) AS raised_total,
@@ -90,7 +99,7 @@ SELECT month_end, count(*) - count(owed) AS new_deals, count(*) - count(owes) AS
        (new_total + raised_total - repaid_total - closed_total)::DECIMAL(28,2) AS net_change
 FROM book FULL JOIN (SELECT deal_rk, last_day(month_end + 1) AS month_end, owes AS owed FROM book)
     USING (deal_rk, month_end)
-WHERE owes IS DISTINCT FROM owed AND month_end <= '2024-03-31' GROUP BY month_end"""
+WHERE owes IS DISTINCT FROM owed AND month_end <= last_day({_LAST_CHANGE}) GROUP BY month_end"""
 
 _DAY = "DATE '2024-02-29'"
 

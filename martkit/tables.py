@@ -1,5 +1,7 @@
 """The source tables and marts of the warehouse. Side tables are declared beside their jobs."""
 
+from datetime import date
+
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -24,6 +26,9 @@ TOTAL = DecimalType(28, 2)
 VALID_FROM = "effective_from_date"
 VALID_TO = "effective_to_date"
 
+# The end of a version that has none yet.
+STILL_OPEN = date(2099, 12, 31)
+
 CLIENT = Table(
     "dm_client",
     columns(
