@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from martkit.queries.exports import trial_warehouse
 from martkit.streaming import balances, clients, loans
 from martkit.streaming.replay import in_any_order, in_time_order, replay
-from martkit.tables import BALANCE, BALANCE_MART, CLIENT, DEAL, DELIVERED_FILES, HOLIDAY, LOAN_MART
+from martkit.tables import BALANCE, BALANCE_MART, CLIENT, DEAL, DELIVERED_FILES, HOLIDAY
 
 
 def stream_client_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest-ending row of each client and start, with the number of rows streamed for it."""
     warehouse = trial_warehouse(spark, data_dir)
     replay(clients.keep_latest_versions, warehouse, {CLIENT: in_any_order(warehouse.read(CLIENT))})
-    return warehouse.read(clients.LATEST_CLIENTS)
+    return clients.LATEST_CLIENTS.read(warehouse)
 
 
 def stream_deal_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def stream_loan_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, with_marts=False)
     arrivals = {table: in_any_order(warehouse.read(table)) for table in (DEAL, HOLIDAY)}
     replay(loans.maintain_loan_mart, warehouse, arrivals)
-    return warehouse.read(LOAN_MART)
+    return loans.STREAMED_MART.read(warehouse)
 
 
 def stream_balance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def stream_balance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_balance_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per account-day, its opening repaired as late and restated days stream in."""
     warehouse = _replay_balances(spark, data_dir, balances.repair_arriving_balances)
-    return warehouse.read(balances.REPAIRED_BALANCES).drop("loaded_at", "reported_in_sum")
+    return balances.REPAIRED_BALANCES.read(warehouse).drop("loaded_at", "reported_in_sum")
 
 
 def stream_daily_position(spark: SparkSession, data_dir: str) -> DataFrame:

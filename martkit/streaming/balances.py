@@ -1,11 +1,9 @@
 """Balances as a stream.
 
 No row is too late to matter, so a watermark could never drop state. These jobs keep it in tables
-split by date instead, and each batch reads and writes only the dates that it touches.
+split by date instead, and each batch reads only the dates that it touches and appends what it changes.
 """
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from martkit.functions.values import or_zero, present, total
 from martkit.jobs.balances import mart_rows
 from martkit.operators import reconcile
-from martkit.operators.skew import lookup_join
+from martkit.operators.dedup import greatest_per_key
+from martkit.operators.skew import keys_of, lookup_join
 from martkit.plans.accounts import current_accounts
 from martkit.plans.balance_series import (
     CLOSING,
@@ -22,12 +21,14 @@ from martkit.plans.balance_series import (
     OPENING,
     complete_rows,
     counted_days,
+    surrounding_days,
     yesterday,
 )
 from martkit.runtime.scratch import stage
 from martkit.sources.table import Table, columns
 from martkit.sources.warehouse import Step, Warehouse
 from martkit.streaming import runner
+from martkit.streaming.changes import ChangingTable
 from martkit.tables import (
     ACCOUNT,
     BALANCE,
@@ -45,12 +46,8 @@ SEEN_BALANCES = Table(
     "balance_seen", columns(**BALANCE.types(), load_date=DAY), starts_empty=True
 ).stored_by("month", "load_date")
 
-REPAIRED_BALANCES = Table(
-    "balance_repaired",
-    columns(**BALANCE.types(), reported_in_sum=MONEY, repaired=FLAG),
-    key=KEY,
-    starts_empty=True,
-).stored_by("day", DATE)
+_REPAIRED = columns(**BALANCE.types(), reported_in_sum=MONEY, repaired=FLAG)
+REPAIRED_BALANCES = ChangingTable(Table("balance_repaired", _REPAIRED, starts_empty=True).stored_by("day", DATE), KEY)
 
 _WITH_CURRENCY = columns(**BALANCE.types(), currency_cd=TEXT)
 TIMELY_BALANCES = Table("balance_timely", _WITH_CURRENCY, starts_empty=True).stored_by("day", DATE)
@@ -89,25 +86,26 @@ def repair_arriving_balances(warehouse: Warehouse, feed: runner.Feed) -> Streami
     """Keep one row per account-day in ``REPAIRED_BALANCES``, opening as the day before closed.
 
     The opening as reported is kept too, so that a late or restated day can change or undo a repair.
+    A batch writes at most two rows per arriving account-day: that day and the next.
     """
 
     def revise(step: Step, batch: DataFrame) -> None:
         arrived = complete_rows(batch)
-        days = set(REPAIRED_BALANCES.layout.periods_of(arrived))
-        revised = days | {day + timedelta(1) for day in days - {date.max}}
-        consulted = revised | {day - timedelta(1) for day in days - {date.min}}
-        stored = warehouse.read(REPAIRED_BALANCES, list(consulted))
-        reported = BALANCE.conform(stored.withColumn(OPENING, F.col("reported_in_sum")))
-        rows = (
-            counted_days(reported.unionByName(arrived))
-            .withColumnRenamed(OPENING, "reported_in_sum")
-            .withColumn(OPENING, F.coalesce(yesterday(CLOSING), "reported_in_sum"))
-            .withColumn("repaired", F.col(OPENING) != F.col("reported_in_sum"))
-            .where(REPAIRED_BALANCES.layout.predicate(revised))
+        near = stage(surrounding_days(arrived))
+        days = REPAIRED_BALANCES.folded.layout.periods_of(near)
+        stored = REPAIRED_BALANCES.read(warehouse, days, lambda rows: lookup_join(rows, near, KEY, "left_semi"))
+        rivals = stored.unionByName(arrived.withColumn("reported_in_sum", F.col(OPENING)), allowMissingColumns=True)
+        # Only stored rows have ``repaired``. One whose previous day wasn't read keeps the opening that it has.
+        changed = (
+            greatest_per_key(rivals, KEY, ["loaded_at", CLOSING, "reported_in_sum", "repaired"])
+            .withColumn("due", F.coalesce(yesterday(CLOSING), OPENING))
+            .where(F.isnull("repaired") | (F.col("due") != F.col(OPENING)))
+            .withColumns({OPENING: F.col("due"), "repaired": F.col("due") != F.col("reported_in_sum")})
         )
-        step.replace(REPAIRED_BALANCES, rows, list(revised))
+        REPAIRED_BALANCES.upsert(warehouse, step, changed)
 
-    return runner.start("balance_repair", feed.read(warehouse.spark, BALANCE), warehouse, feed, revise)
+    arrivals = feed.read(warehouse.spark, BALANCE)
+    return runner.start("balance_repair", arrivals, warehouse, feed, revise, REPAIRED_BALANCES)
 
 
 def close_daily_positions(warehouse: Warehouse, feed: runner.Feed, grace_days: int = 3) -> StreamingQuery:
@@ -120,7 +118,8 @@ def close_daily_positions(warehouse: Warehouse, feed: runner.Feed, grace_days: i
     group = DAILY_POSITIONS.key
 
     def update(step: Step, batch: DataFrame) -> None:
-        currencies = current_accounts(warehouse.read(ACCOUNT)).select("account_rk", "currency_cd")
+        reporting = lookup_join(warehouse.read(ACCOUNT), keys_of(batch, ["account_rk"]), ["account_rk"], "left_semi")
+        currencies = current_accounts(reporting).select("account_rk", "currency_cd")
         used = stage(lookup_join(complete_rows(batch), currencies, ["account_rk"], "inner"))
         is_late = F.datediff(F.to_date("loaded_at"), DATE) > grace_days
         late, timely = used.where(is_late), used.where(~is_late)

@@ -3,32 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.operators import dedup, reconcile
+from martkit.operators import dedup
+from martkit.operators.skew import lookup_join
 from martkit.runtime.scratch import stage
 from martkit.sources.table import Table, columns
 from martkit.sources.warehouse import Step, Warehouse
 from martkit.streaming import runner
+from martkit.streaming.changes import ChangingTable
 from martkit.tables import CLIENT, COUNT, VALID_FROM, VALID_TO
 
-LATEST_CLIENTS = Table(
-    "dm_client_latest", columns(**CLIENT.types(), rows_seen=COUNT), CLIENT.key, starts_empty=True
-).stored_by("month", VALID_FROM)
+_LATEST = Table("dm_client_latest", columns(**CLIENT.types(), rows_seen=COUNT), CLIENT.key, starts_empty=True)
+LATEST_CLIENTS = ChangingTable(_LATEST.stored_by("month", VALID_FROM), CLIENT.key)
 
 
 def keep_latest_versions(warehouse: Warehouse, feed: runner.Feed) -> StreamingQuery:
     """Keep one row per client and start in ``LATEST_CLIENTS``, and count the rows seen for it.
 
-    Spark's state store holds the winner and the count of each key and emits those that a batch
-    touches. Only their months of the table are rewritten.
+    The table is the stream's only state, and a batch writes one row for each key that it touches.
     """
 
+    def latest(rows: DataFrame) -> DataFrame:
+        return dedup.keep_latest(rows, CLIENT.key, VALID_TO, count_as="rows_seen")
+
     def upsert(step: Step, batch: DataFrame) -> None:
-        changed = stage(batch)
-        months = LATEST_CLIENTS.layout.periods_of(changed)
-        stored = warehouse.read(LATEST_CLIENTS, months)
-        untouched = reconcile.missing_rows(stored, changed, CLIENT.key, nulls_equal=True)
-        step.replace(LATEST_CLIENTS, untouched.unionByName(changed), months)
-
-    versions = feed.read(warehouse.spark, CLIENT)
-    latest = dedup.keep_latest(versions, CLIENT.key, VALID_TO, count_as="rows_seen")
-    return runner.start("client_versions", latest, warehouse, feed, upsert, output_mode="update")
+        arrived = stage(latest(batch))
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, arrived.select(*CLIENT.key), CLIENT.key, "left_semi", nulls_equal=True)
+
+        rivals = LATEST_CLIENTS.read(warehouse, LATEST_CLIENTS.folded.layout.periods_of(arrived), touched)
+        LATEST_CLIENTS.upsert(warehouse, step, latest(rivals.unionByName(arrived)))
+
+    return runner.start("client_versions", feed.read(warehouse.spark, CLIENT), warehouse, feed, upsert, LATEST_CLIENTS)

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martkit.jobs import file_loads
-from martkit.jobs.loans import apply_revision
 from martkit.plans.loan_mart import revision_for_holidays
 from martkit.sources.table import Table
 from martkit.sources.warehouse import Step, Warehouse
 from martkit.streaming import runner
-from martkit.tables import DEAL, DEAL_FILE, DELIVERED_FILES, HOLIDAY, PRODUCT
+from martkit.streaming.changes import ChangingTable
+from martkit.tables import DEAL, DEAL_FILE, DELIVERED_FILES, HOLIDAY, LOAN_MART, PRODUCT
 
 INSERTED_DEALS = file_loads.with_origin(DEAL, "inserted")
 STREAMED_DEALS = Table("rd_deal_streamed", DEAL.schema, DEAL.key, starts_empty=True)
 STREAMED_HOLIDAYS = Table("rd_loan_holiday_streamed", HOLIDAY.schema, starts_empty=True)
+STREAMED_MART = ChangingTable(Table("loan_mart_streamed", LOAN_MART.schema, starts_empty=True), key=("deal_rk",))
 
 
 def load_deal_files(warehouse: Warehouse, feed: runner.Feed) -> StreamingQuery:
@@ -35,21 +36,21 @@ def load_deal_files(warehouse: Warehouse, feed: runner.Feed) -> StreamingQuery:
 
 
 def maintain_loan_mart(warehouse: Warehouse, feed: runner.Feed) -> StreamingQuery:
-    """Grow a loan mart, empty at first, from deals and holidays that arrive in either order.
+    """Grow ``STREAMED_MART``, empty at first, from deals and holidays that arrive in either order.
 
     A deal shows with null holiday columns until its first holiday comes. Spark's outer join of two
-    streams can't take such a row back, so each batch is applied as a revision of the stored mart.
+    streams can't take such a row back, so each batch logs its new rows and the deals that it withdraws.
     """
 
     def revise(step: Step, batch: DataFrame) -> None:
         new_deals = DEAL.conform(batch.where("is_deal"))
         new_holidays = HOLIDAY.conform(batch.where(~F.col("is_deal")))
         stored = [warehouse.read(table) for table in (STREAMED_DEALS, STREAMED_HOLIDAYS, PRODUCT)]
-        apply_revision(warehouse, step, revision_for_holidays(*stored, new_deals, new_holidays))
+        STREAMED_MART.revise(warehouse, step, revision_for_holidays(*stored, new_deals, new_holidays))
         step.append(STREAMED_DEALS, new_deals)
         step.append(STREAMED_HOLIDAYS, new_holidays)
 
     deals = feed.read(warehouse.spark, DEAL).withColumn("is_deal", F.lit(True))
     holidays = feed.read(warehouse.spark, HOLIDAY).withColumn("is_deal", F.lit(False))
     both = deals.unionByName(holidays, allowMissingColumns=True)
-    return runner.start("loan_mart", both, warehouse, feed, revise)
+    return runner.start("loan_mart", both, warehouse, feed, revise, STREAMED_MART)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martkit.runtime.scratch import scratch_scope
 from martkit.sources.table import Table
 from martkit.sources.warehouse import Step, Warehouse
+from martkit.streaming.changes import ChangingTable
 
 
 @dataclass(frozen=True)
@@ -17,13 +18,14 @@ class Feed:
 
     Files for a table arrive in the subfolder of ``inbox`` that has the table's name. Without an
     ``interval``, such as '10 minutes', the stream takes in what is there and stops. ``max_files``
-    limits the files per micro-batch.
+    limits the files per micro-batch. A stream that logs its changes folds them every ``fold_every`` batches.
     """
 
     inbox: str
     checkpoint: str
     interval: str | None = None
     max_files: int | None = None
+    fold_every: int = 100
 
     def folder(self, table: Table) -> str:
         return f"{self.inbox}/{table.name}"
@@ -41,7 +43,7 @@ def start(
     warehouse: Warehouse,
     feed: Feed,
     apply: Callable[[Step, DataFrame], None],
-    output_mode: str = "append",
+    changing: ChangingTable | None = None,
 ) -> StreamingQuery:
     """Run ``apply`` on each micro-batch of ``rows`` as one step of the warehouse.
 
@@ -52,18 +54,14 @@ def start(
     def commit(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         position = {"stream": stream_id, "batch": number}
-        if warehouse.progress(name) == position:
-            # Spark's own state only advances if the batch is read.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(), warehouse.step(f"{name}, batch {number}") as step:
-            apply(step, batch)
-            step.remember(name, position)
+        with scratch_scope():
+            if warehouse.progress(name) != position:
+                with warehouse.step(f"{name}, batch {number}") as step:
+                    apply(step, batch)
+                    step.remember(name, position)
+            if changing and (number + 1) % feed.fold_every == 0:
+                changing.fold(warehouse)
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .foreachBatch(commit)
-        .trigger(**trigger)
-        .start(checkpointLocation=f"{feed.checkpoint}/{name}")
-    )
+    writer = rows.writeStream.foreachBatch(commit).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{feed.checkpoint}/{name}")

@@ -3,14 +3,17 @@
 from collections import Counter
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from martkit.queries import exports, streams_sql
 from martkit.sources.parquet import ParquetWarehouse
 from martkit.streaming import balances, clients, loans
 from martkit.streaming.runner import Feed
-from martkit.tables import ACCOUNT, BALANCE, BALANCE_MART, CLIENT, CURRENCY, DEAL, HOLIDAY, LOAN_MART, PRODUCT
-from tests.support import bag, day, frame, warehouse_of
+from martkit.tables import ACCOUNT, BALANCE, BALANCE_MART, CLIENT, CURRENCY, DEAL, HOLIDAY, PRODUCT
+from tests.support import assert_matches_sql, bag, day, frame, warehouse_of
 
 
 class DiesAfterCommit(ParquetWarehouse):
@@ -28,7 +31,7 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def run(spark, tmp_path):
-    feed = Feed(str(tmp_path / "inbox"), str(tmp_path / "checkpoint"))
+    feed = Feed(str(tmp_path / "inbox"), str(tmp_path / "checkpoint"), fold_every=2)
 
     def deliver_and_run(job, warehouse, arrivals):
         for table, rows in arrivals.items():
@@ -52,7 +55,7 @@ def test_a_repair_is_made_and_undone_by_later_batches(warehouse, run):
     arrivals = {balance(2, 10, 11, 2): (10, False), balance(1, 0, 9, 3): (9, True), balance(1, 0, 10, 4): (10, False)}
     for row, second_day in arrivals.items():
         run(balances.repair_arriving_balances, warehouse, {BALANCE: [row]})
-        stored = warehouse.read(balances.REPAIRED_BALANCES, [day(1, 2)])
+        stored = balances.REPAIRED_BALANCES.read(warehouse, [day(1, 2)])
         assert bag(stored, "account_in_sum", "repaired") == Counter([second_day])
 
 
@@ -70,7 +73,7 @@ def test_state_survives_a_repeated_batch(spark, warehouse, run):
     with pytest.raises(StreamingQueryException):
         run(clients.keep_latest_versions, DiesAfterCommit(spark, warehouse.root), {CLIENT: [(1, None, None)]})
     run(clients.keep_latest_versions, warehouse, {CLIENT: [(1, None, day(5, 5))]})
-    assert bag(warehouse.read(clients.LATEST_CLIENTS), "effective_to_date", "rows_seen") == Counter([(None, 2)])
+    assert bag(clients.LATEST_CLIENTS.read(warehouse), "effective_to_date", "rows_seen") == Counter([(None, 2)])
 
 
 def test_a_new_checkpoint_is_not_mistaken_for_a_repeat(spark, tmp_path, warehouse):
@@ -89,4 +92,40 @@ def test_deals_and_holidays_may_come_in_either_order(warehouse, run):
     ]
     for arrivals, mart in stages:
         run(loans.maintain_loan_mart, warehouse, arrivals)
-        assert bag(warehouse.read(LOAN_MART), "deal_rk", "loan_holiday_type_cd") == Counter(mart)
+        assert bag(loans.STREAMED_MART.read(warehouse), "deal_rk", "loan_holiday_type_cd") == Counter(mart)
+
+
+@pytest.mark.parametrize(
+    ("job", "sources", "table", "sql"),
+    [
+        (clients.keep_latest_versions, [CLIENT], clients.LATEST_CLIENTS, streams_sql.STREAM_CLIENT_VERSIONS),
+        (loans.maintain_loan_mart, [DEAL, HOLIDAY], loans.STREAMED_MART, streams_sql.STREAM_LOAN_MART),
+        (balances.repair_arriving_balances, [BALANCE], balances.REPAIRED_BALANCES, streams_sql.STREAM_BALANCE_REPAIR),
+    ],
+    ids=["clients", "loan mart", "balances"],
+)
+def test_a_small_batch_writes_only_what_it_changes(spark, sample_dir, tmp_path, job, sources, table, sql):
+    warehouse = ParquetWarehouse(spark, tmp_path / "warehouse", exports.locations(sample_dir))
+    feed = Feed(str(tmp_path / "inbox"), str(tmp_path / "checkpoint"))
+
+    def deliver(last_hundredth: bool) -> None:
+        for source in sources:
+            rows = warehouse.read(source).where((F.xxhash64(*source.columns) % 100 == 0) == last_hundredth)
+            rows.write.mode("append").parquet(feed.folder(source))
+        job(warehouse, feed).awaitTermination()
+
+    def rows_ever_written() -> int:
+        return sum(pq.read_metadata(path).num_rows for path in (tmp_path / "warehouse").rglob("*.parquet"))
+
+    deliver(last_hundredth=False)
+    table.fold(warehouse)
+    before, written_before = bag(table.read(warehouse)), rows_ever_written()
+    deliver(last_hundredth=True)
+    after = bag(table.read(warehouse))
+    changed = (after - before).total() + (before - after).total()
+    # Besides its changes, the loan stream stores the batch itself.
+    assert 0 < rows_ever_written() - written_before <= 2 * changed < before.total() / 20
+
+    table.fold(warehouse)
+    assert bag(warehouse.read(table.folded)) == after and warehouse.read(table.log).isEmpty()
+    assert_matches_sql(table.read(warehouse).drop("loaded_at", "reported_in_sum"), sql, sample_dir)
