@@ -5,7 +5,8 @@ accounts learns how far to follow each suggestion:
 
 - ``pull``: back towards the account's usual level, as strongly as it has returned there before;
 - ``recurring``: what it has reliably done on this day of the month, such as receive a salary;
-- ``*_break``: back to the previous closing, where the opening disagrees and looks the wrong one.
+- ``*_break``: back to the previous closing, where the opening disagrees and looks the wrong one;
+- ``gap_break``: back to the last closing before missing days, where only the opening is out of character.
 
 Only days that opened as the day before closed count as past, so that wrong amounts teach nothing.
 """
@@ -22,7 +23,7 @@ from martkit.plans.balance_series import CLOSING, DATE, KEY, OPENING, counted_da
 from martkit.runtime.scratch import stage
 
 BREAK_KINDS = ("blank", "small", "large", "alien")
-SUGGESTIONS = ("pull", "recurring", *(f"{kind}_break" for kind in BREAK_KINDS))
+SUGGESTIONS = ("pull", "recurring", *(f"{kind}_break" for kind in BREAK_KINDS), "gap_break")
 
 # An account is assumed to have had this many days without any pull, which steadies short histories.
 PULL_PRIOR_DAYS = 15
@@ -84,6 +85,7 @@ def with_suggestions(balances: DataFrame) -> DataFrame:
                 "moved": movement().cast("double"),
                 "day_of_month": F.dayofmonth(DATE),
                 "jump": (yesterday(CLOSING) - F.col(OPENING)).cast("double"),
+                "to_last_closing": (F.lag(CLOSING).over(day_by_day()) - F.col(OPENING)).cast("double"),
             }
         )
         .withColumns({"sound_move": F.when(continuous, F.col("moved")), "sound_opening": F.when(continuous, opening)})
@@ -103,6 +105,7 @@ def with_suggestions(balances: DataFrame) -> DataFrame:
     )
     monthly, monthly_variance = F.avg(sound_move).over(past_months), F.variance(sound_move).over(past_months)
     familiar = F.abs(below_level) <= ALIEN_LEVEL * F.col("level_spread")
+    was_familiar = F.abs(below_level - F.col("to_last_closing")) <= ALIEN_LEVEL * F.col("level_spread")
     pulled = (or_zero("jump") == 0) & familiar & (strength > 0)
     kind = (
         F.when(opening == 0, "blank")
@@ -114,6 +117,7 @@ def with_suggestions(balances: DataFrame) -> DataFrame:
         days.withColumn("pull", F.when(pulled, F.least(strength, F.lit(1)) * below_level))
         .withColumn("recurring", F.try_divide(monthly**3, monthly**2 + RECURRING_SIGNAL**2 * monthly_variance))
         .withColumns({f"{name}_break": F.when(kind == name, F.col("jump") * F.col("doubt")) for name in BREAK_KINDS})
+        .withColumn("gap_break", F.when(F.isnull("jump") & was_familiar & ~familiar, F.col("to_last_closing")))
         .select(*KEY, OPENING, CLOSING, "moved", "past_days", usual, *[or_zero(s).alias(s) for s in SUGGESTIONS])
     )
 

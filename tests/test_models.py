@@ -82,6 +82,16 @@ def test_forecast_beats_the_opening(spark, sample_dir):
     assert learned <= 0.95 * naive
 
 
+@pytest.mark.parametrize(("scale", "lost"), [("sf0.01", 0), ("sf0.01", 1), ("sf0.01", 2), ("sf0.1", 0)])
+def test_forecast_beats_the_opening_with_a_third_of_the_days_missing(spark, data_root, scale, lost):
+    balances = exports.read(spark, str(data_root / scale), BALANCE)
+    thinned = balances.where(F.pmod(F.xxhash64(*BALANCE.key), F.lit(3)) != lost)
+    errors = [f"sum(pow({estimate} - account_out_sum, 2))" for estimate in ("predicted_out_sum", "account_in_sum")]
+    forecast = closing_forecast.forecast_closings(thinned, models.FIRST_FORECAST_DAY)
+    rows, learned, naive = forecast.selectExpr("count(*)", *errors).first()
+    assert rows >= 2000 and learned <= 0.95 * naive
+
+
 def test_forecast_sees_neither_its_own_closing_nor_later_days(spark, sample_dir):
     today = F.col("effective_date") == date(2024, 3, 12)
     balances = closing_forecast.counted_days(exports.read(spark, sample_dir, BALANCE))
