@@ -20,9 +20,14 @@ from martkit.sources.jdbc import JdbcWarehouse
 from martkit.sources.parquet import ParquetWarehouse
 from martkit.sources.table import Table, columns
 from martkit.sources.warehouse import MissingInput, StepFailed, Warehouse
-from martkit.streaming.balances import close_daily_positions, feed_balance_mart, repair_arriving_balances
-from martkit.streaming.clients import keep_latest_versions
-from martkit.streaming.loans import load_deal_files, maintain_loan_mart
+from martkit.streaming.balances import (
+    REPAIRED_BALANCES,
+    close_daily_positions,
+    feed_balance_mart,
+    repair_arriving_balances,
+)
+from martkit.streaming.clients import LATEST_CLIENTS, keep_latest_versions
+from martkit.streaming.loans import STREAMED_MART, load_deal_files, maintain_loan_mart
 from martkit.streaming.runner import Feed
 from martkit.tables import BALANCE, SOURCE_TABLES, TABLE_OF_FILE
 
@@ -37,6 +42,7 @@ LOADS = {
 }
 STEPS = {
     "repair-client-validity": clients.repair_client_validity,
+    "restore-purged-clients": clients.restore_purged_clients,
     "validate-holidays": loans.validate_holidays,
     "refresh-loan-mart": loans.refresh_mart,
     "refresh-loan-months": loans.refresh_months,
@@ -49,6 +55,9 @@ STEPS = {
     "repair-currency-codes": balances.repair_currency_codes,
     "refresh-balance-mart": balances.refresh_mart,
     "refresh-balance-days": balances.refresh_touched_days,
+    "fold-client-versions": LATEST_CLIENTS.fold,
+    "fold-loan-mart": STREAMED_MART.fold,
+    "fold-balance-repair": REPAIRED_BALANCES.fold,
 }
 STREAMS = {
     "client-versions": keep_latest_versions,
@@ -77,18 +86,23 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _nightly(args) -> dict:
     """Run the client, loan and balance jobs."""
-    report = nightly.run_nightly(_warehouse(args), args.inbox, args.cleanup, args.run_id)
+    report = nightly.run_nightly(_warehouse(args), args.inbox, args.cleanup, args.run_id, dict(args.key))
     return report.figures | {"failed_jobs": sorted(report.failures)}
 
 
 def _clients(args) -> dict:
     """Rid the client table of repeated version keys."""
-    return asdict(clients.clean_clients(_warehouse(args), args.cleanup))
+    return asdict(clients.clean_clients(_warehouse(args), args.cleanup, args.keep_previous))
 
 
 def _loans(args) -> dict:
     """Load deal and product files and bring the loan mart up to date."""
-    return asdict(loans.run_loan_job(_warehouse(args), args.inbox, threshold=args.threshold, top_up=args.top_up))
+    options = {"conflict_keys": dict(args.key), "threshold": args.threshold, "top_up": args.top_up}
+    if not args.report:
+        return asdict(loans.run_loan_job(_warehouse(args), args.inbox, **options))
+    report = loans.attempt_loan_job(_warehouse(args), args.inbox, **options)
+    report.write.parquet(args.report)
+    return {"failed_jobs": [] if report.where("status = 'absent'").isEmpty() else ["loans"]}
 
 
 def _balances(args) -> dict:
@@ -105,7 +119,13 @@ def _load(args) -> dict:
 
 def _revise(args) -> None:
     """Load deal and product files, apply only their effect to the loan mart and publish the change set."""
-    loans.load_and_revise_mart(_warehouse(args), args.inbox)
+    loans.load_and_revise_mart(_warehouse(args), args.inbox, dict(args.key))
+
+
+def _deliver(args) -> None:
+    """Append balances, repair around them, apply only their effect to the balance mart and publish the change set."""
+    warehouse = _warehouse(args)
+    balances.deliver_and_revise_mart(warehouse, warehouse.spark.read.parquet(args.rows))
 
 
 def _faults(args) -> None:
@@ -134,7 +154,7 @@ def _step(args) -> None:
 
 def _stream(args) -> None:
     """Run a streaming job on Parquet files that arrive in INBOX/TABLE."""
-    feed = Feed(args.inbox, args.checkpoint, args.interval, args.max_files)
+    feed = Feed(args.inbox, args.checkpoint, args.interval, args.max_files, args.fold_every)
     STREAMS[args.name](_warehouse(args), feed).awaitTermination()
 
 
@@ -144,7 +164,7 @@ def _compact(args) -> None:
     with warehouse.step(f"compact {args.table}") as step:
         table = warehouse.as_stored(Table(args.table, columns(), starts_empty=True))
         if not table.columns:
-            raise MissingInput(f"the warehouse has no rows of {args.table}")
+            raise MissingInput(f"the warehouse has no rows of {args.table}", args.table)
         step.replace(table, warehouse.read(table))
 
 
@@ -187,11 +207,16 @@ def _table_and_place(text: str) -> tuple[str, str]:
     return table, place
 
 
+def _table_and_columns(text: str) -> tuple[str, list[str]]:
+    table, names = text.split("=", 1)
+    return table, [name for name in names.split(",") if name]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martkit", description=__doc__)
     parser.add_argument("--cores", type=int, help="run on this machine, with settings for small data")
     commands = parser.add_subparsers(required=True)
-    store, folder, cleanup, run = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    store, folder, cleanup, run, keys = (argparse.ArgumentParser(add_help=False) for _ in range(5))
 
     where = store.add_mutually_exclusive_group(required=True)
     where.add_argument("--warehouse", help="the folder that jobs write their tables to")
@@ -213,6 +238,14 @@ def _parser() -> argparse.ArgumentParser:
         help="delete each client with a repeated key, or only its surplus rows",
     )
     run.add_argument("--run-id", help="a name for the run; repeating a finished one changes no balance")
+    keys.add_argument(
+        "--key",
+        action="append",
+        default=[],
+        type=_table_and_columns,
+        metavar="TABLE=COLUMN,...",
+        help="the columns by which a delivered record collides with a stored row; with none, nothing collides",
+    )
 
     def add(command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         summary = command.__doc__
@@ -220,16 +253,19 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(_nightly, store, folder, cleanup, run)
-    add(_clients, store, cleanup)
-    loan = add(_loans, store, folder)
+    add(_nightly, store, folder, cleanup, run, keys)
+    client = add(_clients, store, cleanup)
+    client.add_argument("--keep-previous", action="store_true", help="store the table as it was before a purge")
+    loan = add(_loans, store, folder, keys)
+    loan.add_argument("--report", help="a new Parquet folder for a report on every file, absent input and table")
     loan.add_argument("--threshold", type=float, default=FULL_RELOAD_SHARE, help="the missing share for a full load")
     loan.add_argument("--top-up", action="store_true", help="only append rows when few are missing")
     add(_balances, store, run)
     load = add(_load, store, folder)
     load.add_argument("file", choices=TABLE_OF_FILE)
     load.add_argument("--how", choices=LOADS, default="if-absent")
-    add(_revise, store, folder)
+    add(_revise, store, folder, keys)
+    add(_deliver, store).add_argument("rows", help="the Parquet location of the delivery")
     add(_faults, store, folder)
     add(_merge, store).add_argument("rows", help="the Parquet location of the delivery")
     append = add(_append, store)

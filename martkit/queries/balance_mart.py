@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martkit.jobs import balances
 from martkit.plans import balance_mart, balance_series
 from martkit.queries.exports import read_all, trial_warehouse
-from martkit.tables import ACCOUNT, BALANCE, BALANCE_MART, CURRENCY
+from martkit.tables import ACCOUNT, BALANCE, BALANCE_MART, CURRENCY, MOMENT
 
 
 def balance_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,17 @@ def balance_mart_incremental_refresh(spark: SparkSession, data_dir: str, last_fi
     return warehouse.read(BALANCE_MART).withColumn("rewritten", F.expr(f"({touched}) IS TRUE"))
 
 
+def balance_mart_change_set(spark: SparkSession, data_dir: str, last_filled: str = "2024-03-01") -> DataFrame:
+    """The rows that the balances loaded since ``last_filled``, and their repairs, add to the mart or withdraw."""
+    warehouse = trial_warehouse(spark, data_dir, with_marts=False)
+    rows, earlier = warehouse.read(BALANCE), F.col("loaded_at") < F.lit(last_filled).cast(MOMENT)
+    with warehouse.step("store the earlier balances") as step:
+        step.replace(BALANCE, rows.where(earlier))
+    balances.run_balance_job(warehouse)
+    balances.deliver_and_revise_mart(warehouse, rows.where(~earlier))
+    return warehouse.read(balances.MART_CHANGES).drop("load_no")
+
+
 def balance_mart_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account-days that the old mart lacks, and how many of their rows no rebuild will bring in."""
     return balance_mart.missing_keys(*read_all(spark, data_dir, BALANCE, ACCOUNT, BALANCE_MART))

@@ -17,6 +17,15 @@ SELECT *, EXISTS (FROM rd_account_balance WHERE loaded_at >= '2024-03-01'
                   AND effective_date IS NOT DISTINCT FROM m.effective_date) AS rewritten
 FROM ({BALANCE_MART_FULL_REFRESH}) m"""
 
+BALANCE_MART_CHANGE_SET = f"""
+WITH earlier AS {shared.both_repairs("(FROM rd_account_balance WHERE loaded_at < '2024-03-01')")},
+delivered AS (FROM rd_account_balance WHERE loaded_at >= '2024-03-01'),
+later AS {shared.both_repairs("(FROM earlier UNION ALL FROM delivered)")}
+SELECT * EXCLUDE (sign), sum(sign)::BIGINT AS row_change
+FROM (SELECT *, 1 AS sign FROM {shared.balance_mart("later")}
+      UNION ALL SELECT *, -1 FROM {shared.balance_mart("earlier")})
+GROUP BY ALL HAVING sum(sign) != 0"""
+
 BALANCE_MART_MISSING_KEYS = f"""
 SELECT account_rk, effective_date, count(*) AS missing_count,
        count(*) FILTER (NOT {_COMPLETE}) AS null_amount_count

@@ -1,9 +1,11 @@
 """Client versions: duplicates, clean-ups, history and identity."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martkit.jobs.clients import clean_clients, repair_client_validity
+from martkit.jobs.clients import clean_clients, repair_client_validity, restore_purged_clients, set_aside
 from martkit.operators import dedup
+from martkit.operators.skew import lookup_join
 from martkit.plans import clients, linkage
 from martkit.queries.exports import read, read_all, trial_warehouse
 from martkit.tables import CLIENT, DEAL, VALID_TO
@@ -16,6 +18,15 @@ def client_cleanup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(CLIENT)
 
 
+def client_purge_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client table after a purge and then the return of the sound versions, which are marked ``restored``."""
+    warehouse = trial_warehouse(spark, data_dir)
+    clean_clients(warehouse, "purge", keep_previous=True)
+    restore_purged_clients(warehouse)
+    purged = warehouse.read(set_aside()).select("client_rk", F.lit(True).alias("restored")).distinct()
+    return lookup_join(warehouse.read(CLIENT), purged, ["client_rk"]).fillna({"restored": False})
+
+
 def client_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client table after keeping only the latest-ending row of each key, so no client is lost."""
     warehouse = trial_warehouse(spark, data_dir)

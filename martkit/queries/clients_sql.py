@@ -9,6 +9,12 @@ WHERE duplicate_count >= 2"""
 
 CLIENT_CLEANUP_JOB = f"SELECT * FROM dm_client ANTI JOIN ({CLIENT_DUPLICATE_KEYS}) USING (client_rk)"
 
+CLIENT_PURGE_RESTORE = f"""
+SELECT *, false AS restored FROM ({CLIENT_CLEANUP_JOB})
+UNION ALL
+SELECT *, true FROM dm_client SEMI JOIN ({CLIENT_DUPLICATE_KEYS}) USING (client_rk)
+QUALIFY count(*) OVER (PARTITION BY client_rk, effective_from_date) = 1"""
+
 LATEST_CLIENT_ROWS = f"""
 SELECT *, count(*) OVER (PARTITION BY client_rk, effective_from_date) AS rows_seen FROM dm_client
 QUALIFY row_number() OVER (PARTITION BY client_rk, effective_from_date

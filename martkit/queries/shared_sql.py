@@ -52,8 +52,12 @@ SELECT b.* REPLACE (coalesce(fix, {amount}) AS {amount}) FROM b LEFT JOIN (
     GROUP BY ALL) USING (account_rk, effective_date))"""
 
 
+def both_repairs(balances: str) -> str:
+    return repair(repair(balances, "account_in_sum", "account_out_sum", -1), "account_out_sum", "account_in_sum", 1)
+
+
 OPENINGS_REPAIRED = repair("(FROM rd_account_balance)", "account_in_sum", "account_out_sum", -1)
-BOTH_REPAIRED = repair(OPENINGS_REPAIRED, "account_out_sum", "account_in_sum", 1)
+BOTH_REPAIRED = both_repairs("(FROM rd_account_balance)")
 
 
 def balance_mart(balances: str) -> str:

@@ -1,12 +1,16 @@
 """What the jobs do beyond their results: what they leave unwritten, and how they fail and resume."""
 
+import os
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from martkit.jobs import balances, clients, file_loads, loans, nightly
+from martkit.operators import skew
+from martkit.plans.balance_mart import missing_count
 from martkit.plans.loan_mart import loan_mart
+from martkit.plans.portfolio import monthly_movement
 from martkit.queries import balance_mart_sql, balances_sql, clients_sql, exports, loan_mart_sql, warehouse_sql
 from martkit.sources.parquet import ParquetWarehouse
 from martkit.sources.table import Table, columns
@@ -18,6 +22,7 @@ from martkit.tables import (
     CLIENT,
     CURRENCY,
     DEAL,
+    DEAL_FILE,
     DELIVERED_FILES,
     HOLIDAY,
     LOAN_MART,
@@ -25,9 +30,10 @@ from martkit.tables import (
     PRODUCT,
     PRODUCT_FILE,
     SOURCE_TABLES,
+    STILL_OPEN,
     TEXT,
 )
-from tests.support import assert_matches_sql, bag, day, frame, warehouse_of
+from tests.support import assert_matches_sql, bag, day, frame, settings, warehouse_of
 
 
 def product_file(file_id: int, *records: str) -> tuple:
@@ -49,6 +55,23 @@ def test_a_clean_client_table_is_not_written(spark, tmp_path):
     assert not (tmp_path / "warehouse").exists()
 
 
+def test_a_purge_that_would_delete_nothing_writes_nothing(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path, {CLIENT: [(None, day(1, 1)), (None, day(1, 1)), (1, day(1, 1))]})
+    assert clients.clean_clients(warehouse, "purge") == clients.CleanupReport(duplicate_groups=1, client_rows=3)
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_restoring_accounts_for_every_purged_row_once(spark, any_warehouse):
+    repeated, sound = [(1, None, day(1, 1)), (1, None, day(2, 2)), (2, day(1, 1), None)], [(1, day(3, 3), None)]
+    with any_warehouse.step("fill") as step:
+        step.append(CLIENT, frame(spark, CLIENT, [*repeated, repeated[2], *sound, (3,)]))
+    for _ in range(2):
+        clients.clean_clients(any_warehouse, "purge", keep_previous=True)
+        clients.restore_purged_clients(any_warehouse)
+        assert bag(any_warehouse.read(CLIENT), *CLIENT.columns[:3]) == Counter([*sound, (3, None, None)])
+        assert bag(any_warehouse.read(clients.set_aside()), *CLIENT.columns[:3]) == Counter([*repeated, repeated[2]])
+
+
 def test_the_client_table_may_have_other_columns(spark, any_warehouse):
     own = Table(CLIENT.name, columns(**CLIENT.types(*CLIENT.columns[:3]), branch=TEXT))
     rows = [(1, day(1, 1), day(2, 2), "old"), (1, day(1, 1), day(3, 3), "new")]
@@ -95,6 +118,66 @@ def test_the_strategy_decides_what_the_loan_job_writes(spark, tmp_path, deals, t
     assert (warehouse.locations["loan_mart"] in warehouse.folders(LOAN_MART)) == (written < deals)
 
 
+def test_a_plain_folder_loads_like_the_table_of_its_files(spark, messy_dir, tmp_path):
+    from_table, from_folder = (exports.trial_warehouse(spark, messy_dir) for _ in range(2))
+    files, paths = from_table.read(DELIVERED_FILES), {}
+    for turn, file in enumerate(files.orderBy("received_at", "file_id").collect()):
+        path = paths[file.file_id] = tmp_path / str(file.file_id) / file.file_name
+        path.parent.mkdir()
+        path.write_bytes(file.file_bytes)
+        os.utime(path, (turn, turn))
+    assert loans.run_loan_job(from_folder, str(tmp_path)) == loans.run_loan_job(from_table, files)
+    for table in (DEAL, PRODUCT, LOAN_MART):
+        assert bag(from_folder.read(table)) == bag(from_table.read(table))
+
+    verdict = ("encoding", "status", "rows_inserted", "rows_skipped")
+    for journal in map(file_loads.journal_of, (DEAL, PRODUCT)):
+        entries = bag(from_table.read(journal), "file_id", *verdict)
+        by_path = Counter((f"file:{paths[file_id]}", *rest) for file_id, *rest in entries)
+        assert bag(from_folder.read(journal), "path", *verdict) == by_path
+    deal_statuses = bag(from_table.read(file_loads.journal_of(DEAL)), "file_id", "status")
+    assert {status for file_id, status in deal_statuses if not paths[file_id].stat().st_size} == {"missing_column"}
+
+
+def test_deals_stay_under_their_conflict_key_if_the_product_file_is_absent(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path, {DEAL: [deal(1, day(1, 1))], HOLIDAY: [], PRODUCT: []})
+    folder, keys = tmp_path / "inbox", {DEAL.name: ["deal_rk"]}
+    (folder / "north").mkdir(parents=True)
+    records = [f"{key},,,,,,,,,,2023-05-05,," for key in (1, 2)]
+    (folder / "north" / DEAL_FILE).write_text("\n".join([",".join(DEAL.columns), *records]))
+    assert set(bag(loans.attempt_loan_job(warehouse, str(folder), conflict_keys=keys))) == {
+        ("north/deal_info.csv", "ok", 2),
+        (PRODUCT_FILE, "absent", 0),
+        ("rd_deal", "changed", 2),
+        ("rd_product", "unchanged", 0),
+        ("loan_mart", "unchanged", 0),
+    }
+
+    (folder / PRODUCT_FILE).touch()
+    assert set(bag(loans.attempt_loan_job(warehouse, str(folder), conflict_keys=keys))) == {
+        (PRODUCT_FILE, "missing_column", 0),
+        ("rd_deal", "unchanged", 2),
+        ("rd_product", "unchanged", 0),
+        ("loan_mart", "changed", 2),
+    }
+
+
+def test_deals_stay_if_the_product_table_is_absent(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path, {DEAL: []})
+    content = f"{','.join(DEAL.columns)}\n1,,,,,,,,,,,,".encode()
+    with pytest.raises(StepFailed, match="load products"):
+        loans.run_loan_job(warehouse, frame(spark, DELIVERED_FILES, [(1, DEAL_FILE, datetime(2024, 3, 1), content)]))
+    assert bag(warehouse.read(DEAL), "deal_rk") == Counter([(1,)])
+
+
+def test_the_loan_book_moves_in_every_month_of_the_data(spark):
+    versions = [(date(2020, 5, 9), date(2025, 7, 31)), (date(2022, 1, 1), STILL_OPEN), (date(2022, 1, 1), date.max)]
+    deals = [deal(key, start) | {"effective_to_date": end} for key, (start, end) in enumerate(versions)]
+    assert bag(monthly_movement(frame(spark, DEAL, deals)), "month_end", "new_deals", "closed_deals") == Counter(
+        [(date(2020, 5, 31), 1, 0), (date(2022, 1, 31), 2, 0), (date(2025, 8, 31), 0, 1)]
+    )
+
+
 def test_months_that_lack_nothing_are_not_rewritten(spark, tmp_path):
     held = [deal(1, day(1, 5)), *[deal(key, day(2, 5)) for key in range(5)], deal(99, day(3, 5))]
     source = [*held[:-1], deal(7, day(2, 6)), deal(8, day(3, 6)), deal(None, None)]
@@ -158,6 +241,36 @@ def test_a_new_balance_run_finishes_the_old_one_and_then_repairs_the_new_rows(sp
     assert amounts == Counter({(0, 5): 2, (5, 9): 1, (9, 1): 1})
 
 
+def test_the_balance_job_seeks_hot_keys_twice_and_its_audit_never(spark, sample_dir, monkeypatch):
+    warehouse, searches, search = exports.trial_warehouse(spark, sample_dir), [], skew.frequent_values
+    monkeypatch.setattr(skew, "frequent_values", lambda *arguments: searches.append(1) or search(*arguments))
+    # As on a cluster, only the currency dictionary is small enough to broadcast.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        missing_count(*map(warehouse.read, (BALANCE, ACCOUNT, BALANCE_MART))).collect()
+        assert not searches
+        balances.run_balance_job(warehouse)
+    assert len(searches) == 2
+
+
+def test_a_revised_balance_mart_equals_a_rebuilt_one(spark, messy_dir):
+    revised, rebuilt = (exports.trial_warehouse(spark, messy_dir) for _ in range(2))
+    rows = revised.read(BALANCE)
+    delivery = rows.where("loaded_at >= '2024-03-01'")
+    for warehouse in (revised, rebuilt):
+        with warehouse.step("hold back the delivery") as step:
+            step.replace(BALANCE, rows.where("loaded_at < '2024-03-01'"))
+        balances.run_balance_job(warehouse)
+    balances.store_balances_by_day(revised)
+    oldest_day = revised.folders(BALANCE)[1]
+    balances.deliver_and_revise_mart(revised, delivery)
+    with rebuilt.step("deliver") as step:
+        step.append(BALANCE, delivery)
+    balances.run_balance_job(rebuilt)
+    for table in (BALANCE, BALANCE_MART):
+        assert bag(revised.read(table)) == bag(rebuilt.read(table))
+    assert oldest_day in revised.folders(BALANCE)
+
+
 def test_the_balance_job_needs_no_arrival_times(spark, any_warehouse):
     bare = Table(BALANCE.name, columns(**BALANCE.types(*BALANCE.columns[:4])))
     with any_warehouse.step("fill") as step:
