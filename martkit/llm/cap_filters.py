@@ -31,7 +31,8 @@ class ProductCodes:
 
         trial, offset = _unit(random.normal(size=(2, _TRIAL_PAIRS, self.dimension)))
         offset = _unit(offset - trial * (offset * trial).sum(axis=1, keepdims=True))
-        passed = [self.decode(side, self.codes[0]) for side in (trial, cosine * trial + (1 - cosine**2) ** 0.5 * offset)]
+        near = cosine * trial + (1 - cosine**2) ** 0.5 * offset
+        passed = [self.decode(side, self.codes[0]) for side in (trial, near)]
         met = len({row for row, _ in set(zip(*passed[0])) & set(zip(*passed[1]))})
         # Two standard errors less, so that a lucky trial doesn't cost recall.
         per_code = max(met - 2 * met**0.5, 1) / _TRIAL_PAIRS

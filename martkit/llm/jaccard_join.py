@@ -6,7 +6,7 @@ set relations in exact set similarity join", 2017):
 1. Shingles are ordered from rare to common. Two linked sets share several of their first ones, their
    prefix, so a document whose prefix is hardly shared at all is finished.
 2. A set that links with a central neighbour joins that neighbour's family, and is kept as its
-   difference from it. A family is connected already, so its members are never compared with each other.
+   difference from it. A family is connected already, so grouping never compares its members.
 3. Index lists are cut into blocks of one set size, sorted by position. A probe skips the blocks, and
    the ends of blocks, that lie too late in their sets to reach the overlap it needs.
 4. The overlap of two families' bases is computed once. The answers of all their members are derived
@@ -44,6 +44,7 @@ _MEMBER_WEIGHT = 64
 # A token is a shingle's frequency level followed by its hash, so tokens sort from rare to common.
 _LEVELS, _HASH_BITS = 1 << 11, 52
 _VOTES = 5
+_LINKS_PER_BATCH = 100_000
 
 
 @settled
@@ -59,18 +60,13 @@ def near_duplicate_groups(
     A shorter text is one shingle. A null or blank text has none and links with nothing. Rows without
     an id are left out, of rows that share an id the greatest text counts, and other columns are ignored.
     """
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("the threshold must lie in (0, 1] and the width be positive")
-    texts, bound = identified_texts(docs), _Bound(threshold)
-    described = stage(_describe(texts, _Tokens(texts, width, sketch_cells), bound))
-    sets = stage(
-        described.where(F.isnotnull("digest"))
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("node"), *[F.first(name).alias(name) for name in ("tokens", "keys", "centrality")])
-    )
-    members = stage(_form_families(sets, bound))
-    family_links = _link_families(stage(_candidate_families(members, bound)), sets, members, bound)
-    components = least_reachable(members.select("node", "family").union(family_links))
+    bound = _Bound(threshold)
+    described, sets, members = _prepare(docs, width, bound, sketch_cells)
+    close = stage(_compare_bases(stage(_candidate_families(members, bound)), sets, members, bound))
+    links = members.select("node", "family").union(close.where(F.col("shortfall") <= 0).select("a", "b"))
+    if not (undecided := close.where(F.col("shortfall") > 0)).isEmpty():
+        links = links.union(_derive_links(undecided, members, bound, one_is_enough=True).drop("similarity"))
+    components = least_reachable(links)
 
     labels = sets.select("digest", "node").join(components, "node", "left")
     documents = described.select("doc_id", "n_shingles", "digest")
@@ -79,10 +75,29 @@ def near_duplicate_groups(
     return everyone.select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
 
 
+@settled
+def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8, sketch_cells: int = 1 << 22) -> DataFrame:
+    """``(doc_id, other_id, similarity)``, the lesser id first: the links behind ``near_duplicate_groups``.
+
+    Documents with equal sets are represented by the least of their ids, and each of the others is paired
+    with that one only. Every link between different sets is listed, so the result itself grows with the
+    square of a group of near copies. Odd rows are treated as in ``near_duplicate_groups``.
+    """
+    bound = _Bound(threshold)
+    described, sets, members = _prepare(docs, width, bound, sketch_cells)
+    with_followers = members.where(F.col("node") != F.col("family")).select("family", "family").distinct()
+    candidates = stage(_candidate_families(members, bound).union(with_followers))
+    links = _derive_links(stage(_compare_bases(candidates, sets, members, bound)), members, bound, one_is_enough=False)
+    copies = lookup_join(described.select("doc_id", "digest").dropna(), sets.select("digest", "node"), ["digest"])
+    return links.union(copies.where(F.col("node") != F.col("doc_id")).select("node", "doc_id", F.lit(1.0)))
+
+
 class _Bound:
     """What a similarity threshold implies, in whole numbers. Sizes may be arrays or columns."""
 
     def __init__(self, threshold: float):
+        if not 0 < threshold <= 1:
+            raise ValueError("the threshold must lie above 0 and not above 1")
         self.part, self.whole = Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio()
 
     def links(self, overlap, size_a, size_b):
@@ -126,6 +141,20 @@ def _size(array: Column | str) -> Column:
     return F.array_size(array).cast("long")
 
 
+def _prepare(docs: DataFrame, width: int, bound: _Bound, sketch_cells: int) -> tuple[DataFrame, ...]:
+    """Three stored tables: all documents, the distinct sets that may link, and those as members of families."""
+    if width < 1:
+        raise ValueError("a shingle needs at least one word")
+    texts = identified_texts(docs)
+    described = stage(_describe(texts, _Tokens(texts, width, sketch_cells), bound))
+    sets = stage(
+        described.where(F.isnotnull("digest"))
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("node"), *[F.first(name).alias(name) for name in ("tokens", "keys", "centrality")])
+    )
+    return described, sets, stage(_form_families(sets, bound))
+
+
 def _describe(texts: DataFrame, tokens_of: _Tokens, bound: _Bound) -> DataFrame:
     """Each document's set size and, only if it shares enough of its prefix, its set."""
 
@@ -214,8 +243,8 @@ def _candidate_families(members: DataFrame, bound: _Bound) -> DataFrame:
     )
 
 
-def _link_families(candidates: DataFrame, sets: DataFrame, members: DataFrame, bound: _Bound) -> DataFrame:
-    """The candidate pairs in which a member of one family links with a member of the other."""
+def _compare_bases(candidates: DataFrame, sets: DataFrame, members: DataFrame, bound: _Bound) -> DataFrame:
+    """The candidate pairs whose members may link, with the ``shortfall`` of their bases from linking themselves."""
     weight = _size("added") + _size("removed") + _MEMBER_WEIGHT
     spreads = members.groupBy(F.col("family").alias("node")).agg(
         F.max(_size("added") * bound.whole + _size("removed") * bound.part).alias("reach"),
@@ -230,20 +259,33 @@ def _link_families(candidates: DataFrame, sets: DataFrame, members: DataFrame, b
     # A member can gain on the threshold at most its family's reach, so most pairs end with the bases.
     overlap, sizes = _size(F.array_intersect("base_a", "base_b")), _size("base_a") + _size("base_b")
     measured = bases.withColumn("shortfall", sizes * bound.part - overlap * (bound.whole + bound.part))
-    close = stage(measured.where(F.col("shortfall") <= F.col("reach_a") + F.col("reach_b")))
-    linked, undecided = close.where(F.col("shortfall") <= 0).select("a", "b"), close.where(F.col("shortfall") > 0)
-    if undecided.isEmpty():
-        return linked
+    return measured.where(F.col("shortfall") <= F.col("reach_a") + F.col("reach_b"))
 
-    def derive(batch):
-        rows = zip(batch["base_a"], batch["members_a"], batch["base_b"], batch["members_b"])
-        found = [_any_link(_Block(*row[:2]), _Block(*row[2:]), bound) for row in rows]
-        yield batch["a"].filter(found), batch["b"].filter(found)
 
-    wanted = undecided.select("a", "blocks_a").union(undecided.select("b", "blocks_b")).toDF("group", "blocks")
+def _derive_links(close: DataFrame, members: DataFrame, bound: _Bound, one_is_enough: bool) -> DataFrame:
+    """The links between the members of ``close`` families. One per pair of blocks is enough to connect them."""
+
+    def derive(batch):
+        found, held = [], 0
+        for row in batch.select(["a", "b", "base_a", "members_a", "base_b", "members_b"]).to_struct_array():
+            a, b = _Block(row["base_a"], row["members_a"]), _Block(row["base_b"], row["members_b"])
+            overlaps = _overlaps(a, b)
+            linked = bound.links(overlaps, a.sizes[:, None], b.sizes)
+            if row["a"] == row["b"]:
+                linked &= a.nodes[:, None] < b.nodes
+            x, y = np.argwhere(linked)[: 1 if one_is_enough else None].T
+            similarity = overlaps[x, y] / (a.sizes[x] + b.sizes[y] - overlaps[x, y])
+            found.append((*np.sort([a.nodes[x], b.nodes[y]], axis=0), similarity))
+            if (held := held + len(x)) > _LINKS_PER_BATCH:
+                yield list(map(np.concatenate, zip(*found)))
+                found, held = [], 0
+        if found:
+            yield list(map(np.concatenate, zip(*found)))
+
+    wanted = close.select("a", "blocks_a").union(close.select("b", "blocks_b")).toDF("group", "blocks")
     differences = members.select(F.col("family").alias("group"), "node", "added", "removed")
-    blocks = paired_blocks(undecided.select("a", "b", "base_a", "base_b"), differences, wanted.distinct())
-    return linked.union(map_batches(blocks, derive, "a long, b long"))
+    blocks = paired_blocks(close.select("a", "b", "base_a", "base_b"), differences, wanted.distinct())
+    return map_batches(blocks, derive, "doc_id long, other_id long, similarity double")
 
 
 class _Block:
@@ -251,7 +293,7 @@ class _Block:
 
     def __init__(self, base: pa.ListScalar, members: pa.ListScalar):
         added, removed = (Ragged.from_arrow(members.values.field(name)) for name in ("added", "removed"))
-        self.base = base.values.to_numpy()
+        self.base, self.nodes = base.values.to_numpy(), members.values.field("node").to_numpy()
         self.sizes = len(self.base) + added.sizes - removed.sizes
         self.tokens = np.concatenate([added.values, removed.values])
         self.members = np.concatenate([added.owners, removed.owners])
@@ -268,7 +310,7 @@ class _Block:
         return signs
 
 
-def _any_link(a: _Block, b: _Block, bound: _Bound) -> bool:
+def _overlaps(a: _Block, b: _Block) -> np.ndarray:
     """Derive all overlaps from that of the bases: (A + x) · (B + y) = A · B + x · B + A · y + x · y."""
     of_bases = len(np.intersect1d(a.base, b.base, assume_unique=True))
     overlaps = of_bases + a.gains(b.base)[:, None] + b.gains(a.base)
@@ -276,4 +318,4 @@ def _any_link(a: _Block, b: _Block, bound: _Bound) -> bool:
     for first in range(0, len(changed_in_both), 4096):
         tokens = changed_in_both[first : first + 4096]
         overlaps = overlaps + a.matrix(tokens) @ b.matrix(tokens).T
-    return bool(bound.links(overlaps.astype(np.int64), a.sizes[:, None], b.sizes).any())
+    return overlaps.astype(np.int64)

@@ -94,13 +94,13 @@ def score_quality(docs: DataFrame, classifier: TextClassifier, host: Column, pat
     A null text is empty. A null host or path is a site or section like any other, rows are scored
     whatever their ids, repeats count each time, and other columns are ignored.
     """
-    judged = docs.select("doc_id", host.alias("host"), path.alias("path"), classifier.evidence("text").alias("ratio"))
+    weighed = docs.select("doc_id", host.alias("host"), path.alias("path"), classifier.evidence("text").alias("ratio"))
     prior_odds = math.log(classifier.prior / (1 - classifier.prior))
-    judged = stage(judged.withColumn("text_score", _probability(F.col("ratio") + prior_odds)))
+    weighed = stage(weighed.withColumn("text_score", _probability(F.col("ratio") + prior_odds)))
 
     own = F.col("text_score")
     totals = F.count("*").alias("n"), F.sum(own).alias("good"), F.sum(own**2).alias("squares")
-    paths = stage(judged.groupBy("host", "path").agg(*totals))
+    paths = stage(weighed.groupBy("host", "path").agg(*totals))
     hosts = stage(
         paths.groupBy("host").agg(
             F.sum("n").alias("host_n"),
@@ -114,7 +114,7 @@ def score_quality(docs: DataFrame, classifier: TextClassifier, host: Column, pat
     overall, host_weight, path_weight = _fit_priors(hosts)
 
     sites = lookup_join(paths.drop("squares"), hosts.select("host", "host_n", "host_good"), ["host"], nulls_equal=True)
-    rows = lookup_join(judged, stage(sites), ["host", "path"], nulls_equal=True)
+    rows = lookup_join(weighed, stage(sites), ["host", "path"], nulls_equal=True)
     host_share = (F.col("host_good") - own + host_weight * overall) / (F.col("host_n") - 1 + host_weight)
     path_share = (F.col("good") - own + path_weight * host_share) / (F.col("n") - 1 + path_weight)
     rows = rows.withColumn("site_prior", F.greatest(F.least(path_share, F.lit(1 - _LEAST_SHARE)), F.lit(_LEAST_SHARE)))

@@ -67,13 +67,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, key_bytes: int = KEY_BYTE
             yield rows["doc_id"], chunk.sizes, spans, kept.to_binary()
 
     texts = identified_texts(docs)
-    judged = one_row_per_id(texts).join(_judge_windows(texts, length, key_bytes), "doc_id", "left")
+    marked = one_row_per_id(texts).join(_mark_windows(texts, length, key_bytes), "doc_id", "left")
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return map_batches(judged, cut_out, schema)
+    return map_batches(marked, cut_out, schema)
 
 
 @settled
-def _judge_windows(texts: DataFrame, length: int, key_bytes: int) -> DataFrame:
+def _mark_windows(texts: DataFrame, length: int, key_bytes: int) -> DataFrame:
     """Per document, the spans of windows that are ``suspect`` and those among them that occur ``first``."""
     gram, *longer_grams = sorted({max(length // 3 - 1, 1), length - length // 6, length})
 

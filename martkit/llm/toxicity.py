@@ -35,7 +35,7 @@ AFFIXES = (4, 6, 7, -6)
 
 _EVIDENCE_CELLS, _WORD_CELLS, _TRIGRAM_CELLS = 1 << 21, 1 << 12, 1 << 12
 _EMBEDDING, _HIDDEN = 4, 12
-_ROUNDS, _STEPS_PER_ROUND, _TRAINING_BATCH, _SCORING_BATCH = 3, 40, 128, 512
+_EPOCHS, _STEPS_PER_EPOCH, _TRAINING_BATCH, _SCORING_BATCH = 3, 40, 128, 512
 
 # A feature counts as seen in this many more documents, split between the classes like the sample.
 _SMOOTHING = 10.0
@@ -164,9 +164,9 @@ class _Network:
         word_cells, trigram_cells, windows = texts.word_cells(), texts.trigram_cells(), texts.windows
         classes = [np.flatnonzero((toxic == label) & (windows.sizes > 0)) for label in (0, 1)]
         logits = windows.with_values(evidence.max(axis=1)[texts.places(slice(None))[0]].max(axis=0))
-        for _ in range(_ROUNDS):
+        for _ in range(_EPOCHS):
             highest = np.lexsort((logits.values, logits.owners))[windows.offsets[1:] - 1]
-            for _ in range(_STEPS_PER_ROUND):
+            for _ in range(_STEPS_PER_EPOCH):
                 batch = np.concatenate([random.choice(rows, _TRAINING_BATCH // 2) for rows in classes])
                 # Every window of a clean text is clean, so half of those are drawn freely.
                 drawn = windows.starts[batch] + random.integers(windows.sizes[batch])

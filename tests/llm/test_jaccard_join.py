@@ -6,17 +6,18 @@ from itertools import combinations
 import pytest
 
 from martkit.llm import jaccard_join
-from martkit.llm.jaccard_join import near_duplicate_groups
+from martkit.llm.jaccard_join import near_duplicate_groups, similar_pairs
 from tests.llm.support import ODD_TEXTS, Writer, documents, least_of_component, spy_on
 from tests.support import bag
 
 
-def by_all_pairs(texts: list, width: int, threshold: str) -> Counter:
-    def shingle_set(text) -> set:
-        words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
+def shingle_set(text: str | None, width: int) -> frozenset:
+    words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
+    return frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words))))
+
 
-    sets = list(enumerate(map(shingle_set, texts)))
+def by_all_pairs(texts: list, width: int, threshold: str) -> Counter:
+    sets = [(i, shingle_set(text, width)) for i, text in enumerate(texts)]
     share = Fraction(threshold)
     links = [(i, j) for (i, a), (j, b) in combinations(sets, 2) if a & b and len(a & b) >= share * len(a | b)]
     least = least_of_component(range(len(texts)), links)
@@ -50,6 +51,18 @@ def test_tiny_blocks_a_useless_sketch_and_no_broadcasts_change_nothing(spark, wi
     assert derived[0] > 0
 
 
+def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MEMBER_BLOCK_WEIGHT", 300)
+    texts, first_holders, expected = [*drifting_texts(7), *ODD_TEXTS], {}, []
+    for i, found in enumerate(shingle_set(text, 2) for text in texts):
+        if found and first_holders.setdefault(found, i) != i:
+            expected.append((first_holders[found], i, 1.0))
+    for (a, i), (b, j) in combinations(first_holders.items(), 2):
+        if 4 * len(a & b) >= 3 * len(a | b):
+            expected.append((i, j, len(a & b) / len(a | b)))
+    assert bag(similar_pairs(documents(spark, texts), width=2, threshold=0.75)) == Counter(expected)
+
+
 def test_a_third_of_all_rows_as_near_copies_or_boilerplate_makes_few_pairs(spark, monkeypatch):
     writer = Writer(3)
     original, boilerplate = writer.text(200), writer.text(70)
@@ -71,4 +84,4 @@ def test_odd_ids_long_texts_and_a_similarity_of_exactly_the_threshold(spark):
 
 
 def test_an_empty_table(spark):
-    assert near_duplicate_groups(documents(spark, [])).collect() == []
+    assert near_duplicate_groups(documents(spark, [])).collect() == similar_pairs(documents(spark, [])).collect() == []

@@ -18,7 +18,7 @@ def test_a_common_line_stays_only_in_the_last_document(spark):
 def test_the_thresholds_count_code_points_and_documents(spark):
     short, long, twice = "é" * 19, "\N{GRINNING FACE}" * 20, f"{COMMON}\n" * 3
     texts = [f" {short} \n{long}\n{twice}"] * 2 + [f"{short}\n{long}"]
-    assert bag(drop_common_lines(documents(spark, texts)), "text") == Counter({(f" {short} \n{twice}",): 2, (texts[2],): 1})
+    assert bag(drop_common_lines(documents(spark, texts)), "text") == {(f" {short} \n{twice}",): 2, (texts[2],): 1}
 
 
 def test_odd_rows_and_other_columns_pass_through(spark, without_broadcast):

@@ -64,7 +64,7 @@ def test_exactly_the_clean_text_becomes_tokens(spark, planted):
 )
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, planted, stage, surviving_ids):
     long = Writer(8).text(200_000)
-    docs = documents(spark, [None, "", long], [(2, long), (None, "no id")]).withColumn("n_chars", F.lit(None).cast("long"))
+    docs = documents(spark, [None, "", long], [(2, long), (None, "no id")]).selectExpr("*", "bigint(NULL) AS n_chars")
     result = stage(spark, docs.withColumn("doc_id", F.col("doc_id") + 1000), planted[0])
     assert Counter(row.doc_id and row.doc_id - 1000 for row in result.collect()) == Counter(surviving_ids)
     assert stage is corpus_pipeline.tokenize or result.dtypes == docs.dtypes

@@ -54,7 +54,8 @@ def test_held_out_texts_are_told_apart(spark, classifier):
 
 def test_an_undecided_text_follows_its_path_then_its_host_then_the_corpus(spark):
     random, rows = np.random.default_rng(0), []
-    shares = {("good", "news"): 0.97, ("good", "blog"): 0.9, ("good", "ads"): 0.25, ("bad", "a"): 0.1, ("bad", "b"): 0.05}
+    shares = {("good", "news"): 0.97, ("good", "blog"): 0.9, ("good", "ads"): 0.25}
+    shares |= {("bad", "a"): 0.1, ("bad", "b"): 0.05}
     shares |= {(f"host{i}", path): mean for i, mean in enumerate(random.uniform(0.2, 0.8, 30)) for path in "xy"}
     for site, share in shares.items():
         rows += [(*site, "6" if draw < share else "-6") for draw in random.random(80)]
