@@ -277,6 +277,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="a lasting folder for the stream's position")
     stream.add_argument("--interval", help="such as '10 minutes'; by default the stream stops when it has caught up")
     stream.add_argument("--max-files", type=int, help="the most files per micro-batch")
+    stream.add_argument("--fold-every", type=int, default=Feed.fold_every, help="batches between folds of a change log")
     add(_compact, store).add_argument("table")
     add(_unused).add_argument("warehouse")
     query = add(_query)

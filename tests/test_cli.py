@@ -23,10 +23,11 @@ def test_the_nightly_load_from_a_folder_of_files(spark, empty_dir, tmp_path, cap
     command = ("nightly", "--warehouse", root, "--exports", empty_dir, "--inbox", inbox, "--cleanup", "purge")
     status, figures = run(capsys, *command)
     assert (status, figures["failed_jobs"], figures["client_rows"]) == (1, ["loans"], 0)
+    assert ParquetWarehouse(spark, root).read(DEAL).count() == 1
 
-    (inbox / "product_info.csv").write_text(",".join(PRODUCT.columns) + "\n2,Ипотека,,\n", "windows-1251")
-    status, figures = run(capsys, *command)
-    assert (status, figures["deals_added"], figures["strategy"]) == (0, 1, "full")
+    (inbox / "product_info.csv").write_text(",".join(PRODUCT.columns) + "\n2,Ипотека,,\n2,Вклад,,\n", "windows-1251")
+    status, figures = run(capsys, *command, "--key", "rd_product=product_rk")
+    assert (status, figures["deals_added"], figures["products_added"], figures["strategy"]) == (0, 0, 1, "full")
     (row,) = ParquetWarehouse(spark, root).read(LOAN_MART).collect()
     assert (row.deal_number, row.product_name) == ("007", "Ипотека")
 
