@@ -54,7 +54,7 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     So there are at most ``2 / share`` results, each with a ``row_estimate`` and ``total_rows``.
     Each input partition keeps a Misra-Gries summary of ``16 / share`` counters. That overcounts a
     value by at most a sixth of ``share`` and overlooks it only below a third of ``share``, hence
-    the cut at two thirds.
+    the cut at two thirds. So a partition needn't pass on anything below that third.
     """
     counters = math.ceil(16 / share)
     summaries = (
@@ -63,7 +63,8 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
         .agg(F.expr(f"approx_top_k(value, {counters}, {counters})").alias("top"), F.count("*").alias("rows"))
     )
     # The row count travels as the entry of the null value, so that both come from one scan.
-    entries = F.expr("concat(filter(top, t -> t.item IS NOT NULL), array(struct(NULL AS item, rows AS count)))")
+    notable = f"filter(top, t -> t.item IS NOT NULL AND t.count >= rows * {share / 3}D)"
+    entries = F.expr(f"concat({notable}, array(struct(NULL AS item, rows AS count)))")
     estimates = (
         summaries.select(F.inline(entries))
         .groupBy(F.col("item").alias("value"))
