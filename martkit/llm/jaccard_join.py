@@ -172,7 +172,7 @@ def _describe(texts: DataFrame, tokens_of: _Tokens, bound: _Bound) -> DataFrame:
             centrality = prefixes.with_values(prefixes.values >> _HASH_BITS).reduce(np.add)
             yield rows["doc_id"], every.sizes, digests, sets.to_lists(), list(map(_voting_keys, sets)), centrality
 
-    sharing = shared_places(texts, prefix_tokens).groupBy("doc_id").agg(F.count("*").alias("shares"))
+    sharing = stage(shared_places(texts, prefix_tokens).groupBy("doc_id").agg(F.count("*").alias("shares")))
     schema = "doc_id long, n_shingles long, digest binary, tokens array<long>, keys array<long>, centrality long"
     return map_batches(one_row_per_id(texts).join(sharing, "doc_id", "left"), describe, schema)
 
@@ -187,8 +187,8 @@ def _form_families(sets: DataFrame, bound: _Bound) -> DataFrame:
     """Each set's ``family``, named after its base, and the tokens ``added`` to and ``removed`` from that base."""
     leaders = stage(elect_leaders(sets, F.col("keys"), F.col("centrality")))
     tokens = sets.select("node", "tokens")
-    led = tokens.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
-    compared = lookup_join(led, tokens.toDF("leader", "base"), ["leader"], skewed_like=leaders).select(
+    bases = lookup_join(leaders, tokens.toDF("leader", "base"), ["leader"], "inner")
+    compared = tokens.join(bases, "node", "left").select(
         "node",
         "leader",
         _size("tokens").alias("size"),
@@ -250,7 +250,8 @@ def _compare_bases(candidates: DataFrame, sets: DataFrame, members: DataFrame, b
         F.max(_size("added") * bound.whole + _size("removed") * bound.part).alias("reach"),
         F.ceil(F.sum(weight) / MEMBER_BLOCK_WEIGHT).alias("blocks"),
     )
-    families = stage(spreads.join(sets.select("node", "tokens"), "node"))
+    involved = stage(spreads.join(candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"))
+    families = stage(involved.join(sets.select("node", "tokens"), "node"))
     bases = candidates
     for side in "ab":
         named = families.toDF(side, f"reach_{side}", f"blocks_{side}", f"base_{side}")
