@@ -20,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.functions.values import or_zero
 from martkit.llm.arrays import GOLDEN, Ragged, eight_bytes, marked_runs, mix, ranges, run_starts, struct_lists
 from martkit.llm.batches import chunk_bounds, identified_texts, map_batches, map_partitions, one_row_per_id, text_chunks
 from martkit.llm.sharing import shared_places
 from martkit.llm.staging import settled
 from martkit.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from martkit.operators.skew import lookup_join
-from martkit.runtime.scratch import stage
+from martkit.runtime.scratch import stage, stage_with_totals
+from martkit.runtime.sizing import shuffle_partitions
 
 SHARD_BYTES = 1 << 18
 KEY_BYTES = 1 << 20
@@ -101,17 +103,18 @@ def _mark_windows(texts: DataFrame, length: int, key_bytes: int) -> DataFrame:
 
 
 def _split_crowded_keys(segments: DataFrame, length: int, grams: list[int], key_bytes: int) -> Iterator[DataFrame]:
-    """The earliest copy of each segment, under keys of bounded size. The last gram is a whole window."""
+    """The earliest copy of each segment, under keys that outweigh no average task. The last gram is a whole window."""
+    segments, totals = stage_with_totals(_earliest_copies(segments), bytes=or_zero(F.sum(F.length("text"))))
+    limit = min(key_bytes, max(totals["bytes"] // shuffle_partitions(segments), SHARD_BYTES))
     for gram in grams:
-        segments = stage(_earliest_copies(segments))
         sizes = segments.groupBy("key").agg(F.sum(F.length("text")).alias("bytes"))
-        crowded = stage(sizes.where(F.col("bytes") > key_bytes).select("key"))
+        crowded = stage(sizes.where(F.col("bytes") > limit).select("key"))
         if crowded.isEmpty():
-            yield segments
-            return
+            break
         yield lookup_join(segments, crowded, ["key"], "left_anti")
-        segments = _cut_finer(lookup_join(segments, crowded, ["key"], "left_semi"), length, gram)
-    yield _earliest_copies(segments)
+        finer = _cut_finer(lookup_join(segments, crowded, ["key"], "left_semi"), length, gram)
+        segments = stage(_earliest_copies(finer))
+    yield segments
 
 
 def _earliest_copies(segments: DataFrame) -> DataFrame:
