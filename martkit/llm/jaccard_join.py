@@ -65,7 +65,8 @@ def near_duplicate_groups(
     close = stage(_compare_bases(stage(_candidate_families(members, bound)), sets, members, bound))
     links = members.select("node", "family").union(close.where(F.col("shortfall") <= 0).select("a", "b"))
     if not (undecided := close.where(F.col("shortfall") > 0)).isEmpty():
-        links = links.union(_derive_links(undecided, members, bound, one_is_enough=True).drop("similarity"))
+        # Storing these first spares each task a second Python worker.
+        links = links.union(stage(_derive_links(undecided, members, bound, one_is_enough=True).drop("similarity")))
     components = least_reachable(links)
 
     labels = sets.select("digest", "node").join(components, "node", "left")
