@@ -17,13 +17,13 @@ def settled(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """
 
     @wraps(operator)
-    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
-        spark = rows.sparkSession
+    def run(*arguments, **options) -> DataFrame:
+        spark = next(value for value in (*arguments, *options.values()) if isinstance(value, DataFrame)).sparkSession
         location, before = f"{scratch_folder(spark)}/rows", spark.conf.get(_SHUFFLE_CLEANUP, None)
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
         try:
             with scratch_scope():
-                result = operator(rows, *arguments, **options)
+                result = operator(*arguments, **options)
                 result.write.parquet(location)
         finally:
             if before is None:

@@ -58,6 +58,6 @@ def test_a_settled_operator_leaves_only_its_result_and_the_session_as_it_was(spa
         steps.append(stage(rows))
         return steps[0].where("id > 0")
 
-    assert operator(spark.range(3)).count() == 2
+    assert operator(rows=spark.range(3)).count() == 2
     assert not Folder(spark, steps[0].inputFiles()[0]).exists()
     assert spark.conf.getAll == before
