@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,17 @@ from martkit.llm.batches import map_values, utf8
 # The split pattern that the published rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits assigned after Unicode 16.0. To tiktoken they are still signs like any unassigned character.
+_LATER_ALPHANUMERICS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", _LATER_ALPHANUMERICS) + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 # Large enough that most pieces of a chunk are repeats, which are merged only once.
 _CHUNK_BYTES = 3 << 20
 
@@ -43,7 +55,7 @@ class Tokenizer:
 
     Each function works row by row on whole texts, so other columns, repeated rows and empty tables
     don't matter. A null text or list of ids counts as empty, and bytes that aren't UTF-8 as U+FFFD.
-    The pattern's letters and digits are those of the Unicode version that the ``regex`` package knows.
+    The pattern's letters and digits are those of Unicode 16.0, as in tiktoken.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -95,12 +107,22 @@ class Tokenizer:
         return map_values(utf8(F.make_valid_utf8(text)), both, "struct<packed: binary, decoded: binary>", _CHUNK_BYTES)
 
     def _encode(self, texts: Ragged) -> Ragged:
-        split = [pa.array(self._pattern.findall(str(text, "utf-8")), pa.string()) for text in texts]
+        split = [pa.array(pieces, pa.string()) for pieces in self._split(texts.to_binary().view(pa.string()))]
         pieces = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
         per_text = Ragged.of_sizes(pieces.indices.to_numpy(), [len(found) for found in split])
         ids = self._encode_pieces(pieces.dictionary).take(per_text.values)
         return Ragged(ids.values, ids.offsets[per_text.offsets])
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """The matches of the pattern in each text. It sees later characters as unassigned ones."""
+        for text, has_later in zip(texts, pc.match_substring_regex(texts, _LATER).to_pylist()):
+            written = text.as_py()
+            if has_later:
+                seen = pc.replace_substring_regex(text, _LATER, _NEVER_ASSIGNED).as_py()
+                yield [written[match.start() : match.end()] for match in self._pattern.finditer(seen)]
+            else:
+                yield self._pattern.findall(written)
+
     def _decode(self, ids: Ragged) -> Ragged:
         tokens = self._tokens.take(ids.values)
         if tokens.null_count:
