@@ -13,6 +13,7 @@ set relations in exact set similarity join", 2017):
    from it and the differences.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -21,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.functions.values import or_zero
 from martkit.llm.arrays import Ragged
 from martkit.llm.batches import identified_texts, map_batches, one_row_per_id, text_chunks
 from martkit.llm.groups import elect_leaders, least_reachable, paired_blocks
@@ -49,7 +51,7 @@ _LINKS_PER_BATCH = 100_000
 
 @settled
 def near_duplicate_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, sketch_cells: int = 1 << 22
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, sketch_cells: int = 1 << 22, count_links: bool = False
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: the least id that a chain of links leads to from each document.
 
@@ -57,6 +59,9 @@ def near_duplicate_groups(
     ``threshold``. Words lie between ASCII white space, with A-Z in lower case. ``sketch_cells`` sizes
     the table that estimates shingle frequencies; it affects the work but not the result.
 
+    ``count_links`` adds ``n_links``, the number of other documents that each one links with directly.
+    No pair is listed for it, but the members of a group of near copies must then be compared, in blocks.
+
     A shorter text is one shingle. A null or blank text has none and links with nothing. Rows without
     an id are left out, of rows that share an id the greatest text counts, and other columns are ignored.
     """
@@ -70,10 +75,14 @@ def near_duplicate_groups(
     components = least_reachable(links)
 
     labels = sets.select("digest", "node").join(components, "node", "left")
+    results = [F.coalesce("component", "node", "doc_id").alias("component_id")]
+    if count_links:
+        labels = labels.join(stage(_count_links(described, sets, members, bound)), "node")
+        results.append(or_zero("n_links").alias("n_links"))
     documents = described.select("doc_id", "n_shingles", "digest")
     labelled = lookup_join(documents.where(F.isnotnull("digest")), labels, ["digest"])
     everyone = labelled.unionByName(documents.where(F.isnull("digest")), allowMissingColumns=True)
-    return everyone.select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
+    return everyone.select("doc_id", "n_shingles", *results)
 
 
 @settled
@@ -86,9 +95,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8, sketc
     """
     bound = _Bound(threshold)
     described, sets, members = _prepare(docs, width, bound, sketch_cells)
-    with_followers = members.where(F.col("node") != F.col("family")).select("family", "family").distinct()
-    candidates = stage(_candidate_families(members, bound).union(with_followers))
-    links = _derive_links(stage(_compare_bases(candidates, sets, members, bound)), members, bound, one_is_enough=False)
+    links = _derive_links(_all_close_families(sets, members, bound), members, bound, one_is_enough=False)
     copies = lookup_join(described.select("doc_id", "digest").dropna(), sets.select("digest", "node"), ["digest"])
     return links.union(copies.where(F.col("node") != F.col("doc_id")).select("node", "doc_id", F.lit(1.0)))
 
@@ -264,17 +271,19 @@ def _compare_bases(candidates: DataFrame, sets: DataFrame, members: DataFrame, b
     return measured.where(F.col("shortfall") <= F.col("reach_a") + F.col("reach_b"))
 
 
+def _all_close_families(sets: DataFrame, members: DataFrame, bound: _Bound) -> DataFrame:
+    """The stored pairs of families whose members may link, a family with itself included."""
+    with_followers = members.where(F.col("node") != F.col("family")).select("family", "family").distinct()
+    candidates = stage(_candidate_families(members, bound).union(with_followers))
+    return stage(_compare_bases(candidates, sets, members, bound))
+
+
 def _derive_links(close: DataFrame, members: DataFrame, bound: _Bound, one_is_enough: bool) -> DataFrame:
     """The links between the members of ``close`` families. One per pair of blocks is enough to connect them."""
 
     def derive(batch):
         found, held = [], 0
-        for row in batch.select(["a", "b", "base_a", "members_a", "base_b", "members_b"]).to_struct_array():
-            a, b = _Block(row["base_a"], row["members_a"]), _Block(row["base_b"], row["members_b"])
-            overlaps = _overlaps(a, b)
-            linked = bound.links(overlaps, a.sizes[:, None], b.sizes)
-            if row["a"] == row["b"]:
-                linked &= a.nodes[:, None] < b.nodes
+        for a, b, overlaps, linked in _compare_blocks(batch, bound):
             x, y = np.argwhere(linked)[: 1 if one_is_enough else None].T
             similarity = overlaps[x, y] / (a.sizes[x] + b.sizes[y] - overlaps[x, y])
             found.append((*np.sort([a.nodes[x], b.nodes[y]], axis=0), similarity))
@@ -284,10 +293,42 @@ def _derive_links(close: DataFrame, members: DataFrame, bound: _Bound, one_is_en
         if found:
             yield list(map(np.concatenate, zip(*found)))
 
+    return map_batches(_member_blocks(close, members), derive, "doc_id long, other_id long, similarity double")
+
+
+def _count_links(described: DataFrame, sets: DataFrame, members: DataFrame, bound: _Bound) -> DataFrame:
+    """``(node, n_links)``: for a holder of each set, the other documents that hold it or a linked one."""
+
+    def count(batch):
+        found = []
+        for a, b, _, linked in _compare_blocks(batch, bound):
+            found += [(a.nodes, linked @ b.column("copies")), (b.nodes, a.column("copies") @ linked)]
+        if found:
+            yield list(map(np.concatenate, zip(*found)))
+
+    holders = described.where(F.isnotnull("digest")).groupBy("digest")
+    copies = stage(holders.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")).drop("digest"))
+    blocks = _member_blocks(_all_close_families(sets, members, bound), stage(members.join(copies, "node")), "copies")
+    counts = map_batches(blocks, count, "node long, links long").union(copies.select("node", F.col("copies") - 1))
+    return counts.groupBy("node").agg(F.sum("links").alias("n_links"))
+
+
+def _member_blocks(close: DataFrame, members: DataFrame, *carried: str) -> DataFrame:
+    """Each pair of ``close`` families with its bases, once per block of the members of one and of the other."""
     wanted = close.select("a", "blocks_a").union(close.select("b", "blocks_b")).toDF("group", "blocks")
-    differences = members.select(F.col("family").alias("group"), "node", "added", "removed")
-    blocks = paired_blocks(close.select("a", "b", "base_a", "base_b"), differences, wanted.distinct())
-    return map_batches(blocks, derive, "doc_id long, other_id long, similarity double")
+    differences = members.select(F.col("family").alias("group"), "node", "added", "removed", *carried)
+    return paired_blocks(close.select("a", "b", "base_a", "base_b"), differences, wanted.distinct())
+
+
+def _compare_blocks(batch: pa.RecordBatch, bound: _Bound) -> Iterator[tuple]:
+    """Each two blocks, the overlaps of their members and which of those link. Within a family a pair counts once."""
+    for row in batch.select(["a", "b", "base_a", "members_a", "base_b", "members_b"]).to_struct_array():
+        a, b = _Block(row["base_a"], row["members_a"]), _Block(row["base_b"], row["members_b"])
+        overlaps = _overlaps(a, b)
+        linked = bound.links(overlaps, a.sizes[:, None], b.sizes)
+        if row["a"] == row["b"]:
+            linked &= a.nodes[:, None] < b.nodes
+        yield a, b, overlaps, linked
 
 
 class _Block:
@@ -295,12 +336,16 @@ class _Block:
 
     def __init__(self, base: pa.ListScalar, members: pa.ListScalar):
         added, removed = (Ragged.from_arrow(members.values.field(name)) for name in ("added", "removed"))
-        self.base, self.nodes = base.values.to_numpy(), members.values.field("node").to_numpy()
+        self._rows = members.values
+        self.base, self.nodes = base.values.to_numpy(), self.column("node")
         self.sizes = len(self.base) + added.sizes - removed.sizes
         self.tokens = np.concatenate([added.values, removed.values])
         self.members = np.concatenate([added.owners, removed.owners])
         self.signs = np.repeat([1, -1], [len(added.values), len(removed.values)])
 
+    def column(self, name: str) -> np.ndarray:
+        return self._rows.field(name).to_numpy()
+
     def gains(self, other: np.ndarray) -> np.ndarray:
         """By how much each member overlaps another set more than the base does."""
         return np.bincount(self.members, self.signs * np.isin(self.tokens, other), len(self.sizes))

@@ -63,6 +63,15 @@ def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
     assert bag(similar_pairs(documents(spark, texts), width=2, threshold=0.75)) == Counter(expected)
 
 
+def test_link_counts_are_those_of_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MEMBER_BLOCK_WEIGHT", 300)
+    texts = [*drifting_texts(8), *ODD_TEXTS, *ODD_TEXTS]
+    sets = [shingle_set(text, 2) for text in texts]
+    links = [sum(4 * len(a & b) >= 3 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    found = near_duplicate_groups(documents(spark, texts, [(0, texts[0]), (None, texts[0])]), 2, 0.75, count_links=True)
+    assert bag(found) == Counter((*row, links[row[0]]) for row in by_all_pairs(texts, 2, "0.75"))
+
+
 def test_a_third_of_all_rows_as_near_copies_or_boilerplate_makes_few_pairs(spark, monkeypatch):
     writer = Writer(3)
     original, boilerplate = writer.text(200), writer.text(70)
@@ -85,3 +94,4 @@ def test_odd_ids_long_texts_and_a_similarity_of_exactly_the_threshold(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == similar_pairs(documents(spark, [])).collect() == []
+    assert near_duplicate_groups(documents(spark, []), count_links=True).collect() == []
