@@ -38,19 +38,27 @@ class ProductCodes:
         per_code = max(met - 2 * met**0.5, 1) / _TRIAL_PAIRS
         self.codes += [self._draw(random) for _ in range(int(math.log(1 - recall, 1 - per_code)))]
 
-    def filters(self, units: np.ndarray) -> Ragged:
-        """For each unit vector, the numbers of all filters that it passes."""
-        found = [self.decode(units, code) for code in self.codes]
-        rows = np.concatenate([rows for rows, _ in found])
-        numbers = np.concatenate([words * len(found) + code for code, (_, words) in enumerate(found)])
+    def filters(self, units: np.ndarray, codes: slice = slice(None)) -> Ragged:
+        """For each unit vector, the numbers of all filters that it passes in some of the codes."""
+        count = len(self.codes)
+        found = {code: self.decode(units, self.codes[code]) for code in range(count)[codes]}
+        rows = np.concatenate([rows for rows, _ in found.values()])
+        numbers = np.concatenate([words * count + code for code, (_, words) in found.items()])
         return Ragged.of_sizes(numbers[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=len(units)))
 
+    def nearest(self, units: np.ndarray, codes: slice) -> Ragged:
+        """For each unit vector, a number for its nearest direction in each of some codes. A zero vector has none."""
+        places, chosen = self.subcodes ** np.arange(self.blocks), self.codes[codes]
+        words = np.column_stack([self._scores(units, code).argmax(axis=2) @ places for code in chosen])
+        numbers, usable = words * len(chosen) + np.arange(len(chosen)), units.any(axis=1)
+        return Ragged.of_sizes(numbers[usable].ravel(), usable * len(chosen))
+
     def decode(self, units: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every row and direction of one code whose inner product reaches the height.
 
         A choice of subcodes for the first blocks is extended only if the best of the others could suffice.
         """
-        scores = (units.astype(np.float32) @ code).reshape(len(units), self.blocks, self.subcodes)
+        scores = self._scores(units, code)
         best = scores.max(axis=2)
         slack = best.sum(axis=1) - self.height
         rows = np.flatnonzero(slack >= 0)
@@ -61,6 +69,9 @@ class ProductCodes:
             rows, words, slack = rows[extended], words[extended] * self.subcodes + subcode, left[extended, subcode]
         return rows, words
 
+    def _scores(self, units: np.ndarray, code: np.ndarray) -> np.ndarray:
+        return (units.astype(np.float32) @ code).reshape(len(units), self.blocks, self.subcodes)
+
     def _draw(self, random: np.random.Generator) -> np.ndarray:
         """One column per subcode. Blocks are orthogonal, so one column from each adds up to a unit vector."""
         rotation, _ = np.linalg.qr(random.normal(size=(self.dimension, self.dimension)))

@@ -1,11 +1,15 @@
 """Near duplicates among embeddings, found by joining on spherical-cap filters and verifying exactly.
 
-Vectors within half the linking angle of one centre all link with each other. So vectors that share
-filters first gather in such balls, whose inner links are counted without being listed, and only
-different balls that share a filter are compared, block by block.
+Vectors within half the linking angle of one centre all link with each other. So vectors with the same
+nearest directions first gather in such balls, whose inner links are counted without being listed, and
+only different balls that share a filter are compared, block by block.
+
+A vector's filters outweigh the vector, and nearly all hold nothing else. So they are never stored:
+they are decoded and screened a few codes at a time, and only the shared ones are kept.
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.values import or_zero
-from martkit.llm.arrays import Ragged, mix
+from martkit.llm.arrays import Ragged, mix, number_distinct
 from martkit.llm.batches import map_batches, one_row_per_id
 from martkit.llm.cap_filters import ProductCodes
 from martkit.llm.groups import elect_leaders, least_reachable, paired_blocks
+from martkit.llm.sharing import shared_entries
 from martkit.llm.staging import settled
 from martkit.operators.skew import fanout_join, lookup_join
 from martkit.runtime.scratch import stage
 
 BLOCK_VECTORS = 256
-_VOTES = 16
+CODES_PER_PASS = 32
+_VOTES = 8
 
 
 @settled
@@ -42,11 +48,13 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, recall: f
     count, dimension = rows.agg(F.count("*"), or_zero(F.max(F.array_size("embedding")))).first()
     codes = ProductCodes(dimension, count, threshold, recall)
 
-    filtered = stage(_with_filters(one_row_per_id(rows, "node", "embedding"), codes))
-    members = stage(_form_balls(filtered, codes.dimension, threshold))
+    stored = stage(one_row_per_id(rows, "node", "embedding"))
+    members = stage(_form_balls(stored, codes, threshold))
     sizes = F.count("*").alias("size"), F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks")
     balls = stage(members.groupBy("group").agg(F.min("node").alias("least"), *sizes))
-    blocks = paired_blocks(stage(_candidate_balls(members)), members.drop("filters"), balls.select("group", "blocks"))
+    candidates = stage(_candidate_balls(members, codes))
+    involved = candidates.select(F.explode(F.array("a", "b")).alias("group")).distinct()
+    blocks = paired_blocks(candidates, members, stage(balls.select("group", "blocks").join(involved, "group")))
     links = stage(_verify(blocks, codes.dimension, threshold))
 
     names = least_reachable(links.select("a", "b")).toDF("group", "name")
@@ -54,11 +62,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, recall: f
     labelled = lookup_join(named, named.groupBy("name").agg(F.min("least").alias("component")), ["name"])
     inside = lookup_join(members.select("node", "group"), labelled, ["group"])
     outside = links.groupBy("node").agg(F.sum("links").alias("links"))
-    everyone = rows.select("node").distinct().join(inside, "node", "left").join(outside, "node", "left")
-    return everyone.select(
+    return inside.join(outside, "node", "left").select(
         F.col("node").alias("vec_id"),
-        (or_zero(F.col("size") - 1) + or_zero("links")).alias("n_links"),
-        F.coalesce("component", "node").alias("component_id"),
+        (F.col("size") - 1 + or_zero("links")).alias("n_links"),
+        F.col("component").alias("component_id"),
     )
 
 
@@ -73,43 +80,51 @@ def _units(column: pa.Array, dimension: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(0.5)
 
 
-def _with_filters(rows: DataFrame, codes: ProductCodes) -> DataFrame:
-    """The usable vectors with the sorted ids of their ``filters``, which depend on a vector's length too."""
-
-    def decode(batch):
-        units = _units(batch["embedding"], codes.dimension)
-        usable = batch.filter(units.any(axis=1))
-        passed = codes.filters(units[units.any(axis=1)])
-        lengths = mix(usable["embedding"].value_lengths().to_numpy().astype(np.uint64))
-        ids = mix(passed.values.view(np.uint64) + lengths[passed.owners])
-        yield *usable.columns, passed.with_values(ids).to_lists()
-
-    decoded = map_batches(rows, decode, f"node long, embedding {dict(rows.dtypes)['embedding']}, filters array<long>")
-    # Exact copies meet even if they pass no filter.
-    return decoded.withColumn("filters", F.sort_array(F.array_append("filters", F.xxhash64("embedding"))))
+def _keys(numbers: Ragged, embeddings: pa.Array) -> Ragged:
+    """Hashes of each vector's direction numbers and its length, so that vectors of different lengths share none."""
+    lengths = mix(Ragged.from_arrow(embeddings).sizes.astype(np.uint64))
+    return numbers.with_values(mix(numbers.values.view(np.uint64) + lengths[numbers.owners]))
 
 
-def _form_balls(filtered: DataFrame, dimension: int, threshold: float) -> DataFrame:
+def _form_balls(vectors: DataFrame, codes: ProductCodes, threshold: float) -> DataFrame:
     """Add each vector's ``group``: the id of a leader within half the linking angle, or else its own."""
     radius = math.cos(math.acos(threshold) / 2) + 1e-9
 
+    def vote(batch):
+        nearest = codes.nearest(_units(batch["embedding"], codes.dimension), slice(_VOTES))
+        yield batch["node"], _keys(nearest, batch["embedding"]).to_lists()
+
     def follow(batch):
-        cosines = np.vecdot(_units(batch["embedding"], dimension), _units(batch["centre"], dimension))
-        group = np.where(cosines >= radius, batch["leader"], batch["node"])
-        yield group, batch["node"], batch["embedding"], batch["filters"]
-
-    leaders = stage(elect_leaders(filtered, F.slice("filters", 1, _VOTES), F.xxhash64("node")))
-    led = filtered.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
-    centres = filtered.select(F.col("node").alias("leader"), F.col("embedding").alias("centre"))
-    schema = f"group long, node long, embedding {dict(filtered.dtypes)['embedding']}, filters array<long>"
-    return map_batches(lookup_join(led, centres, ["leader"], skewed_like=leaders), follow, schema)
-
-
-def _candidate_balls(members: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of balls that have members in one filter. Most filters hold one ball and go first."""
-    entries = members.select(F.explode("filters").alias("filter"), "group")
-    shared = entries.groupBy("filter").agg((F.min("group") < F.max("group")).alias("shared")).where("shared")
-    entries = stage(lookup_join(entries, shared, ["filter"], "left_semi").distinct())
+        cosines = np.vecdot(_units(batch["embedding"], codes.dimension), _units(batch["centre"], codes.dimension))
+        yield batch.filter(cosines >= radius).select(["node", "leader"]).columns
+
+    # One shared direction is enough to follow the highest of a group of near copies, so the group stays one ball.
+    ballots = stage(map_batches(vectors, vote, "node long, keys array<long>"))
+    highest = F.max_by("nominee", F.xxhash64("nominee"))
+    leaders = stage(elect_leaders(ballots, F.col("keys"), F.xxhash64("node"), winner=highest))
+    centres = stage(vectors.toDF("leader", "centre").join(leaders.select("leader").distinct(), "leader"))
+    compared = lookup_join(vectors.join(leaders, "node"), centres, ["leader"], "inner", skewed_like=leaders)
+    followers = stage(map_batches(compared, follow, "node long, leader long"))
+    return vectors.join(followers, "node", "left").select(F.coalesce("leader", "node").alias("group"), *vectors.columns)
+
+
+def _shared_filters(members: DataFrame, codes: ProductCodes, chosen: slice) -> DataFrame:
+    """``(group, filter)`` for the ``chosen`` codes, less most of the filters that hold a single ball."""
+
+    def entries(batch):
+        passed = _keys(codes.filters(_units(batch["embedding"], codes.dimension), chosen), batch["embedding"])
+        groups = batch["group"].to_numpy()[passed.owners]
+        _, distinct = number_distinct(passed.values + mix(groups.view(np.uint64)))
+        return groups[distinct], passed.values[distinct].view(np.int64), passed.values[distinct]
+
+    return shared_entries(members, ["node"], entries).toDF("group", "filter")
+
+
+def _candidate_balls(members: DataFrame, codes: ProductCodes) -> DataFrame:
+    """The pairs ``(a, b)`` of balls that have members in one filter."""
+    passes = math.ceil(len(codes.codes) / CODES_PER_PASS)
+    shared = [stage(_shared_filters(members, codes, slice(first, None, passes))) for first in range(passes)]
+    entries = stage(reduce(DataFrame.union, shared).select("filter", "group").distinct())
     pairs = fanout_join(entries.toDF("filter", "a"), entries.toDF("filter", "b"), ["filter"], "inner")
     return pairs.where(F.col("a") < F.col("b")).select("a", "b").distinct()
 

@@ -13,11 +13,12 @@ from martkit.runtime.scratch import stage
 LINKS_PER_TASK = 500_000
 
 
-def elect_leaders(rows: DataFrame, keys: Column, priority: Column) -> DataFrame:
+def elect_leaders(rows: DataFrame, keys: Column, priority: Column, winner: Column | None = None) -> DataFrame:
     """``(node, leader)``: for each row, another one that is likely to be very similar, if there is one.
 
-    Each of a row's ``keys`` nominates its holder of highest ``priority``, and the most nominated wins.
-    So nearly all members of a group of near copies follow one leader, although their keys differ.
+    Each of a row's ``keys`` nominates its holder of highest ``priority``, and the most nominated wins,
+    unless ``winner`` is another aggregate of ``nominee``. So nearly all members of a group of near copies
+    follow one leader, although their keys differ.
     """
     holders = rows.select("node", priority.alias("priority"), F.explode(keys).alias("key"))
     nominees = (
@@ -26,7 +27,8 @@ def elect_leaders(rows: DataFrame, keys: Column, priority: Column) -> DataFrame:
         .where(F.col("holders") > 1)
     )
     votes = lookup_join(holders.select("node", "key"), nominees, ["key"], "inner")
-    leaders = votes.groupBy("node").agg(F.mode("nominee", deterministic=True).alias("leader"))
+    winner = F.mode("nominee", deterministic=True) if winner is None else winner
+    leaders = votes.groupBy("node").agg(winner.alias("leader"))
     return leaders.where(F.col("leader") != F.col("node"))
 
 

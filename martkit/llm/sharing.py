@@ -1,8 +1,9 @@
 """A screen that finds the places whose fingerprint occurs anywhere else, so that the rest needs no more work."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,27 +16,37 @@ Fingerprints = Callable[[Ragged], tuple[np.ndarray, np.ndarray, np.ndarray]]
 def shared_places(texts: DataFrame, fingerprints: Fingerprints, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``(doc_id, place)`` for every fingerprint that occurs more than once in ``texts``.
 
-    ``fingerprints`` gives the row, the place in it and the 64-bit key of each. A key that repeats
-    within a batch is known to be shared, so one copy travels under it and the others are scattered:
-    however common it is, its task gets one row per batch.
+    ``fingerprints`` gives the row, the place in it and the 64-bit key of each.
     """
 
-    def emit(batch):
+    def entries(batch):
         found = []
         for chunk, data in text_chunks(batch, chunk_bytes):
             rows, places, keys = fingerprints(data)
             found.append((chunk["doc_id"].to_numpy()[rows], places, keys))
-        ids, places, keys = map(np.concatenate, zip(*found))
-        order = np.argsort(keys)
-        repeat = ~run_starts(keys[order])
+        return map(np.concatenate, zip(*found))
+
+    return shared_entries(texts, ["doc_id", "text"], entries).toDF("doc_id", "place")
+
+
+def shared_entries(rows: DataFrame, order: list[str], entries: Callable[[pa.RecordBatch], Iterable]) -> DataFrame:
+    """``(id, place)`` for those of the ids, places and keys that ``entries`` gives whose key isn't unique.
+
+    A key that repeats within a batch is known to be shared, so one copy travels under it and the others
+    are scattered: however common it is, its task gets one row per batch. Sorting by ``order`` makes a
+    task that runs again form the same batches.
+    """
+
+    def emit(batch):
+        ids, places, keys = entries(batch)
+        by_key = np.argsort(keys)
+        repeat = ~run_starts(keys[by_key])
         shared = np.empty(len(keys), bool)
-        shared[order] = repeat | np.roll(repeat, -1)
-        surplus = order[repeat]
+        shared[by_key] = repeat | np.roll(repeat, -1)
+        surplus = by_key[repeat]
         keys[surplus] = mix(keys[surplus] + surplus.astype(np.uint64))
         yield keys.view(np.int64), ids, places, shared
 
-    # The sort makes a task that runs again form the same batches.
-    ordered = texts.sortWithinPartitions("doc_id", "text")
-    marks = map_batches(ordered, emit, "key long, doc_id long, place long, shared boolean")
+    marks = map_batches(rows.sortWithinPartitions(*order), emit, "key long, id long, place long, shared boolean")
     counted = marks.withColumn("holders", F.count("*").over(Window.partitionBy("key")))
-    return counted.where(F.col("shared") | (F.col("holders") > 1)).select("doc_id", "place")
+    return counted.where(F.col("shared") | (F.col("holders") > 1)).select("id", "place")

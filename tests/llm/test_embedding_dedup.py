@@ -68,6 +68,16 @@ def test_a_third_of_all_rows_as_near_copies_makes_few_pairs(spark, monkeypatch):
     assert candidates[0] < 12_000
 
 
+def test_near_copies_stay_one_ball_so_that_their_blocks_are_hardly_compared(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 16)
+    random = np.random.default_rng(4)
+    vectors = neighbours(random, unit(random.normal(size=(1, 64)))[[0] * 8000], 0.997)
+    compared = spy_on(monkeypatch, embedding_dedup, "paired_blocks")
+    found = near_duplicate_vectors(table(spark, enumerate(vectors.tolist())))
+    assert bag(found) == Counter((i, 7999, 0) for i in range(8000))
+    assert compared[0] < 8000
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e299]), (-3, [1e-320, 0.0]), (-3, [-1.0, 0.0])]
