@@ -1,14 +1,17 @@
 """Near duplicates among embeddings, found by joining on spherical-cap filters and verifying exactly.
 
-Vectors within half the linking angle of one centre all link with each other. So vectors with the same
-nearest directions first gather in such balls, whose inner links are counted without being listed, and
-only different balls that share a filter are compared, block by block.
-
-A vector's filters outweigh the vector, and nearly all hold nothing else. So they are never stored:
-they are decoded and screened a few codes at a time, and only the shared ones are kept.
+1. Vectors with the same nearest directions gather around a leader. Those within half the linking angle
+   of it form a ball: they all link with each other, so their links are counted without comparing them.
+   Those within the whole angle form a shell, which is connected through the leader.
+2. A vector's filters outweigh the vector, and nearly all hold nothing else. So they are never stored:
+   they are decoded and screened a few codes at a time, and only the shared ones are kept.
+3. The groups in a filter are cut into tiles of bounded size. One matrix product per tile finds those
+   that lie near enough to link, so a crowded filter never becomes a list of all its pairs.
+4. Those groups are compared block by block, which gives each vector its number of links.
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -17,18 +20,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.values import or_zero
-from martkit.llm.arrays import Ragged, mix, number_distinct
-from martkit.llm.batches import map_batches, one_row_per_id
+from martkit.llm.arrays import Ragged, mix, number_distinct, running_total
+from martkit.llm.batches import chunk_bounds, map_batches, one_row_per_id
 from martkit.llm.cap_filters import ProductCodes
 from martkit.llm.groups import elect_leaders, least_reachable, paired_blocks
 from martkit.llm.sharing import shared_entries
 from martkit.llm.staging import settled
-from martkit.operators.skew import fanout_join, lookup_join
+from martkit.operators.skew import lookup_join
 from martkit.runtime.scratch import stage
 
 BLOCK_VECTORS = 256
+BLOCK_GROUPS = 512
 CODES_PER_PASS = 32
 _VOTES = 8
+_CELLS_PER_PRODUCT = 1 << 20
+
+# In radians: more than rounding can move an angle.
+_MARGIN = 1e-6
 
 
 @settled
@@ -46,26 +54,21 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, recall: f
         raise ValueError("the threshold and the recall must lie strictly between 0 and 1")
     rows = vectors.select(F.col("vec_id").cast("long").alias("node"), "embedding").where(F.isnotnull("node"))
     count, dimension = rows.agg(F.count("*"), or_zero(F.max(F.array_size("embedding")))).first()
-    codes = ProductCodes(dimension, count, threshold, recall)
+    codes, angle = ProductCodes(dimension, count, threshold, recall), math.acos(threshold)
 
-    stored = stage(one_row_per_id(rows, "node", "embedding"))
-    members = stage(_form_balls(stored, codes, threshold))
-    sizes = F.count("*").alias("size"), F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks")
-    balls = stage(members.groupBy("group").agg(F.min("node").alias("least"), *sizes))
-    candidates = stage(_candidate_balls(members, codes))
+    members, groups = _form_groups(stage(one_row_per_id(rows, "node", "embedding")), codes, angle)
+    candidates = stage(_candidate_groups(members, groups, codes, angle))
     involved = candidates.select(F.explode(F.array("a", "b")).alias("group")).distinct()
-    blocks = paired_blocks(candidates, members, stage(balls.select("group", "blocks").join(involved, "group")))
+    wanted = groups.join(involved, "group").select("group", F.ceil(F.col("size") / BLOCK_VECTORS).alias("blocks"))
+    blocks = paired_blocks(candidates, members.drop("inner_links"), stage(wanted))
     links = stage(_verify(blocks, codes.dimension, threshold))
 
-    names = least_reachable(links.select("a", "b")).toDF("group", "name")
-    named = stage(balls.join(names, "group", "left").withColumn("name", F.coalesce("name", "group")))
-    labelled = lookup_join(named, named.groupBy("name").agg(F.min("least").alias("component")), ["name"])
-    inside = lookup_join(members.select("node", "group"), labelled, ["group"])
-    outside = links.groupBy("node").agg(F.sum("links").alias("links"))
-    return inside.join(outside, "node", "left").select(
+    components = least_reachable(links.select("a", "b")).toDF("group", "component")
+    labelled = lookup_join(members.drop("embedding"), components, ["group"])
+    return labelled.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").select(
         F.col("node").alias("vec_id"),
-        (F.col("size") - 1 + or_zero("links")).alias("n_links"),
-        F.col("component").alias("component_id"),
+        (F.col("inner_links") + or_zero("links")).alias("n_links"),
+        F.coalesce("component", "group").alias("component_id"),
     )
 
 
@@ -86,30 +89,48 @@ def _keys(numbers: Ragged, embeddings: pa.Array) -> Ragged:
     return numbers.with_values(mix(numbers.values.view(np.uint64) + lengths[numbers.owners]))
 
 
-def _form_balls(vectors: DataFrame, codes: ProductCodes, threshold: float) -> DataFrame:
-    """Add each vector's ``group``: the id of a leader within half the linking angle, or else its own."""
-    radius = math.cos(math.acos(threshold) / 2) + 1e-9
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(cosines.clip(-1, 1))
+
+
+def _followers(vectors: DataFrame, codes: ProductCodes, angle: float) -> DataFrame:
+    """``(node, leader, angle)`` for the vectors that link with the leader of one of their nearest directions."""
 
     def vote(batch):
         nearest = codes.nearest(_units(batch["embedding"], codes.dimension), slice(_VOTES))
         yield batch["node"], _keys(nearest, batch["embedding"]).to_lists()
 
     def follow(batch):
-        cosines = np.vecdot(_units(batch["embedding"], codes.dimension), _units(batch["centre"], codes.dimension))
-        yield batch.filter(cosines >= radius).select(["node", "leader"]).columns
+        angles = _angles(np.vecdot(*(_units(batch[name], codes.dimension) for name in ("embedding", "centre"))))
+        linked = angles < angle - _MARGIN
+        yield batch["node"].filter(linked), batch["leader"].filter(linked), angles[linked]
 
-    # One shared direction is enough to follow the highest of a group of near copies, so the group stays one ball.
+    # One shared direction is enough to follow the highest of a group of near copies, so the group stays together.
     ballots = stage(map_batches(vectors, vote, "node long, keys array<long>"))
     highest = F.max_by("nominee", F.xxhash64("nominee"))
     leaders = stage(elect_leaders(ballots, F.col("keys"), F.xxhash64("node"), winner=highest))
     centres = stage(vectors.toDF("leader", "centre").join(leaders.select("leader").distinct(), "leader"))
     compared = lookup_join(vectors.join(leaders, "node"), centres, ["leader"], "inner", skewed_like=leaders)
-    followers = stage(map_batches(compared, follow, "node long, leader long"))
-    return vectors.join(followers, "node", "left").select(F.coalesce("leader", "node").alias("group"), *vectors.columns)
+    return map_batches(compared, follow, "node long, leader long, angle double")
+
+
+def _form_groups(vectors: DataFrame, codes: ProductCodes, angle: float) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables: the vectors as members of groups, and those groups, each named by its least member.
+
+    A vector that follows no leader is its own. ``inner_links`` counts the others in a member's ball.
+    """
+    followed = vectors.select("node").join(_followers(vectors, codes, angle), "node", "left")
+    is_ball = F.coalesce(F.col("angle") < angle / 2 - _MARGIN, F.lit(True))
+    placed = stage(followed.withColumns({"leader": F.coalesce("leader", "node"), "is_ball": is_ball}))
+    totals = F.min("node").alias("group"), F.count("*").alias("size"), or_zero(F.max("angle")).alias("radius")
+    groups = stage(placed.groupBy("leader", "is_ball").agg(*totals))
+    inner_links = F.when(F.col("is_ball"), F.col("size") - 1).otherwise(0).alias("inner_links")
+    named = lookup_join(placed, groups, ["leader", "is_ball"], "inner").select("node", "group", inner_links)
+    return stage(vectors.join(named, "node")), groups
 
 
 def _shared_filters(members: DataFrame, codes: ProductCodes, chosen: slice) -> DataFrame:
-    """``(group, filter)`` for the ``chosen`` codes, less most of the filters that hold a single ball."""
+    """``(group, filter)`` for the ``chosen`` codes, less most of the filters that hold a single group."""
 
     def entries(batch):
         passed = _keys(codes.filters(_units(batch["embedding"], codes.dimension), chosen), batch["embedding"])
@@ -120,31 +141,98 @@ def _shared_filters(members: DataFrame, codes: ProductCodes, chosen: slice) -> D
     return shared_entries(members, ["node"], entries).toDF("group", "filter")
 
 
-def _candidate_balls(members: DataFrame, codes: ProductCodes) -> DataFrame:
-    """The pairs ``(a, b)`` of balls that have members in one filter."""
+def _candidate_groups(members: DataFrame, groups: DataFrame, codes: ProductCodes, angle: float) -> DataFrame:
+    """The pairs ``(a, b)`` to compare: near groups in one filter, a group and its leader's, a shell and itself."""
     passes = math.ceil(len(codes.codes) / CODES_PER_PASS)
     shared = [stage(_shared_filters(members, codes, slice(first, None, passes))) for first in range(passes)]
-    entries = stage(reduce(DataFrame.union, shared).select("filter", "group").distinct())
-    pairs = fanout_join(entries.toDF("filter", "a"), entries.toDF("filter", "b"), ["filter"], "inner")
-    return pairs.where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    entries = stage(reduce(DataFrame.union, shared).distinct())
+    outlines = stage(_outlines(members, groups, codes.dimension))
+    near = _near_groups(_tiles(entries, outlines.drop("leader_group")), codes.dimension, angle)
+    led = outlines.select(F.least("group", "leader_group").alias("a"), F.greatest("group", "leader_group").alias("b"))
+    shells = groups.where(~F.col("is_ball") & (F.col("size") > 1)).select("group", "group")
+    return near.union(led.where(F.col("a") != F.col("b"))).union(shells).distinct()
+
+
+def _outlines(members: DataFrame, groups: DataFrame, dimension: int) -> DataFrame:
+    """Each group's ``centre``, rounded to a byte per component, and a ``radius`` from there that holds all of it."""
+
+    def outline(batch):
+        exact = _units(batch["embedding"], dimension)
+        rounded = np.rint(127 * exact / np.abs(exact).max(axis=1, keepdims=True).clip(1 / dimension))
+        moved = _angles(np.vecdot(exact, rounded) / np.linalg.norm(rounded, axis=1).clip(1))
+        centres = Ragged.of_sizes(rounded.astype(np.int8).ravel(), np.full(len(exact), dimension))
+        yield batch["group"], batch["leader_group"], centres.to_binary(), batch["radius"].to_numpy() + moved + _MARGIN
+
+    leaders = members.select(F.col("node").alias("leader"), F.col("group").alias("leader_group"), "embedding")
+    schema = "group long, leader_group long, centre binary, radius double"
+    return map_batches(leaders.join(groups, "leader"), outline, schema)
+
+
+def _tiles(entries: DataFrame, outlines: DataFrame) -> DataFrame:
+    """One ``tile`` of outlines for each block of a filter's groups, and one for each two of its blocks."""
+    sizes = entries.groupBy("filter").count().where(F.col("count") > 1)
+    filters = stage(sizes.select("filter", F.ceil(F.col("count") / BLOCK_GROUPS).cast("int").alias("blocks")))
+    outlined = lookup_join(stage(lookup_join(entries, filters, ["filter"], "inner")), outlines, ["group"], "inner")
+    return (
+        outlined.withColumn("block", F.pmod(F.xxhash64("group"), "blocks").cast("int"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .groupBy("filter", F.least("block", "partner"), F.greatest("block", "partner"))
+        .agg(F.collect_list(F.struct("group", "centre", "radius", "block", "partner")).alias("tile"))
+        .select("tile")
+    )
+
+
+def _near_groups(tiles: DataFrame, dimension: int, angle: float) -> DataFrame:
+    """The pairs ``(a, b)`` of each tile but for those that, by the triangle inequality, can hold no link."""
+
+    def screen(batch):
+        held, sizes = batch["tile"].flatten(), batch["tile"].value_lengths().to_numpy()
+        group, radius, block, partner = (held.field(key).to_numpy() for key in ("group", "radius", "block", "partner"))
+        centres = Ragged.from_arrow(held.field("centre")).values.view(np.int8).reshape(-1, dimension)
+        for rows in _equal_tiles(sizes, dimension):
+            units = centres[rows] / np.linalg.norm(centres[rows], axis=2, keepdims=True)
+            tile, x, y = np.nonzero(_angles(units @ units.mT) <= angle + radius[rows, None] + radius[rows][:, None])
+            a, b = rows[tile, x], rows[tile, y]
+            once = (group[a] < group[b]) & (block[a] == partner[b])
+            yield group[a[once]], group[b[once]]
+
+    return map_batches(tiles, screen, "a long, b long")
+
+
+def _equal_tiles(sizes: np.ndarray, dimension: int) -> Iterator[np.ndarray]:
+    """The positions of the outlines in tiles of one size, a row per tile and as many tiles as fit one product."""
+    starts = running_total(sizes)[:-1]
+    for size in np.unique(sizes).tolist():
+        rows = starts[sizes == size, None] + np.arange(size)
+        for first, end in chunk_bounds(np.full(len(rows), size * (size + dimension)), _CELLS_PER_PRODUCT):
+            yield rows[first:end]
 
 
 def _verify(blocks: DataFrame, dimension: int, threshold: float) -> DataFrame:
-    """For each pair of blocks, the vectors that have ``links`` into the other block."""
+    """For each pair of blocks, the vectors that have ``links`` into the other. Within a shell a pair counts once."""
+
+    def side(lists: pa.Array) -> tuple[Ragged, Ragged, Ragged]:
+        members = lists.flatten()
+        nodes = Ragged.of_sizes(members.field("node").to_numpy(), lists.value_lengths().to_numpy())
+        units, links = _units(members.field("embedding"), dimension), np.zeros(len(members), int)
+        return nodes, nodes.with_values(units), nodes.with_values(links)
 
     def compare(batch):
-        sides = []
-        for lists in (batch["members_a"], batch["members_b"]):
-            members, sizes = lists.flatten(), lists.value_lengths().to_numpy()
-            units = Ragged.of_sizes(_units(members.field("embedding"), dimension), sizes)
-            sides.append((members.field("node").to_numpy(), units, units.with_values(np.zeros(len(members), int))))
-        for units_a, links_a, units_b, links_b in zip(*sides[0][1:], *sides[1][1:]):
+        sides = side(batch["members_a"]), side(batch["members_b"])
+        inner = batch["a"].to_numpy() == batch["b"].to_numpy()
+        for is_inner, nodes_a, units_a, links_a, nodes_b, units_b, links_b in zip(inner, *sides[0], *sides[1]):
             linked = units_a @ units_b.T >= threshold
-            if linked.any():
-                links_a[:], links_b[:] = linked.sum(axis=1), linked.sum(axis=0)
+            if is_inner:
+                linked &= nodes_a[:, None] < nodes_b
+            links_a[:], links_b[:] = linked.sum(axis=1), linked.sum(axis=0)
         for nodes, _, links in sides:
             found = links.values > 0
             pairs = links.owners[found]
-            yield nodes[found], links.values[found], batch["a"].take(pairs), batch["b"].take(pairs)
+            yield nodes.values[found], links.values[found], batch["a"].take(pairs), batch["b"].take(pairs)
+
+    def in_chunks(batch):
+        sizes = sum(batch[name].value_lengths().to_numpy() for name in ("members_a", "members_b"))
+        for first, end in chunk_bounds(sizes, max(_CELLS_PER_PRODUCT // dimension, 1)):
+            yield from compare(batch[first:end])
 
-    return map_batches(blocks, compare, "node long, links long, a long, b long")
+    return map_batches(blocks, in_chunks, "node long, links long, a long, b long")

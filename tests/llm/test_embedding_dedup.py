@@ -26,6 +26,12 @@ def neighbours(random, vectors: np.ndarray, cosine: float) -> np.ndarray:
     return cosine * vectors + math.sqrt(1 - cosine**2) * offsets
 
 
+def by_all_pairs(vectors: np.ndarray) -> Counter:
+    linked = unit(vectors) @ unit(vectors).T >= 0.9
+    least = least_of_component(range(len(vectors)), zip(*np.nonzero(np.triu(linked))))
+    return Counter((i, links - 1, least[i]) for i, links in enumerate(linked.sum(axis=1)))
+
+
 def test_list_decoding_names_exactly_the_directions_above_the_height():
     codes = ProductCodes(dimension=64, vectors=1000, cosine=0.9, recall=0.5)
     vectors, code = unit(np.random.default_rng(0).normal(size=(200, 64))), codes.codes[0]
@@ -47,25 +53,24 @@ def test_filters_find_pairs_at_the_threshold_and_few_others(dimension, count):
 
 def test_links_are_those_of_comparing_all_pairs(spark, without_broadcast, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 4)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_GROUPS", 3)
     random = np.random.default_rng(2)
     vectors = list(unit(random.normal(size=(40, 48))))
     while len(vectors) < 700:
         vectors.append(neighbours(random, vectors[random.integers(len(vectors))], random.choice([1, 0.99, 0.95, 0.89])))
     stored = (random.permutation(vectors) * random.uniform(0.1, 9, (700, 1))).astype(np.float32)
-    linked = unit(stored.astype(float)) @ unit(stored.astype(float)).T >= 0.9
-    least = least_of_component(range(700), zip(*np.nonzero(linked)))
     found = near_duplicate_vectors(table(spark, enumerate(stored.tolist()), "float"), recall=0.999999)
-    assert bag(found) == Counter((i, linked[i].sum() - 1, least[i]) for i in range(700))
+    assert bag(found) == by_all_pairs(stored.astype(float))
 
 
-def test_a_third_of_all_rows_as_near_copies_makes_few_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("cosine_to_centre", [0.997, 0.97, 0.87], ids=["a ball", "a shell", "crowded filters"])
+def test_a_third_of_all_rows_in_one_cluster_makes_few_pairs(spark, monkeypatch, cosine_to_centre):
     random = np.random.default_rng(3)
     vectors = unit(random.normal(size=(6000, 64)))
-    vectors[:2000] = neighbours(random, vectors[[0] * 2000], 0.997)
-    candidates = spy_on(monkeypatch, embedding_dedup, "_candidate_balls")
-    found = near_duplicate_vectors(table(spark, enumerate(vectors.tolist())))
-    assert bag(found) == Counter((i, 1999, 0) if i < 2000 else (i, 0, i) for i in range(6000))
-    assert candidates[0] < 12_000
+    vectors[:2000] = neighbours(random, vectors[[0] * 2000], cosine_to_centre)
+    candidates = spy_on(monkeypatch, embedding_dedup, "_candidate_groups")
+    assert bag(near_duplicate_vectors(table(spark, enumerate(vectors.tolist())))) == by_all_pairs(vectors)
+    assert candidates[0] < 200
 
 
 def test_near_copies_stay_one_ball_so_that_their_blocks_are_hardly_compared(spark, monkeypatch):
