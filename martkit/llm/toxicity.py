@@ -1,8 +1,9 @@
 """Toxicity scores from a bidirectional GRU with attention, run over all overlapping windows of a text.
 
 A word enters the network by its characters and by its identity. Each has a learned embedding, and
-evidence counted by Spark: how much more often toxic documents than clean ones hold the word, its
-beginnings and its ending. The counts let a small network learn from few labels and recognise
+evidence counted by Spark: how much more common the word, its beginnings and its ending are in toxic
+documents than in clean ones. A word counts once per document, so repeating it proves nothing, while
+many forms of one stem do. The counts let a small network learn from few labels and recognise
 misspelled or inflected forms.
 
 Labels belong to documents, so training is multiple-instance: a document is represented by its highest
@@ -37,7 +38,7 @@ _EVIDENCE_CELLS, _WORD_CELLS, _TRIGRAM_CELLS = 1 << 21, 1 << 12, 1 << 12
 _EMBEDDING, _HIDDEN = 4, 12
 _EPOCHS, _STEPS_PER_EPOCH, _TRAINING_BATCH, _SCORING_BATCH = 3, 40, 128, 512
 
-# A feature counts as seen in this many more documents, split between the classes like the sample.
+# A feature counts as seen this many more times, split between the classes like the sample.
 _SMOOTHING = 10.0
 
 
@@ -57,9 +58,9 @@ def train_toxicity(
         toxic, worded = examples["label"].to_numpy(), texts.windows.sizes > 0
         if len(set(toxic[worded])) < 2:
             return ToxicityModel(sample.prior)
-        counts = tally(sample.rows, _holders, 2 * _EVIDENCE_CELLS).reshape(2, -1)
+        counts = tally(sample.rows, _sightings, 2 * _EVIDENCE_CELLS).reshape(2, -1)
 
-    totals = np.bincount([row.label for row in sizes])
+    totals = counts.sum(axis=1) // (1 + len(AFFIXES))
     network = _Network(_evidence(counts, totals))
     logits = network.train(texts, toxic, _evidence_without_own(texts, toxic, counts, totals))
     return ToxicityModel(sample.prior, network, LogisticModel(_summary(logits)[worded], toxic[worded]))
@@ -210,26 +211,29 @@ def _within_budget(sizes: list, budget: int) -> list[int]:
     return chosen
 
 
-def _holders(rows: pa.RecordBatch, chunk: Ragged) -> tuple[np.ndarray, int]:
-    """One count for each document and evidence cell that it touches, in the table of its class."""
+def _sightings(rows: pa.RecordBatch, chunk: Ragged) -> tuple[np.ndarray, int]:
+    """One count for each distinct word of a document in each of its evidence cells, in the table of the class."""
     texts = _Texts(chunk)
     words = texts.words.to_sets()
-    cells = texts.evidence_cells()[words.values]
-    touched = Ragged(cells.ravel(), words.offsets * cells.shape[1]).to_sets()
-    return touched.values + rows["label"].to_numpy()[touched.owners] * _EVIDENCE_CELLS, 1
+    tables = rows["label"].to_numpy()[words.owners, None] * _EVIDENCE_CELLS
+    return (tables + texts.evidence_cells()[words.values]).ravel(), 1
 
 
 def _evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The smoothed log ratio of the shares of toxic and of clean documents that hold a feature, if positive."""
+    """The smoothed log ratio of a feature's shares among the words of toxic and of clean documents, if positive."""
     clean, toxic = (counts[label] / totals[label].clip(1) + _SMOOTHING / totals.sum(axis=0) for label in (0, 1))
     return np.log(toxic / clean).clip(0).astype(np.float32)
 
 
 def _evidence_without_own(texts: _Texts, toxic: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The evidence of each word as if its document had not been counted, which is how new texts are seen."""
-    held = counts[:, texts.evidence_cells()]
-    by_label = [_evidence((held - own[:, None, None]).clip(0), totals - own) for own in np.eye(2, dtype=int)]
-    return np.array(by_label)[toxic[texts.words.owners], texts.words.values]
+    cells, found = texts.evidence_cells(), []
+    for words, in_class in zip(texts.words, np.eye(2, dtype=int)[toxic]):
+        distinct, word_numbers = np.unique(words, return_inverse=True)
+        touched, cell_numbers, own = np.unique(cells[distinct], return_inverse=True, return_counts=True)
+        evidence = _evidence(counts[:, touched] - np.outer(in_class, own), totals - in_class * len(distinct))
+        found.append(evidence[cell_numbers][word_numbers])
+    return np.concatenate(found)
 
 
 def _summary(logits: Ragged) -> np.ndarray:

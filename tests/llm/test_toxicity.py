@@ -45,6 +45,18 @@ def test_held_out_texts_are_told_apart(spark, model, endings):
     assert ((scores(spark, model, texts) >= 0.5) == toxic).mean() >= 0.98
 
 
+def test_many_forms_of_a_stem_are_evidence_although_every_text_holds_one(spark):
+    writer, toxic = Writer(5), [int(i % 5 == 0) for i in range(700)]
+    texts = []
+    for label in toxic:
+        words = writer.words(60)
+        for place in writer.sample(range(60), 6 if label else 1):
+            words[place] = STEMS[0] + "".join(writer.words(3))
+        texts.append(" ".join(words))
+    model = train_toxicity(documents(spark, texts[:300]), labels(spark, enumerate(toxic[:300])))
+    assert ((scores(spark, model, texts[300:]) >= 0.5) == toxic[300:]).mean() >= 0.98
+
+
 def test_an_insult_is_found_at_every_position(spark, model):
     words = Writer(3).words(3 * WINDOW)
     texts = [" ".join([*words[:place], "vexmolds", *words[place:]]) for place in range(len(words) + 1)]
