@@ -24,7 +24,7 @@ from martkit.llm.arrays import GOLDEN, Ragged, eight_bytes, hash_spans, mix, num
 from martkit.llm.batches import map_values, utf8
 from martkit.llm.recurrent import Adam, Pass, initial_weights
 from martkit.llm.tallies import tally
-from martkit.llm.training import LogisticModel, sample_labelled, sigmoid
+from martkit.llm.training import LogisticModel, sample_labelled, sigmoid, without_copies
 from martkit.llm.words import SPLIT_AT_PUNCTUATION, Words
 from martkit.runtime.scratch import scratch_scope
 
@@ -47,10 +47,11 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Count evidence in at most ``max_rows`` labelled documents, and train on ``max_bytes`` of their text.
 
-    Without examples of both classes, every text gets the share of toxic labels, or 0 if there are no labels.
+    Copies and near copies among those documents count as one example. Without examples of both classes,
+    every text gets the share of toxic labels, or 0 if there are no labels.
     """
     with scratch_scope():
-        sample = sample_labelled(docs, labels, label, max_rows)
+        sample = without_copies(sample_labelled(docs, labels, label, max_rows))
         sizes = sample.rows.select(F.xxhash64("doc_id"), "doc_id", "label", F.length("text")).collect()
         chosen = sample.rows.where(F.col("doc_id").isin(_within_budget(sorted(sizes), max_bytes // 2)))
         examples = chosen.toArrow().sort_by("doc_id")

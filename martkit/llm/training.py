@@ -8,9 +8,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.batches import identified_texts, one_row_per_id
+from martkit.llm.arrays import mix
+from martkit.llm.batches import identified_texts, map_batches, one_row_per_id, text_chunks
+from martkit.llm.words import SPLIT_AT_BLANKS, Words, shingles
 from martkit.runtime.scratch import stage
 
+# Examples count as copies if, in one of this many bands, both least hashes of their shingles agree.
+_BANDS, _SHINGLE_WORDS = 3, 5
+
 
 class LabelledSample(NamedTuple):
     """Stored ``rows`` of ``doc_id``, ``text`` and ``label``, and the share of label 1 among all labels."""
@@ -32,6 +37,25 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     return LabelledSample(stage(one_row_per_id(identified_texts(docs).join(F.broadcast(chosen), "doc_id"))), prior)
 
 
+def without_copies(sample: LabelledSample) -> LabelledSample:
+    """The sample without the later copies, and nearly all near copies, of a text with the same label.
+
+    Otherwise a message that was posted a million times would be most of its class, and all its words evidence.
+    """
+
+    def signatures(batch):
+        for rows, texts in text_chunks(batch):
+            hashes = shingles(Words(texts, SPLIT_AT_BLANKS).hashes(), _SHINGLE_WORDS)
+            least = [hashes.with_values(mix(hashes.values + salt)).reduce(np.minimum) for salt in range(2 * _BANDS)]
+            for band in range(_BANDS):
+                yield rows["doc_id"], rows["label"], (mix(least[band] + band) + least[_BANDS + band]).view(np.int64)
+
+    signed = map_batches(sample.rows, signatures, "doc_id long, label int, signature long")
+    firsts = signed.groupBy("label", "signature").agg(F.min("doc_id").alias("doc_id"))
+    kept = stage(firsts.groupBy("doc_id").count().where(F.col("count") == _BANDS))
+    return sample._replace(rows=sample.rows.join(F.broadcast(kept), "doc_id", "left_semi"))
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 

@@ -5,7 +5,7 @@ import pytest
 
 from martkit.llm.recurrent import Pass, initial_weights
 from martkit.llm.toxicity import WINDOW, train_toxicity
-from martkit.llm.training import sample_labelled
+from martkit.llm.training import sample_labelled, without_copies
 from tests.llm.support import ODD_TEXTS, Writer, documents, with_clashing_columns
 from tests.support import bag, frame
 
@@ -87,6 +87,25 @@ def test_the_training_sample_is_bounded_and_balanced(spark):
     assert bag(sample.rows, "label") == {(0,): 30, (1,): 30} and sample.prior == 0.1
 
 
+def test_copies_count_once_in_each_class_and_a_shared_line_makes_no_copy(spark):
+    writer = Writer(6)
+    distinct = [f"{writer.text(200)}\nSubscribe to our newsletter for more" for _ in range(200)]
+    texts = [*distinct, None, "", *[writer.edited(distinct[0], i % 3) for i in range(300)], distinct[0]]
+    known = labels(spark, [(i, int(i == 502)) for i in range(503)])
+    sample = without_copies(sample_labelled(documents(spark, texts), known, "toxic", max_rows=2000))
+    kept = {row.doc_id for row in sample.rows.collect()}
+    assert {*range(201), 502} <= kept and 201 not in kept and len(kept) <= 207
+
+
+def test_a_third_of_the_labels_on_copies_of_one_toxic_text_does_no_harm(spark):
+    writer, (texts, toxic) = Writer(7), corpus(1, 600)
+    spam = f"{writer.text(400)} vexmolds {writer.text(400)}"
+    docs = documents(spark, [*texts, *[writer.edited(spam, i % 4) for i in range(300)]])
+    model = train_toxicity(docs, labels(spark, enumerate(toxic + [1] * 300)))
+    texts, toxic = corpus(2, 400)
+    assert ((scores(spark, model, texts) >= 0.5) == toxic).mean() >= 0.98
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     weights = {name: values.astype(float) for name, values in initial_weights(3, 2, random).items()}
