@@ -4,8 +4,15 @@ The data folder holds ``documents.parquet``, ``labels.parquet`` and ``benchmark.
 the session, the documents that its predecessor kept and that folder, and all but the last return the
 columns that they were given, whatever those are. No stage drops a document for arriving null or empty,
 and an empty table stays empty.
+
+As a script it keeps every stage's result, and resumes after the last stage that an earlier run finished.
 """
 
+import argparse
+import json
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +23,9 @@ from martkit.llm.jaccard_join import near_duplicate_groups
 from martkit.llm.line_dedup import drop_common_lines
 from martkit.llm.queries import VOCABULARY, read
 from martkit.llm.toxicity import train_toxicity
-from martkit.runtime.scratch import stage
+from martkit.runtime.scratch import scratch_scope, stage
+from martkit.runtime.session import cluster_session, local_session
+from martkit.runtime.storage import Folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -70,6 +79,40 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, data_dir: str, output: str) -> list[dict]:
+    """Apply the stages that have no finished result under ``output`` yet, and report each one's rows and location.
+
+    Every attempt writes a folder of its own, so nothing is overwritten and no half-written result is read.
+    An output folder belongs to one state of the input: take a new one when the documents have changed.
+    """
+    docs, report = read(spark, data_dir, "documents"), []
+    for number, (name, apply) in enumerate(STAGES, start=1):
+        folder = Folder(spark, f"{output}/{number}-{name}")
+        finished = [attempt for attempt in folder.names("write-*") if folder.holds(f"{attempt}/_SUCCESS")]
+        attempt = finished[0] if finished else f"write-{uuid.uuid4().hex}"
+        location = f"{folder.location}/{attempt}"
+        if not finished:
+            with scratch_scope():
+                apply(spark, docs, data_dir).write.parquet(location)
+        docs = spark.read.parquet(location)
+        report.append({"stage": name, "rows": docs.count(), "resumed": bool(finished), "location": location})
+    return report
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds the documents, their labels and the benchmark")
+    parser.add_argument("output", help="the folder for the results of the stages")
+    parser.add_argument("--cores", type=int, help="run on this machine instead of under spark-submit")
+    options = parser.parse_args(arguments)
+    spark = local_session(options.cores) if options.cores else cluster_session("corpus pipeline")
+    print(json.dumps(publish(spark, options.data, options.output), indent=2))
+
+
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     ids = unwanted.select("doc_id")
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+if __name__ == "__main__":
+    main()
