@@ -1,8 +1,10 @@
 """The whole pipeline on a made-up corpus in which every kind of unwanted text is planted."""
 
+import json
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -74,3 +76,21 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, planted, stage, survi
 def test_cutting_lines_updates_the_length(spark):
     docs = documents(spark, [f"é\n{BOILERPLATE}"] * 3).withColumn("n_chars", F.lit(99).cast("long"))
     assert bag(corpus_pipeline.cut_common_lines(spark, docs, ""), "n_chars") == {(1,): 2, (38,): 1}
+
+
+def test_a_failed_run_resumes_after_its_last_finished_stage(spark, planted, tmp_path, monkeypatch, capsys):
+    def keeping(condition: str):
+        return lambda _spark, docs, _folder: docs.where(condition)
+
+    failing, arguments = keeping("raise_error('stopped') IS NULL"), [planted[0], str(tmp_path)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping("doc_id < 10")), ("second", failing)])
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        corpus_pipeline.main(arguments)
+    (tmp_path / "2-second" / "write-0").mkdir(parents=True)
+
+    stages = [("first", failing), ("second", keeping("doc_id >= 6")), ("third", keeping("false"))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    corpus_pipeline.main(arguments)
+    report = json.loads(capsys.readouterr().out)
+    assert [(entry["rows"], entry["resumed"]) for entry in report] == [(10, True), (4, False), (0, False)]
+    assert bag(spark.read.parquet(report[1]["location"]), "doc_id") == {(i,): 1 for i in range(6, 10)}
