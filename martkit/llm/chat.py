@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.operators.dedup import number_rows
+from martkit.operators.skew import lookup_join
 
 UNKNOWN_SPEAKER = "unknown"
 
@@ -29,7 +30,7 @@ def rotate_perspectives(
     speaker: str = "role",
     system: str = "system",
     template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = 512,
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """Render each conversation once per participant, who is the assistant while the others are named users.
 
@@ -38,9 +39,10 @@ def rotate_perspectives(
     and its mask: ``loss_spans`` lists the code points from ``start`` to before ``end`` that the assistant
     wrote, end markers included.
 
-    A longer conversation than ``turns_per_part`` is cut into parts numbered from 0, so that no row
-    grows without bound, and a part is rendered for everyone who speaks in it. A part with only system
-    turns appears once, with a null perspective and no spans.
+    A sample holds its whole conversation, however long, as part 0. For samples too large for one row,
+    ``turns_per_part`` delivers them in parts numbered from 0. Every participant gets every part, so that
+    joined in order they are the whole sample. A conversation with only system turns has a null
+    perspective and no spans.
 
     Turns are ordered by number, nulls last, then by speaker and text, and repeated rows stay. A null
     speaker is 'unknown', a null text is empty, rows without a ``conv_id`` form one conversation, and
@@ -53,40 +55,50 @@ def rotate_perspectives(
         template.defused(F.coalesce("text", F.lit(""))).alias("text"),
     )
     numbered = number_rows(cleaned, ["conv_id"], [F.asc_nulls_last("turn"), F.asc("speaker"), F.asc("text")])
-    parts = numbered.groupBy("conv_id", F.floor((F.col("row_num") - 1) / turns_per_part).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("row_num", "speaker", "text"))).alias("turns")
+    part = F.lit(0).cast("long") if turns_per_part is None else F.floor((F.col("row_num") - 1) / turns_per_part)
+    parts = _gather_turns(numbered.withColumn("part", part), system, template)
+    if turns_per_part is None:
+        participants = F.array_remove(F.array_distinct("turns.speaker"), system)
+        return _render(parts.withColumn("perspective", F.explode_outer(participants)), template)
+    speakers = cleaned.where(F.col("speaker") != system).select("conv_id", F.col("speaker").alias("perspective"))
+    rotated = lookup_join(parts, speakers.distinct(), ["conv_id"], nulls_equal=True, skewed_like=cleaned)
+    return _render(rotated, template)
+
+
+def _gather_turns(numbered: DataFrame, system: str, template: ChatTemplate) -> DataFrame:
+    """Each part's ``turns`` in order, with the ``header`` and ``end`` offset they have when nobody is the assistant."""
+    name = F.regexp_replace(template.defused(F.col("speaker")), r"\s", "_")
+    role = F.when(F.col("speaker") == system, "system").otherwise(F.concat(F.lit("user name="), name))
+    so_far = Window.partitionBy("conv_id", "part").orderBy("row_num").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        numbered.withColumn("header", F.concat(F.lit(template.begin), role, F.lit("\n")))
+        .withColumn("end", F.sum(F.length("header") + F.length("text") + len(template.end) + 1).over(so_far))
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list(F.struct("row_num", "speaker", "header", "text", "end"))).alias("turns"))
     )
-    participants = F.array_remove(F.array_distinct("turns.speaker"), system)
-    rotated = parts.withColumn("perspective", F.explode_outer(participants))
 
-    def message(turn: Column) -> Column:
-        own = turn["speaker"].eqNullSafe(F.col("perspective"))
-        name = F.regexp_replace(template.defused(turn["speaker"]), r"\s", "_")
-        role = F.when(own, "assistant").when(turn["speaker"] == system, "system")
-        header = F.concat(F.lit(template.begin), role.otherwise(F.concat(F.lit("user name="), name)), F.lit("\n"))
-        learned = F.when(own, F.length(turn["text"]) + len(template.end)).otherwise(0)
-        rendered = F.concat(header, turn["text"], F.lit(f"{template.end}\n"))
-        return F.struct(rendered.alias("text"), learned.alias("learned"))
-
-    rendered = rotated.select("conv_id", "part", "perspective", F.transform("turns", message).alias("messages"))
-    return rendered.select(
-        "conv_id",
-        "part",
-        "perspective",
-        F.size("messages").cast("long").alias("n_turns"),
-        F.array_join("messages.text", "").alias("text"),
-        _loss_spans(F.col("messages")).alias("loss_spans"),
-    )
 
+def _render(rotated: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The text and mask of ``turns`` as ``perspective`` sees them, at a cost in proportion to their length."""
+    own_header = f"{template.begin}assistant\n"
 
-def _loss_spans(messages: Column) -> Column:
-    """The ``learned`` code points before the last line break of each message, as offsets in the joined text."""
+    def is_own(turn: Column) -> Column:
+        return turn["speaker"].eqNullSafe(F.col("perspective"))
 
-    def extend(ends: Column, message: Column) -> Column:
-        return F.array_append(ends, F.coalesce(F.try_element_at(ends, F.lit(-1)), F.lit(0)) + F.length(message["text"]))
+    def message(turn: Column) -> Column:
+        header = F.when(is_own(turn), own_header).otherwise(turn["header"])
+        return F.concat(header, turn["text"], F.lit(f"{template.end}\n"))
 
-    def span(message: Column, end: Column) -> Column:
-        return F.struct((end - 1 - message["learned"]).alias("start"), (end - 1).alias("end"))
+    def span(turn: Column, own_before: Column) -> Column:
+        # Each of the assistant's messages so far has swapped the same header for its own.
+        end = turn["end"] - 1 + (own_before + 1) * (len(own_header) - F.length(turn["header"]))
+        return F.struct((end - F.length(turn["text"]) - len(template.end)).alias("start"), end.alias("end"))
 
-    ends = F.aggregate(messages, F.array().cast("array<long>"), extend)
-    return F.filter(F.zip_with(messages, ends, span), lambda found: found["start"] < found["end"])
+    return rotated.select(
+        "conv_id",
+        "part",
+        "perspective",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(F.transform("turns", message), "").alias("text"),
+        F.transform(F.filter("turns", is_own), span).alias("loss_spans"),
+    )

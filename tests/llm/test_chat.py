@@ -63,6 +63,28 @@ def test_a_huge_conversation_comes_in_parts_that_lose_no_turn(spark, without_bro
         assert own == [row[3] for row in rows if row[2] == speaker]
 
 
+def test_a_long_conversation_is_one_whole_sample_per_participant(spark):
+    rows = [(1, 0, "system", "Be brief."), (1, 1, "early guest", "Bye")]
+    rows += [(1, i, f"p{i % 2}", f"line {i}") for i in range(2, 1500)]
+    samples = rotated(spark, rows).collect()
+    assert sorted((row.perspective, row.part, row.n_turns) for row in samples) == [
+        (name, 0, 1500) for name in ("early guest", "p0", "p1")
+    ]
+    for sample in samples:
+        assert re.findall(f"(.*){re.escape(END)}", sample.text) == [row[3] for row in rows]
+        assert learned(sample) == [row[3] for row in rows if row[2] == sample.perspective]
+
+
+def test_parts_add_up_to_the_whole_sample_of_a_participant_who_falls_silent(spark):
+    speakers = ["system", "system", "guest", "a", "b", "a", "b"]
+    rows = [(conv, i, name, f"line {i}") for conv in (1, None) for i, name in enumerate(speakers)]
+    rows.append((2, 0, "system", "alone"))
+    joined = {}
+    for part in rotated(spark, rows, turns_per_part=2).orderBy("part").collect():
+        joined[part.conv_id, part.perspective] = joined.get((part.conv_id, part.perspective), "") + part.text
+    assert joined == {(row.conv_id, row.perspective): row.text for row in rotated(spark, rows).collect()}
+
+
 def test_an_empty_table_and_a_plan_without_python(spark):
     assert rotated(spark, []).collect() == []
     assert not re.search("Python|Pandas|InArrow", plan_of(rotated(spark, [(1, 0, "a", "b")])))
