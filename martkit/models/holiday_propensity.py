@@ -2,17 +2,16 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.values import or_zero, present
 from martkit.operators.dedup import least_per_key
 from martkit.plans.holidays import first_holidays
-from martkit.runtime.scratch import stage
+from martkit.runtime.scratch import scratch_folder, stage
 from martkit.tables import VALID_FROM
 
 FEATURES = ["deal_type", "department", "has_sum", "log_sum"]
@@ -66,5 +65,16 @@ def score_new_deals(deals: DataFrame, holidays: DataFrame, first_day: date, hori
     regression = LogisticRegression(
         weightCol="count", regParam=PRIOR_STRENGTH / examples, standardization=False, tol=1e-4
     )
-    scored = Pipeline(stages=[hasher, regression]).fit(cells).transform(newer)
+    model = _without_summary(deals.sparkSession, regression.fit(hasher.transform(cells)))
+    scored = model.transform(hasher.transform(newer))
     return scored.select("deal_rk", "took_holiday", vector_to_array(F.col("probability"))[1].alias("probability"))
+
+
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The model as saved and loaded again, which leaves its training summary behind.
+
+    The summary holds the session, and a session that has used an ``Observation`` can't be sent to tasks.
+    """
+    location = f"{scratch_folder(spark)}/model"
+    model.write().session(spark).save(location)
+    return LogisticRegressionModel.read().session(spark).load(location)

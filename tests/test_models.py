@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martkit.models import break_culprit, closing_forecast, holiday_propensity, segments
 from martkit.queries import exports, models
 from martkit.queries.shared_sql import COUNTED_DAYS
+from martkit.runtime.scratch import stage_with_totals
 from martkit.tables import BALANCE, DEAL, HOLIDAY
 from tests.support import assert_matches_sql, duck, frame
 
@@ -45,6 +46,18 @@ def test_propensity_ignores_the_holidays_of_scored_deals(spark, sample_dir):
     assert without == pytest.approx(with_holidays, abs=1e-12)
 
 
+def test_propensity_scores_in_a_session_that_has_observed_totals(spark):
+    stage_with_totals(spark.range(3), rows=F.count("*"))
+    old, new = date(2022, 1, 1), date(2023, 6, 1)
+    deals = [
+        {"deal_rk": n, "deal_start_date": old if n < 40 else new, "deal_type_cd": "AB"[n % 2]} for n in range(42)
+    ]
+    holidays = [{"deal_rk": n, "loan_holiday_start_date": old} for n in range(0, 40, 2)]
+    scored = holiday_propensity.score_new_deals(frame(spark, DEAL, deals), frame(spark, HOLIDAY, holidays), new)
+    probability = dict(scored.select("deal_rk", "probability").collect())
+    assert set(probability) == {40, 41} and probability[40] > 0.5 > probability[41]
+
+
 def test_segments_report_exact_shares(spark, any_dir):
     expected = f"""
         SELECT account_rk, avg((movement > 0)::INT) AS rise_share, avg((movement < 0)::INT) AS fall_share,
