@@ -19,7 +19,8 @@ def balance_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_mart_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart that the balance job would publish, without changing any table."""
     rows, accounts, currencies = read_all(spark, data_dir, BALANCE, ACCOUNT, CURRENCY)
-    return balance_mart.balance_mart(balance_series.repaired(rows), accounts, currencies, skewed_like=rows)
+    profile = balance_series.account_profile(rows)
+    return balance_mart.balance_mart(balance_series.repaired(rows, profile), accounts, currencies, skewed_like=profile)
 
 
 def balance_mart_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
