@@ -7,7 +7,8 @@ from martkit.functions.dates import month_start
 from martkit.functions.values import or_zero, present
 from martkit.operators import day_sets, intervals, reconcile
 from martkit.operators.skew import KeyProfile, Within, fanout_join, lookup_join
-from martkit.plans.balance_series import CLOSING, DATE, KEY, OPENING
+from martkit.plans.balance_series import CLOSING, DATE, KEY, OPENING, account_profile
+from martkit.runtime.sizing import is_small
 from martkit.tables import ACCOUNT, BALANCE_MART, CURRENCY, VALID_FROM, VALID_TO
 
 # Stands in for a currency name that the dictionary doesn't give.
@@ -22,9 +23,9 @@ def balance_mart(
     Repeated accounts and overlapping currency versions each multiply rows. If ``balances`` is costly
     to compute, ``skewed_like`` names a table or profile with the same hot accounts.
     """
-    booked = fanout_join(
-        _with_amounts(balances), accounts.select(*ACCOUNT.columns), ["account_rk"], "inner", skewed_like=skewed_like
-    )
+    rows = _with_amounts(balances)
+    skewed_like = account_profile(rows) if skewed_like is None else skewed_like
+    booked = fanout_join(rows, accounts.select(*ACCOUNT.columns), ["account_rk"], "inner", skewed_like=skewed_like)
     valid = Within(DATE, VALID_FROM, VALID_TO)
     named = fanout_join(booked, currencies.select(*CURRENCY.columns), ["currency_cd"], within=valid)
     return named.fillna({"currency_name": UNNAMED}).select(*BALANCE_MART.columns)
@@ -40,15 +41,31 @@ def missing_keys(balances: DataFrame, accounts: DataFrame, mart: DataFrame) -> D
     ``null_amount_count`` of them lack an amount, so they stay missing after any rebuild.
     """
     # Counting per account-day first leaves no hot key for the joins.
-    day = F.unix_date(DATE)
-    days = balances.groupBy(*KEY).agg(F.count("*").alias("rows"), F.count_if(~present(OPENING, CLOSING)).alias("nulls"))
-    return (
-        days.withColumn("block", day_sets.block_of(day))
+    day, profile = F.unix_date(DATE), account_profile(balances)
+    missing = (
+        _rows_per_day(balances, profile)
         .join(day_sets.of_points(mart, ["account_rk"], day), ["account_rk", "block"], "left")
         .where(~day_sets.holds(day))
-        .join(accounts.groupBy("account_rk").agg(F.count("*").alias("copies")), "account_rk")
-        .selectExpr(*KEY, "copies * `rows` AS missing_count", "copies * `nulls` AS null_amount_count")
     )
+    known = accounts.groupBy("account_rk").agg(F.count("*").alias("copies"))
+    if not is_small(known):
+        missing, known = profile.spread(missing, ["account_rk"]), profile.spread(known, ["account_rk"])
+    return missing.join(known, "account_rk").selectExpr(
+        *KEY, "copies * `rows` AS missing_count", "copies * `nulls` AS null_amount_count"
+    )
+
+
+def _rows_per_day(balances: DataFrame, profile: KeyProfile) -> DataFrame:
+    """Each account-day with its ``block``, its number of ``rows``, and the ``nulls`` that lack an amount."""
+    sums = F.sum("rows").alias("rows"), F.sum("nulls").alias("nulls")
+    counts = balances.select(*KEY, F.lit(1).alias("rows"), (~present(OPENING, CLOSING)).cast("int").alias("nulls"))
+    if profile.tasks:
+        # Counting while scanning would hold a group for nearly every row of a file split. So the rows are
+        # dealt out first, and by their split too, which shares a busy day among tasks.
+        keys = [*KEY, "split"]
+        counts = profile.spread(counts.withColumn("split", F.spark_partition_id()), keys).groupBy(*keys).agg(*sums)
+    counts = counts.withColumn("block", day_sets.block_of(F.unix_date(DATE)))
+    return profile.spread(counts, ["account_rk", "block"]).groupBy(*KEY, "block").agg(*sums)
 
 
 def missing_count(balances: DataFrame, accounts: DataFrame, mart: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from martkit.operators import skew
-from martkit.plans import balance_series
+from martkit.plans import balance_mart, balance_series
 from martkit.queries import balance_mart_sql, exports
 from martkit.queries.catalog import QUERIES
-from martkit.tables import BALANCE
+from martkit.tables import ACCOUNT, BALANCE, BALANCE_MART
 from tests.support import assert_matches_sql, bag, day, frame, plan_of
 
 TASKS = 11
@@ -19,6 +19,7 @@ JOIN_SIDE = re.compile(
 )
 STATEMENTS = {
     "balance_mart_preview": balance_mart_sql.BALANCE_MART_PREVIEW,
+    "balance_mart_job": balance_mart_sql.BALANCE_MART_JOB,
 }
 
 
@@ -44,3 +45,16 @@ def test_repairs_spread_a_large_table_and_its_hot_account(spark, without_broadca
     busy = [(-1, day(1, 1), n, n) for n in range(3000)]
     per_task = bag(balance_series.repaired(frame(spark, BALANCE, rows + busy)).select(F.spark_partition_id()))
     assert per_task.total() == 12_000 and max(per_task.values()) <= 1000
+
+
+def test_the_audit_spreads_a_large_table_and_counts_a_busy_day_once(spark, without_broadcast, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500, raising=False)
+    rows = [(account, day(1, n), 1, 2) for account in range(3000) for n in (1, 2, 3)]
+    balances = frame(spark, BALANCE, rows + [(7, day(1, 1), None, 2), (None, day(1, 1)), (8, None)] * 1000)
+    accounts = frame(spark, ACCOUNT, [(account,) for account in (*range(3000), 7)])
+    mart = frame(spark, BALANCE_MART, [(7, None, None, day(1, 2))])
+    missing = balance_mart.missing_keys(balances, accounts, mart)
+    per_task = bag(missing.select(F.spark_partition_id()))
+    assert per_task.total() == 9000 and max(per_task.values()) <= 500
+    repeated = {(7, day(1, 1), 2002, 2000): 1, (7, day(1, 3), 2, 0): 1, (8, None, 1000, 1000): 1}
+    assert bag(missing.where("missing_count > 1")) == repeated
