@@ -77,7 +77,8 @@ def repaired(balances: DataFrame, profile: KeyProfile | None = None) -> DataFram
 
 def repair_journal(balances: DataFrame) -> DataFrame:
     """One row for each amount that ``repaired`` overwrites, with its old and new value."""
-    corrections = both_corrections(balances).select(*KEY, F.struct(OPENING, CLOSING).alias("new"))
+    profile = account_profile(balances)
+    corrections = both_corrections(balances, profile).select(*KEY, F.struct(OPENING, CLOSING).alias("new"))
     entries = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -87,7 +88,7 @@ def repair_journal(balances: DataFrame) -> DataFrame:
         for name in (OPENING, CLOSING)
     ]
     return (
-        lookup_join(balances, corrections, KEY, "inner")
+        lookup_join(balances, corrections, KEY, "inner", skewed_like=profile)
         .select(*KEY, "loaded_at", F.inline(F.array(*entries)))
         .where(present("new_value") & ~F.equal_null("old_value", "new_value"))
     )
