@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators import skew
 from martkit.plans import balance_mart, balance_series
-from martkit.queries import balance_mart_sql, balances_sql, exports
+from martkit.queries import balance_mart_sql, balances_sql, exports, warehouse_sql
 from martkit.queries.catalog import QUERIES
 from martkit.tables import ACCOUNT, BALANCE, BALANCE_MART
 from tests.support import assert_matches_sql, bag, day, frame, plan_of
@@ -24,6 +24,7 @@ STATEMENTS = {
     "balance_repair_journal": balances_sql.BALANCE_REPAIR_JOURNAL,
     "balance_repair_opening": balances_sql.BALANCE_REPAIR_OPENING,
     "balance_job_restart": balances_sql.BALANCE_JOB_RESTART,
+    "nightly_run_report": warehouse_sql.NIGHTLY_RUN_REPORT,
 }
 
 
