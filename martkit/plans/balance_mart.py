@@ -1,5 +1,7 @@
 """The balance mart, and the audits that explain how it differs from its source."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,30 +44,39 @@ def missing_keys(balances: DataFrame, accounts: DataFrame, mart: DataFrame) -> D
     """
     # Counting per account-day first leaves no hot key for the joins.
     day, profile = F.unix_date(DATE), account_profile(balances)
+    counts = _rows_per_day(balances, profile).withColumn("block", day_sets.block_of(day))
     missing = (
-        _rows_per_day(balances, profile)
+        profile.spread(counts, ["account_rk", "block"])
         .join(day_sets.of_points(mart, ["account_rk"], day), ["account_rk", "block"], "left")
         .where(~day_sets.holds(day))
     )
+    if profile.tasks:
+        # Adding up a day's counts only now spares the join's tasks a group for every day that the mart holds.
+        missing = _summed_counts(profile.spread(missing, ["account_rk"]), KEY)
     known = accounts.groupBy("account_rk").agg(F.count("*").alias("copies"))
     if not is_small(known):
-        missing, known = profile.spread(missing, ["account_rk"]), profile.spread(known, ["account_rk"])
+        known = profile.spread(known, ["account_rk"])
     return missing.join(known, "account_rk").selectExpr(
         *KEY, "copies * `rows` AS missing_count", "copies * `nulls` AS null_amount_count"
     )
 
 
 def _rows_per_day(balances: DataFrame, profile: KeyProfile) -> DataFrame:
-    """Each account-day with its ``block``, its number of ``rows``, and the ``nulls`` that lack an amount."""
-    sums = F.sum("rows").alias("rows"), F.sum("nulls").alias("nulls")
+    """Each account-day with its number of ``rows``, and the ``nulls`` that lack an amount.
+
+    If the table needs ``profile.tasks``, a day is counted apart for each file split that holds it.
+    """
     counts = balances.select(*KEY, F.lit(1).alias("rows"), (~present(OPENING, CLOSING)).cast("int").alias("nulls"))
-    if profile.tasks:
-        # Counting while scanning would hold a group for nearly every row of a file split. So the rows are
-        # dealt out first, and by their split too, which shares a busy day among tasks.
-        keys = [*KEY, "split"]
-        counts = profile.spread(counts.withColumn("split", F.spark_partition_id()), keys).groupBy(*keys).agg(*sums)
-    counts = counts.withColumn("block", day_sets.block_of(F.unix_date(DATE)))
-    return profile.spread(counts, ["account_rk", "block"]).groupBy(*KEY, "block").agg(*sums)
+    if not profile.tasks:
+        return _summed_counts(counts, KEY)
+    # Counting while scanning would hold a group for nearly every row of a file split. So the rows are
+    # dealt out first, and by their split too, which shares a busy day among tasks.
+    keys = [*KEY, "split"]
+    return _summed_counts(profile.spread(counts.withColumn("split", F.spark_partition_id()), keys), keys)
+
+
+def _summed_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("rows").alias("rows"), F.sum("nulls").alias("nulls"))
 
 
 def missing_count(balances: DataFrame, accounts: DataFrame, mart: DataFrame) -> DataFrame:

@@ -63,3 +63,16 @@ def test_the_audit_spreads_a_large_table_and_counts_a_busy_day_once(spark, witho
     assert per_task.total() == 9000 and max(per_task.values()) <= 500
     repeated = {(7, day(1, 1), 2002, 2000): 1, (7, day(1, 3), 2, 0): 1, (8, None, 1000, 1000): 1}
     assert bag(missing.where("missing_count > 1")) == repeated
+
+
+def test_the_audit_adds_up_the_parts_of_a_day_after_its_join(spark, without_broadcast, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    rows = [(account, day(1, n), None, 2) for account in range(50) for n in (1, 2)] * 6
+    balances = frame(spark, BALANCE, rows).repartition(4)
+    accounts = frame(spark, ACCOUNT, [(account,) for account in range(50)])
+    mart = frame(spark, BALANCE_MART, [(account, None, None, day(1, 1)) for account in range(50)])
+    missing = balance_mart.missing_keys(balances, accounts, mart)
+    above_join, below_join = plan_of(missing).split("LeftOuter")
+    whole_days = re.compile(r"keys=\[account_rk#\w+, effective_date#\w+(, block#\w+)?\]")
+    assert whole_days.search(above_join) and not whole_days.search(below_join)
+    assert bag(missing) == {(account, day(1, 2), 6, 6): 1 for account in range(50)}

@@ -1,6 +1,7 @@
 """Sliced joins give the plain join's rows, without piling a hot key into one task."""
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from martkit.operators import skew
@@ -73,6 +74,20 @@ def test_rows_that_a_broadcast_table_multiplies_are_spread(spark):
     assert bag(joined) == bag(plain_join(left, right, ["key"]))
 
 
+def test_the_keys_of_a_broadcast_table_are_counted_by_several_tasks(spark, monkeypatch):
+    left, right = spark.range(4).toDF("key"), skewed(spark, 300_000, "id")
+    groups_per_task, count = [], GroupedData.count
+
+    def count_and_measure(groups):
+        groups_per_task.extend(bag(count(groups).select(F.spark_partition_id())).values())
+        return count(groups)
+
+    monkeypatch.setattr(GroupedData, "count", count_and_measure)
+    joined = fanout_join(left, right, ["key"])
+    assert is_small(right) and sum(groups_per_task) == 200_001 and max(groups_per_task) < 60_000
+    assert bag(joined, "key") == {(0,): 100_000, (1,): 1, (2,): 1, (3,): 1}
+
+
 @pytest.mark.parametrize("points_on_the_left", [True, False])
 def test_an_interval_join_pairs_only_the_rows_that_match(spark, without_broadcast, monkeypatch, points_on_the_left):
     points = skewed(spark, 900, "date_from_unix_date(nullif(int(id DIV 2), 3)) AS day")
